@@ -29,13 +29,20 @@ DEFAULT_FUNNEL = ["MainActivity", "NewsListActivity", "NewsDetailActivity"]
 DEFAULT_TARGET = ["MainActivity", "NewsListActivity", "NewsDetailActivity", "HomeworkListActivity"]
 HORIZONS = (1, 7, 14, 30)
 
-TRAIL_ORDER = [
-    F.col("enter_ts").asc_nulls_last(),
-    F.col("exit_time").asc_nulls_last(),
-    F.col("page_name").asc_nulls_last(),
-    F.col("function_name").asc_nulls_last(),
-]
-HOUR = F.date_trunc("hour", F.col("enter_ts"))
+
+
+def trail_order() -> list:
+    """Entry time, then exit text, page name and function name, NULLs last."""
+    return [
+        F.col("enter_ts").asc_nulls_last(),
+        F.col("exit_time").asc_nulls_last(),
+        F.col("page_name").asc_nulls_last(),
+        F.col("function_name").asc_nulls_last(),
+    ]
+
+
+def entry_hour() -> F.Column:
+    return F.date_trunc("hour", F.col("enter_ts"))
 
 
 def _non_empty_user() -> F.Column:
@@ -54,13 +61,13 @@ def trail_views(page_hits: DataFrame, start, end, platform: str | None = None) -
 
 def dedupe_views(views: DataFrame) -> DataFrame:
     """Keep one view per ``(user, page, entry time)``: the first one in trail order."""
-    w = Window.partitionBy("user_id", "page_name", "enter_ts").orderBy(*TRAIL_ORDER[1:])
+    w = Window.partitionBy("user_id", "page_name", "enter_ts").orderBy(*trail_order()[1:])
     return views.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def moves(views: DataFrame) -> DataFrame:
     """Consecutive view pairs per user: ``(user_id, from_page, to_page, from_enter)``."""
-    paired = with_neighbour(views, ["user_id"], TRAIL_ORDER, HOUR, ["page_name"], "next")
+    paired = with_neighbour(views, ["user_id"], trail_order(), entry_hour(), ["page_name"], "next")
     return paired.filter(F.col("next_exists")).select(
         "user_id", F.col("page_name").alias("from_page"), F.col("next_page_name").alias("to_page"),
         F.col("enter_ts").alias("from_enter"),
@@ -169,7 +176,7 @@ def exit_flags(page_hits: DataFrame, as_of, gap: int = 60) -> DataFrame:
     )
     order = [F.col("enter_ts").asc(), F.col("exit_ts").asc(), F.col("page_name").asc(),
              F.col("function_name").asc_nulls_last()]
-    paired = with_neighbour(views, ["user_id"], order, HOUR, ["exit_ts"], "next")
+    paired = with_neighbour(views, ["user_id"], order, entry_hour(), ["exit_ts"], "next")
     is_exit = ~F.col("next_exists") | (seconds_between("exit_ts", "next_exit_ts") > gap)
     return paired.withColumn("is_exit", is_exit)
 
@@ -263,7 +270,7 @@ def page_trail_compare(page_hits: DataFrame, as_of, target=DEFAULT_TARGET) -> Da
     start, end = day_window(as_of, 1)
     views = trail_views(page_hits, start, end)
     positions = (
-        views.withColumn("_pos", F.row_number().over(Window.partitionBy("user_id").orderBy(*TRAIL_ORDER)))
+        views.withColumn("_pos", F.row_number().over(Window.partitionBy("user_id").orderBy(*trail_order())))
         .filter(F.col("_pos") <= len(target))
     )
     target_arr = F.array(*[F.lit(p) for p in target])

@@ -64,6 +64,7 @@ def stay_time_histogram(session_lines: DataFrame, as_of, cap: int = 1200, edges=
 
 
 def _member_counts(session_lines: DataFrame, members: DataFrame, start, end, cap: int, id_len: int | None) -> DataFrame:
+    """Session counts over ``[start, end)`` for known members with ids of the right length."""
     counts = user_session_time(session_lines, start, end, cap)
     if id_len is not None:
         counts = counts.filter(F.length("user_id") == id_len)
@@ -80,19 +81,34 @@ def lifetime_bootstrap(session_lines: DataFrame, members: DataFrame, start, end,
     )
 
 
-def lifetime_merge(history: DataFrame, session_lines: DataFrame, members: DataFrame, as_of,
-                   cap: int = 3600, id_len: int | None = 36) -> DataFrame:
-    """Upsert yesterday's session counters into the lifetime table; safe to rerun.
+def daily_member_counts(session_lines: DataFrame, members: DataFrame, start, end, cap: int, id_len: int | None) -> DataFrame:
+    """Per (day, known member): sessions with both ends on that day of ``[start, end)`` and their
+    capped seconds. One pass serves any number of days."""
+    first, last = as_date(start), as_date(end)
+    sessions = session_log_ingest(session_lines).filter(
+        in_window("enter_ts", first, last) & in_window("exit_ts", first, last)
+        & (F.to_date("enter_ts") == F.to_date("exit_ts"))
+    )
+    if id_len is not None:
+        sessions = sessions.filter(F.length("user_id") == id_len)
+    counts = sessions.groupBy(F.to_date("enter_ts").alias("day"), "user_id").agg(
+        F.count(F.lit(1)).alias("session_count"),
+        F.sum(capped_seconds(seconds_between("enter_ts", "exit_ts"), cap)).cast("long").alias("seconds"),
+    )
+    return counts.join(members.select("user_id", "member_code", "account", "registered_at"), "user_id")
 
-    A stored user whose ``report_date`` is already ``D-1`` is left alone, so merging the same day
-    twice adds nothing. Matched users add their counters and move to ``D-1``; new users are
-    inserted from the member profile; users without sessions yesterday are unchanged. Audit columns
-    (``created_at``, ``updated_at``), when present in ``history``, are kept and marked: existing rows
-    keep their creation time, and changed rows get ``changed = true`` so the writer can stamp them.
+
+def lifetime_merge_counts(history: DataFrame, counts: DataFrame, day) -> DataFrame:
+    """Merge one day's member counts (``daily_member_counts`` rows of ``day``) into ``history``.
+
+    A stored user whose ``report_date`` is already ``day`` is left alone, so merging the same day
+    twice adds nothing. Matched users add their counters and move to ``day``; new users are
+    inserted from the member profile; users without sessions that day are unchanged. Audit columns
+    (``created_at``, ``updated_at``) in ``history`` are carried, and ``changed`` tells the writer
+    which rows to stamp.
     """
-    start, end = day_window(as_of, 1)
-    day = start
-    new = _member_counts(session_lines, members, start, end, cap, id_len).select(
+    day = as_date(day)
+    new = counts.select(
         "user_id",
         F.col("member_code").alias("new_member_code"),
         F.col("account").alias("new_account"),
@@ -106,7 +122,7 @@ def lifetime_merge(history: DataFrame, session_lines: DataFrame, members: DataFr
     stored = F.col("_stored").isNotNull()
     apply = stored & F.col("new_count").isNotNull() & (F.col("report_date") < F.lit(day))
     insert = ~stored
-    out = merged.select(
+    return merged.select(
         "user_id",
         F.when(insert, F.col("new_member_code")).otherwise(F.col("member_code")).alias("member_code"),
         F.when(insert, F.col("new_account")).otherwise(F.col("account")).alias("account"),
@@ -119,7 +135,14 @@ def lifetime_merge(history: DataFrame, session_lines: DataFrame, members: DataFr
         *[F.col(c) for c in audit],
         (insert | apply).alias("changed"),
     )
-    return out
+
+
+def lifetime_merge(history: DataFrame, session_lines: DataFrame, members: DataFrame, as_of,
+                   cap: int = 3600, id_len: int | None = 36) -> DataFrame:
+    """Upsert yesterday's session counters into the lifetime table; safe to rerun."""
+    start, end = day_window(as_of, 1)
+    counts = daily_member_counts(session_lines, members, start, end, cap, id_len)
+    return lifetime_merge_counts(history, counts, start)
 
 
 def page_dwell(page_hits: DataFrame, as_of) -> DataFrame:

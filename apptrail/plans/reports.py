@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from apptrail import DEFAULT_AS_OF
-from apptrail.operators import lifecycle, navigation, retention, tags, time_spent, usage
+from apptrail.operators import lifecycle, navigation, recommend, retention, slope_one, tags, time_spent, usage
 from apptrail.sources import feed, logs
 from apptrail.sources.tables import read_table
 
@@ -199,3 +199,87 @@ def page_views(spark, root):
 
 def sessions(spark, root):
     return logs.session_log_ingest(_t(spark, root, "session_lines"))
+
+
+def article_interests(spark, root, as_of=DEFAULT_AS_OF, lookback=50):
+    return recommend.article_interests(_t(spark, root, "message_feed"), _t(spark, root, "posts"), as_of, lookback)
+
+
+def topic_interests(spark, root, as_of=DEFAULT_AS_OF):
+    return recommend.topic_interests(_t(spark, root, "message_feed"), _t(spark, root, "posts"),
+                                     _t(spark, root, "talk_groups"), as_of)
+
+
+def _interest_events(spark, root, as_of, kind, lookback=50):
+    if kind == "topic":
+        return topic_interests(spark, root, as_of)
+    return article_interests(spark, root, as_of, lookback)
+
+
+def interest_state(spark, root, as_of=DEFAULT_AS_OF, kind="article"):
+    return recommend.interest_state(_interest_events(spark, root, as_of, kind), _t(spark, root, "interest_log"), kind)
+
+
+def recommend_articles_cold(spark, root, as_of=DEFAULT_AS_OF, lookback=50):
+    state = recommend.interest_state(article_interests(spark, root, as_of, lookback), _t(spark, root, "interest_log"), "article")
+    return recommend.recommend_articles_cold(state, _t(spark, root, "posts"), _t(spark, root, "item_reads"), as_of, lookback)
+
+
+def recommend_articles_warm(spark, root, as_of=DEFAULT_AS_OF, lookback=50):
+    state = recommend.interest_state(article_interests(spark, root, as_of, lookback), _t(spark, root, "interest_log"), "article")
+    return recommend.recommend_articles_warm(state, _t(spark, root, "posts"), _t(spark, root, "item_reads"), as_of, lookback)
+
+
+def recommend_topics_cold(spark, root, as_of=DEFAULT_AS_OF, lookback=50):
+    state = recommend.interest_state(topic_interests(spark, root, as_of), _t(spark, root, "interest_log"), "topic")
+    return recommend.recommend_topics_cold(state, _t(spark, root, "posts"), _t(spark, root, "talk_groups"),
+                                           _t(spark, root, "item_reads"), as_of, lookback)
+
+
+def recommend_topics_warm(spark, root, as_of=DEFAULT_AS_OF):
+    state = recommend.interest_state(topic_interests(spark, root, as_of), _t(spark, root, "interest_log"), "topic")
+    return recommend.recommend_topics_warm(state, _t(spark, root, "posts"), _t(spark, root, "talk_groups"),
+                                           _t(spark, root, "item_reads"), as_of)
+
+
+def recommend_questions_cold(spark, root, as_of=DEFAULT_AS_OF, lookback=40, min_answers=5):
+    visits = recommend.question_visits(_t(spark, root, "message_feed"), _t(spark, root, "interest_log"), as_of)
+    return recommend.recommend_questions_cold(visits, _t(spark, root, "posts"), as_of, lookback, min_answers)
+
+
+def recommend_questions_warm(spark, root, as_of=DEFAULT_AS_OF):
+    visits = recommend.question_visits(_t(spark, root, "message_feed"), _t(spark, root, "interest_log"), as_of)
+    return recommend.recommend_questions_warm(visits, _t(spark, root, "posts"))
+
+
+def recommendation_candidates(spark, root, as_of=DEFAULT_AS_OF, kind="article"):
+    feed, posts, interest_log = _t(spark, root, "message_feed"), _t(spark, root, "posts"), _t(spark, root, "interest_log")
+    if kind == "article":
+        return recommend.article_candidates(feed, posts, interest_log, _t(spark, root, "item_reads"), as_of)
+    if kind == "topic":
+        return recommend.topic_candidates(feed, posts, _t(spark, root, "talk_groups"), interest_log,
+                                          _t(spark, root, "item_reads"), as_of)
+    return recommend.question_candidates(feed, posts, interest_log, as_of)
+
+
+def publish_recommendations(spark, root, as_of=DEFAULT_AS_OF, kind="article"):
+    return recommend.publish_recommendations(recommendation_candidates(spark, root, as_of, kind),
+                                             _t(spark, root, "published_log"), as_of, kind)
+
+
+def _ratings(spark, root):
+    return slope_one.article_ratings(_t(spark, root, "item_reads"))
+
+
+def slope_one_deviations(spark, root):
+    return slope_one.slope_one_deviations(_ratings(spark, root))
+
+
+def slope_one_weighted(spark, root):
+    ratings = _ratings(spark, root)
+    return slope_one.slope_one_weighted(ratings, slope_one.slope_one_deviations(ratings))
+
+
+def slope_one_unweighted(spark, root):
+    ratings = _ratings(spark, root)
+    return slope_one.slope_one_unweighted(ratings, slope_one.slope_one_deviations(ratings))
