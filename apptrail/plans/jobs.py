@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from apptrail import DEFAULT_AS_OF
 from apptrail.functions.timecols import as_date
 from apptrail.operators import lifecycle, navigation, recommend, retention, tags, time_spent, usage
-from apptrail.plans.store import has_table, read_live, write_run
+from apptrail.plans.store import MANIFEST, RUN, has_table, read_live, write_run
 from apptrail.sources import logs
 from apptrail.sources.tables import read_table
 
@@ -106,9 +106,9 @@ def lifetime_daily_replay(spark, root, store, start="2023-12-01", end="2024-03-0
     """Rebuild lifetime counters by merging each day of ``[start, end)`` in date order.
 
     Daily counts are computed in one pass and stored partitioned by day, so each step reads one
-    day's partition and the previous state. The state after every day is written as its own
-    partition of the replay table before the next day starts: that cuts the lineage, and a
-    stopped replay resumes after the last completed day.
+    day's partition and the previous state. The state after every day is written as its own run
+    before the next day starts: that cuts the lineage, and a stopped replay resumes after the last
+    completed day. Each step reads the previous state directly from the run it was written to.
     """
     first, last = as_date(start), as_date(end)
     base = f"{store}/lifetime_replay/{first}_{last}_{cap}_{id_len}"
@@ -116,27 +116,28 @@ def lifetime_daily_replay(spark, root, store, start="2023-12-01", end="2024-03-0
     members = _t(spark, root, "members")
     days = [first + dt.timedelta(days=i) for i in range((last - first).days)]
     counts = time_spent.daily_member_counts(_t(spark, root, "session_lines"), members, first, last, cap, id_len)
-    if not has_table(spark, counts_path):
-        write_run(counts, counts_path, ["day"], [{"day": d} for d in days])
-    daily = read_live(spark, counts_path, counts.schema, ["day"])
-    state_schema = T.StructType([*[LIFETIME_AUDIT[c] for c in time_spent.LIFETIME_COLUMNS], T.StructField("day", T.DateType())])
-    done = set()
+    if has_table(spark, counts_path):
+        counts_run = spark.read.parquet(f"{counts_path}/{MANIFEST}").agg(F.max(RUN)).first()[0]
+    else:
+        counts_run = write_run(counts, counts_path, ["day"], [{"day": d} for d in days])
+    daily = spark.read.schema(counts.schema).parquet(f"{counts_path}/{RUN}={counts_run}")
+    state_schema = T.StructType([LIFETIME_AUDIT[c] for c in time_spent.LIFETIME_COLUMNS])
+    done: dict = {}
     if has_table(spark, state_path):
-        done = {r[0] for r in spark.read.parquet(f"{state_path}/_runs").select("day").distinct().collect()}
-    empty = spark.createDataFrame([], T.StructType(state_schema.fields[:-1]))
+        for day, run in spark.read.parquet(f"{state_path}/{MANIFEST}").groupBy("day").agg(F.max(RUN)).collect():
+            done[day] = run
     previous = None
     for day in days:
-        if day in done:
-            previous = day
-            continue
-        history = empty if previous is None else read_live(spark, state_path, state_schema, ["day"]).filter(
-            F.col("day") == F.lit(previous)).drop("day")
-        merged = time_spent.lifetime_merge_counts(history, daily.filter(F.col("day") == F.lit(day)), day)
-        write_run(merged.select(*time_spent.LIFETIME_COLUMNS).withColumn("day", F.lit(day)), state_path, ["day"], [{"day": day}])
-        previous = day
+        if day not in done:
+            history = (spark.createDataFrame([], state_schema) if previous is None
+                       else spark.read.schema(state_schema).parquet(previous))
+            merged = time_spent.lifetime_merge_counts(history, daily.filter(F.col("day") == F.lit(day)), day)
+            done[day] = write_run(merged.select(*time_spent.LIFETIME_COLUMNS).withColumn("day", F.lit(day)),
+                                  state_path, ["day"], [{"day": day}])
+        previous = f"{state_path}/{RUN}={done[day]}/day={day}"
     if previous is None:
-        return empty
-    return read_live(spark, state_path, state_schema, ["day"]).filter(F.col("day") == F.lit(previous)).drop("day")
+        return spark.createDataFrame([], state_schema)
+    return spark.read.schema(state_schema).parquet(previous)
 
 
 def daily_time_job(spark, root, store, as_of=DEFAULT_AS_OF) -> DataFrame:
