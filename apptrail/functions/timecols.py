@@ -26,16 +26,13 @@ def as_date(value) -> dt.date:
 
 
 def parse_ts(col: Column | str) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss`` text into ``timestamp_ntz``; NULL when it does not fit."""
-    c = F.col(col) if isinstance(col, str) else col
-
-    def part(pos: int, n: int) -> Column:
-        return F.substring(c, pos, n).cast("int")
+    """Parse ``yyyy-MM-dd HH:mm:ss`` text into ``timestamp_ntz``; NULL when it does not fit.
 
-    return F.when(
-        c.rlike(_TS_PATTERN),
-        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)),
-    )
+    The layout is checked first (so ``2024-2-3 9:5:7`` or an ISO ``T`` separator are rejected);
+    ``try_cast`` then rejects impossible dates such as February 30th without raising.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.rlike(_TS_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def ntz(value) -> Column:

@@ -101,18 +101,18 @@ def _unread(candidates: DataFrame, item_reads: DataFrame, kind: str, item_col: s
     return candidates.join(reads, ["user_id", item_col], "left_anti")
 
 
-def _article_candidates(state: DataFrame, posts: DataFrame, item_reads: DataFrame, as_of, lookback: int, which: str) -> DataFrame:
-    events = state.filter(F.col("state") == which)
+def article_candidates_from_state(state: DataFrame, posts: DataFrame, item_reads: DataFrame, as_of, lookback: int, which: str) -> DataFrame:
+    """Articles for ``cold`` events, ``warm`` events, or ``both`` in one pass over the matches."""
+    events = state if which == "both" else state.filter(F.col("state") == which)
     floor = ntz(as_date(as_of) - dt.timedelta(days=lookback))
     articles = posts.filter((F.col("kind") == "article") & (F.col("created_at") > floor)).select(
         F.col("post_id").alias("article_id"), "tags", "created_at"
     )
     matches = substring_matches(articles, "article_id", "tags", events.select("tag"))
     joined = events.join(matches, "tag").join(articles.drop("tags"), "article_id").filter(
-        F.col("created_at") <= F.col("updated_at")
+        (F.col("created_at") <= F.col("updated_at"))
+        & ((F.col("state") == "cold") | (F.col("created_at") > F.col("prev_ts")))
     )
-    if which == "warm":
-        joined = joined.filter(F.col("created_at") > F.col("prev_ts"))
     picked = joined.select("user_id", "article_id", F.col("created_at").alias("item_time")).distinct()
     return _unread(picked, item_reads, "article", "article_id")
 
@@ -120,26 +120,30 @@ def _article_candidates(state: DataFrame, posts: DataFrame, item_reads: DataFram
 def recommend_articles_cold(state: DataFrame, posts: DataFrame, item_reads: DataFrame, as_of, lookback: int = 50) -> DataFrame:
     """For cold interests: articles created after ``D-lookback`` and not after the event whose tags
     contain the interest, minus articles the user has read."""
-    return _article_candidates(state, posts, item_reads, as_of, lookback, "cold")
+    return article_candidates_from_state(state, posts, item_reads, as_of, lookback, "cold")
 
 
 def recommend_articles_warm(state: DataFrame, posts: DataFrame, item_reads: DataFrame, as_of, lookback: int = 50) -> DataFrame:
     """As the cold case, for warm interests, and only articles created after the previous interest."""
-    return _article_candidates(state, posts, item_reads, as_of, lookback, "warm")
+    return article_candidates_from_state(state, posts, item_reads, as_of, lookback, "warm")
 
 
-def _topic_candidates(state: DataFrame, posts: DataFrame, talk_groups: DataFrame, item_reads: DataFrame,
+def topic_candidates_from_state(state: DataFrame, posts: DataFrame, talk_groups: DataFrame, item_reads: DataFrame,
                       as_of, lookback: int | None, which: str) -> DataFrame:
-    events = state.filter(F.col("state") == which)
+    """Topics for ``cold`` events (with the lookback), ``warm`` events (created after the previous
+    interest, no lookback), or ``both`` in one pass."""
+    events = state if which == "both" else state.filter(F.col("state") == which)
     topics = posts.filter(F.col("kind") == "topic").select(
         F.col("post_id").alias("topic_id"), F.col("parent_id").alias("group_id"), "created_at"
     )
-    if lookback is not None:
-        topics = topics.filter(F.col("created_at") >= ntz(as_date(as_of) - dt.timedelta(days=lookback)))
     matches = substring_matches(talk_groups, "group_id", "keywords", events.select("tag"))
-    joined = events.join(matches, "tag").join(topics, "group_id").filter(F.col("created_at") <= F.col("updated_at"))
-    if which == "warm":
-        joined = joined.filter(F.col("created_at") > F.col("prev_ts"))
+    cold_ok = F.col("state") == "cold"
+    if lookback is not None:
+        cold_ok = cold_ok & (F.col("created_at") >= ntz(as_date(as_of) - dt.timedelta(days=lookback)))
+    warm_ok = (F.col("state") == "warm") & (F.col("created_at") > F.col("prev_ts"))
+    joined = events.join(matches, "tag").join(topics, "group_id").filter(
+        (F.col("created_at") <= F.col("updated_at")) & (cold_ok | warm_ok)
+    )
     picked = joined.select("user_id", "topic_id", F.col("created_at").alias("item_time")).distinct()
     return _unread(picked, item_reads, "topic", "topic_id")
 
@@ -147,13 +151,13 @@ def _topic_candidates(state: DataFrame, posts: DataFrame, talk_groups: DataFrame
 def recommend_topics_cold(state, posts, talk_groups, item_reads, as_of, lookback: int = 50) -> DataFrame:
     """For cold keyword interests: topics created on or after ``D-lookback`` and not after the event,
     in groups whose keywords contain the interest, minus topics the user has read."""
-    return _topic_candidates(state, posts, talk_groups, item_reads, as_of, lookback, "cold")
+    return topic_candidates_from_state(state, posts, talk_groups, item_reads, as_of, lookback, "cold")
 
 
 def recommend_topics_warm(state, posts, talk_groups, item_reads, as_of) -> DataFrame:
     """For warm keyword interests: matching topics created after the previous interest and not after
     the event; no lookback applies."""
-    return _topic_candidates(state, posts, talk_groups, item_reads, as_of, None, "warm")
+    return topic_candidates_from_state(state, posts, talk_groups, item_reads, as_of, None, "warm")
 
 
 def question_visits(feed: DataFrame, interest_log: DataFrame, as_of) -> DataFrame:
@@ -254,22 +258,34 @@ def publish_recommendations(candidates: DataFrame, published_log: DataFrame, as_
     return items.unionByName(audience)
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise a small intermediate that several branches reuse.
+
+    Uses a reliable ``checkpoint()`` into the cluster's checkpoint folder when one is configured,
+    so every branch reads the stored rows instead of recomputing the whole chain.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def article_candidates(feed, posts, interest_log, item_reads, as_of, lookback: int = 50) -> DataFrame:
-    state = interest_state(article_interests(feed, posts, as_of, lookback), interest_log, "article")
-    cold = recommend_articles_cold(state, posts, item_reads, as_of, lookback)
-    warm = recommend_articles_warm(state, posts, item_reads, as_of, lookback)
-    return cold.unionByName(warm).withColumnRenamed("article_id", "item_id")
+    """Cold and warm article candidates for the day's clicks, as ``(user_id, item_id, item_time)``."""
+    state = cut_lineage(interest_state(article_interests(feed, posts, as_of, lookback), interest_log, "article"))
+    both = article_candidates_from_state(state, posts, item_reads, as_of, lookback, "both")
+    return both.withColumnRenamed("article_id", "item_id")
 
 
 def topic_candidates(feed, posts, talk_groups, interest_log, item_reads, as_of, lookback: int = 50) -> DataFrame:
-    state = interest_state(topic_interests(feed, posts, talk_groups, as_of), interest_log, "topic")
-    cold = recommend_topics_cold(state, posts, talk_groups, item_reads, as_of, lookback)
-    warm = recommend_topics_warm(state, posts, talk_groups, item_reads, as_of)
-    return cold.unionByName(warm).withColumnRenamed("topic_id", "item_id")
+    """Cold and warm topic candidates for the day's clicks, as ``(user_id, item_id, item_time)``."""
+    state = cut_lineage(interest_state(topic_interests(feed, posts, talk_groups, as_of), interest_log, "topic"))
+    both = topic_candidates_from_state(state, posts, talk_groups, item_reads, as_of, lookback, "both")
+    return both.withColumnRenamed("topic_id", "item_id")
 
 
 def question_candidates(feed, posts, interest_log, as_of, lookback: int = 40, min_answers: int = 5) -> DataFrame:
-    visits = question_visits(feed, interest_log, as_of)
+    """Cold and warm question candidates for the day's views, as ``(user_id, item_id, item_time)``."""
+    visits = cut_lineage(question_visits(feed, interest_log, as_of))
     cold = recommend_questions_cold(visits, posts, as_of, lookback, min_answers)
     warm = recommend_questions_warm(visits, posts)
     return cold.unionByName(warm).withColumnRenamed("question_id", "item_id")

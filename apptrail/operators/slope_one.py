@@ -52,12 +52,16 @@ def slope_one_deviations(ratings: DataFrame, block: int = 1000) -> DataFrame:
 
 
 def _candidates(ratings: DataFrame, deviations: DataFrame) -> DataFrame:
-    """``(user_id, item_id, dev + rating, freq)`` for unrated items paired with a rated one."""
+    """``(user_id, item_id, dev + rating, freq)`` for every item paired with one the user rated."""
     rated = ratings.select("user_id", F.col("item_id").alias("item_j"), F.col("rating").alias("r_j"))
-    joined = rated.join(deviations, "item_j").select(
+    return rated.join(deviations, "item_j").select(
         "user_id", F.col("item_i").alias("item_id"), (F.col("dev") + F.col("r_j")).alias("_guess"), "freq"
     )
-    return joined.join(ratings.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+
+
+def _unrated(predicted: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Drop predictions for items the user rated; done after aggregation, on one row per pair."""
+    return predicted.join(ratings.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
 
 
 def _known(ratings: DataFrame) -> DataFrame:
@@ -73,6 +77,7 @@ def slope_one_weighted(ratings: DataFrame, deviations: DataFrame) -> DataFrame:
         .agg((F.sum(F.col("_guess") * F.col("freq")) / F.sum("freq")).alias("prediction"))
         .withColumn("known", F.lit(False))
     )
+    predicted = _unrated(predicted, ratings)
     return _known(ratings).unionByName(predicted)
 
 
@@ -84,4 +89,5 @@ def slope_one_unweighted(ratings: DataFrame, deviations: DataFrame) -> DataFrame
         .agg(F.avg("_guess").alias("prediction"))
         .withColumn("known", F.lit(False))
     )
+    predicted = _unrated(predicted, ratings)
     return _known(ratings).unionByName(predicted)
