@@ -4,10 +4,11 @@
 monitoring account holding a tenth of the page log would then serialise the whole stage. Here the
 window is partitioned by ``(key, bucket)``, where ``bucket`` is a coarse value that never decreases
 along the order (an hour of the entry time, say). Inside a bucket, ``lead``/``lag`` give the
-neighbour directly. Only a bucket's edge row needs the neighbouring bucket: those come from a
-table with one row per ``(key, bucket)``, windowed per key. That table is at most as large as the
-number of non-empty buckets, so even the hottest key contributes only a few rows per hour to it.
-The result is exact: it equals a plain per-key ``lead``/``lag``.
+neighbour directly. Only a bucket's first and last rows can need the neighbouring bucket: those
+edge rows (at most two per non-empty bucket, so a few per hour even for the hottest key) are
+windowed again per key, ordered by bucket and position, which links each bucket's last row to the
+next bucket's first. The two parts are combined with a union of the same windowed rows, so the
+input is scanned and shuffled once. The result is exact: it equals a plain per-key ``lead``/``lag``.
 """
 
 from __future__ import annotations
@@ -40,27 +41,26 @@ def with_neighbour(
     in_bucket = Window.partitionBy(*key, "_bucket").orderBy(*order)
     staged = df.withColumn("_bucket", bucket).select(
         "*",
+        F.row_number().over(in_bucket).alias("_pos"),
         *[shift(F.col(c)).over(in_bucket).alias(f"_in_{c}") for c in carry],
         F.lag(F.lit(True)).over(in_bucket).isNull().alias("_first"),
         F.lead(F.lit(True)).over(in_bucket).isNull().alias("_last"),
     )
     edge = "_last" if direction == "next" else "_first"
-    facing = "_first" if direction == "next" else "_last"
-    across = Window.partitionBy(*key).orderBy("_bucket")
-    links = (
-        staged.filter(F.col(facing))
-        .select(*key, "_bucket", *[F.col(c) for c in carry])
-        .select(
-            *key,
-            "_bucket",
-            *[shift(F.col(c)).over(across).alias(f"_link_{c}") for c in carry],
-            shift(F.lit(True)).over(across).isNotNull().alias("_link_exists"),
-        )
+    inner = staged.filter(~F.col(edge)).select(
+        *df.columns,
+        *[F.col(f"_in_{c}").alias(f"{prefix}{c}") for c in carry],
+        F.lit(True).alias(f"{prefix}exists"),
     )
-    joined = staged.join(links, [*key, "_bucket"], "left")
-    on_edge = F.col(edge)
-    return joined.select(
-        *[F.col(c) for c in df.columns],
-        *[F.when(on_edge, F.col(f"_link_{c}")).otherwise(F.col(f"_in_{c}")).alias(f"{prefix}{c}") for c in carry],
-        F.when(on_edge, F.col("_link_exists")).otherwise(F.lit(True)).alias(f"{prefix}exists"),
+    across = Window.partitionBy(*key).orderBy("_bucket", "_pos")
+    bounds = staged.filter(F.col("_first") | F.col("_last")).select(
+        "*",
+        *[shift(F.col(c)).over(across).alias(f"_x_{c}") for c in carry],
+        shift(F.lit(True)).over(across).isNotNull().alias("_x_exists"),
+    )
+    linked = bounds.filter(F.col(edge)).select(
+        *df.columns,
+        *[F.col(f"_x_{c}").alias(f"{prefix}{c}") for c in carry],
+        F.col("_x_exists").alias(f"{prefix}exists"),
     )
+    return inner.unionByName(linked)

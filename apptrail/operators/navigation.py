@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apptrail.functions.rates import half_up_rate
+from apptrail.functions.lineage import cut_lineage
 from apptrail.functions.sequence import with_neighbour
 from apptrail.functions.timecols import as_date, day_window, in_window, ntz, seconds_between
 from apptrail.sources.logs import typed_page_views
@@ -142,7 +143,7 @@ PLATFORM_RULES = {
 def page_conversion(page_hits: DataFrame, as_of, platform: str, horizons=HORIZONS) -> DataFrame:
     """Conversion rates of one platform for several horizons, from one pass over the log."""
     rule = PLATFORM_RULES[platform]
-    edges = _horizon_edges(page_hits, as_of, platform, horizons, rule["dedupe"])
+    edges = cut_lineage(_horizon_edges(page_hits, as_of, platform, horizons, rule["dedupe"]))
     return conversion_rates(edges, rule["denominator"], rule["keep_self_moves"])
 
 

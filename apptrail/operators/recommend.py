@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from apptrail.functions.lineage import cut_lineage
 from apptrail.functions.matching import substring_matches
 from apptrail.functions.sequence import with_neighbour
 from apptrail.functions.timecols import as_date, day_window, in_window, ntz
@@ -258,17 +259,6 @@ def publish_recommendations(candidates: DataFrame, published_log: DataFrame, as_
     return items.unionByName(audience)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a small intermediate that several branches reuse.
-
-    Uses a reliable ``checkpoint()`` into the cluster's checkpoint folder when one is configured,
-    so every branch reads the stored rows instead of recomputing the whole chain.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        return df
-    return df.checkpoint(eager=True)
-
-
 def article_candidates(feed, posts, interest_log, item_reads, as_of, lookback: int = 50) -> DataFrame:
     """Cold and warm article candidates for the day's clicks, as ``(user_id, item_id, item_time)``."""
     state = cut_lineage(interest_state(article_interests(feed, posts, as_of, lookback), interest_log, "article"))

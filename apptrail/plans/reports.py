@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from apptrail import DEFAULT_AS_OF
 from apptrail.operators import lifecycle, navigation, recommend, retention, slope_one, tags, time_spent, usage
+from apptrail.functions.lineage import cut_lineage
 from apptrail.sources import feed, logs
 from apptrail.sources.tables import read_table
 
@@ -221,26 +222,26 @@ def interest_state(spark, root, as_of=DEFAULT_AS_OF, kind="article"):
 
 
 def recommend_articles_cold(spark, root, as_of=DEFAULT_AS_OF, lookback=50):
-    state = recommend.cut_lineage(recommend.interest_state(
+    state = cut_lineage(recommend.interest_state(
         article_interests(spark, root, as_of, lookback), _t(spark, root, "interest_log"), "article"))
     return recommend.recommend_articles_cold(state, _t(spark, root, "posts"), _t(spark, root, "item_reads"), as_of, lookback)
 
 
 def recommend_articles_warm(spark, root, as_of=DEFAULT_AS_OF, lookback=50):
-    state = recommend.cut_lineage(recommend.interest_state(
+    state = cut_lineage(recommend.interest_state(
         article_interests(spark, root, as_of, lookback), _t(spark, root, "interest_log"), "article"))
     return recommend.recommend_articles_warm(state, _t(spark, root, "posts"), _t(spark, root, "item_reads"), as_of, lookback)
 
 
 def recommend_topics_cold(spark, root, as_of=DEFAULT_AS_OF, lookback=50):
-    state = recommend.cut_lineage(recommend.interest_state(
+    state = cut_lineage(recommend.interest_state(
         topic_interests(spark, root, as_of), _t(spark, root, "interest_log"), "topic"))
     return recommend.recommend_topics_cold(state, _t(spark, root, "posts"), _t(spark, root, "talk_groups"),
                                            _t(spark, root, "item_reads"), as_of, lookback)
 
 
 def recommend_topics_warm(spark, root, as_of=DEFAULT_AS_OF):
-    state = recommend.cut_lineage(recommend.interest_state(
+    state = cut_lineage(recommend.interest_state(
         topic_interests(spark, root, as_of), _t(spark, root, "interest_log"), "topic"))
     return recommend.recommend_topics_warm(state, _t(spark, root, "posts"), _t(spark, root, "talk_groups"),
                                            _t(spark, root, "item_reads"), as_of)
