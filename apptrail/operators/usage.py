@@ -300,11 +300,13 @@ def approx_page_uv(page_hits: DataFrame, lg_config_k: int = 14) -> DataFrame:
     Visitors are counted with a mergeable HLL sketch (``hll_sketch_agg``), so memory per group is
     fixed however many users a page has, and daily sketches could be unioned into longer periods.
     At ``lg_config_k = 14`` the relative standard error is about 0.8%; small groups are counted
-    exactly while the sketch is still in its list or set mode.
+    exactly while the sketch is still in its list or set mode. The sketch skips empty strings, so
+    ids are prefixed first: an empty user id is a visitor like any other, and NULL stays NULL.
     """
     views = typed_page_views(page_hits).filter(F.col("page_name").isNotNull() & F.col("enter_ts").isNotNull())
+    visitor = F.concat(F.lit("u:"), F.col("user_id"))
     return (
         views.groupBy(F.to_date("enter_ts").alias("view_date"), "page_name")
-        .agg(F.count(F.lit(1)).alias("pv"), F.hll_sketch_agg("user_id", lg_config_k).alias("sketch"))
+        .agg(F.count(F.lit(1)).alias("pv"), F.hll_sketch_agg(visitor, lg_config_k).alias("sketch"))
         .select("view_date", "page_name", "pv", F.hll_sketch_estimate("sketch").alias("approx_uv"))
     )

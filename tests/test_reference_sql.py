@@ -14,7 +14,7 @@ MAY_BE_EMPTY = {"recommend_topics_warm", "recommend_articles_warm", "qa_daily_vo
                 "recommend_questions_cold", "continuous_active_users", "lost_users", "loyal_users", "home_only_users"}
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_matches_reference(spark, name, scale):
     root = data_dir(scale)
