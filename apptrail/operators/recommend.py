@@ -81,8 +81,10 @@ def interest_state(events: DataFrame, interest_log: DataFrame, kind: str) -> Dat
     Events of a (user, tag) are ordered by time, then partition and offset. ``prev_ts`` is the
     latest of the stored times and the earlier events' times (it may be later than the event).
     """
+    keys = events.select("user_id", "tag").distinct()
     stored = (
         interest_log.filter(F.col("kind") == kind)
+        .join(keys, ["user_id", "tag"], "left_semi")
         .groupBy("user_id", "tag")
         .agg(F.max("updated_at").alias("_stored_ts"))
     )
@@ -98,7 +100,15 @@ def interest_state(events: DataFrame, interest_log: DataFrame, kind: str) -> Dat
 
 
 def _unread(candidates: DataFrame, item_reads: DataFrame, kind: str, item_col: str) -> DataFrame:
-    reads = item_reads.filter(F.col("kind") == kind).select("user_id", F.col("item_id").alias(item_col)).distinct()
+    """Drop candidates the user has read. The read history is first limited to the candidates'
+    users, so the whole history is scanned but only those users' reads are shuffled."""
+    users = candidates.select("user_id").distinct()
+    reads = (
+        item_reads.filter(F.col("kind") == kind)
+        .join(users, "user_id", "left_semi")
+        .select("user_id", F.col("item_id").alias(item_col))
+        .distinct()
+    )
     return candidates.join(reads, ["user_id", item_col], "left_anti")
 
 
@@ -177,6 +187,7 @@ def visits_from_question_clicks(clicks: DataFrame, interest_log: DataFrame) -> D
 def _mark_visits(views: DataFrame, interest_log: DataFrame) -> DataFrame:
     stored = (
         interest_log.filter((F.col("kind") == "question") & (F.col("tag") == QA_TAG))
+        .join(views.select("user_id").distinct(), "user_id", "left_semi")
         .groupBy("user_id")
         .agg(F.max("updated_at").alias("_stored_ts"))
     )
