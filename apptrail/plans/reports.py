@@ -288,3 +288,7 @@ def slope_one_weighted(spark, root):
 def slope_one_unweighted(spark, root):
     ratings = _ratings(spark, root)
     return slope_one.slope_one_unweighted(ratings, slope_one.slope_one_deviations(ratings))
+
+
+def login_heatmap_grid(spark, root, cell_degrees=0.01):
+    return feed.login_heatmap_grid(_t(spark, root, "message_feed"), cell_degrees)

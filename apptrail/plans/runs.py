@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from apptrail import DEFAULT_AS_OF
 from apptrail.plans import jobs
-from apptrail.plans.store import has_table, store_root
+from apptrail.plans.store import dataset_exists, has_table, store_root
 from apptrail.sources.feed import login_geo_feed
 from apptrail.sources.tables import read_table
 from apptrail.streaming import feeds, recommender
@@ -88,11 +88,7 @@ def topic_recommend_batch(spark, root, as_of=DEFAULT_AS_OF, lookback=50):
 def _replay_source(spark, root, records_per_file=200):
     """Stage the captured feed once as offset-ordered files and stream them back."""
     path = f"{_store(spark, root)}/feed_replay"
-    try:
-        spark.read.parquet(path).limit(1).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
+    if not dataset_exists(spark, path):
         feeds.stage_replay(read_table(spark, root, "message_feed"), path, records_per_file)
     return feeds.read_feed_stream(spark, "files", path, max_per_trigger=1)
 

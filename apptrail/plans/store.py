@@ -22,12 +22,16 @@ import time
 import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RUN = "run"
 MANIFEST = "_runs"
+# Folder name of the store under the configured base folder; it carries the layout version, so a
+# change of layout starts a fresh store instead of reading runs written in an older layout.
+STORE_NAME = "apptrail-v1"
 
 
 def store_root(spark: SparkSession, source: str | None = None) -> str:
@@ -43,7 +47,7 @@ def store_root(spark: SparkSession, source: str | None = None) -> str:
         base = checkpoint
     if not base:
         raise RuntimeError("set apptrail.store.dir or spark.checkpoint.dir to a shared folder")
-    base = base.rstrip("/") + "/apptrail"
+    base = f"{base.rstrip('/')}/{STORE_NAME}"
     if source is None:
         return base
     return f"{base}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
@@ -79,16 +83,25 @@ def write_run(df: DataFrame, path: str, partition_cols: Sequence[str] = (), cove
     return run
 
 
-def has_table(spark: SparkSession, path: str) -> bool:
+MISSING = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
+
+def dataset_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a readable Parquet dataset (a missing or empty folder does not)."""
     try:
-        spark.read.parquet(f"{path}/{MANIFEST}").limit(1).collect()
+        spark.read.parquet(path).limit(1).collect()
         return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+    except AnalysisException as err:
+        if err.getCondition() in MISSING:
             return False
         raise
 
 
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether a run-versioned table exists at ``path`` (its manifest has at least one run)."""
+    return dataset_exists(spark, f"{path}/{MANIFEST}")
+
+
 def read_live(spark: SparkSession, path: str, schema: T.StructType, partition_cols: Sequence[str] = ()) -> DataFrame:
     """The current rows of the table: per partition value, the latest run covering it."""
     parts = list(partition_cols)

@@ -119,3 +119,20 @@ def question_view_log(feed: DataFrame) -> DataFrame:
         "user_id", F.col("item_id").alias("question_id"), F.col("click_ts").alias("view_ts"),
         "kafka_partition", "kafka_offset",
     )
+
+
+def login_heatmap_grid(feed: DataFrame, cell_degrees: float = 0.01) -> DataFrame:
+    """Logins and distinct users per hour and grid cell of ``cell_degrees`` longitude and latitude.
+
+    Cells are numbered ``floor(coordinate / cell_degrees)``; lines without a time or a position are
+    left out. This is the aggregate a heat map draws from the cleaned login lines.
+    """
+    rows = login_geo_feed(feed).filter(
+        F.col("login_time").isNotNull() & F.col("lng").isNotNull() & F.col("lat").isNotNull()
+        & ~F.isnan("lng") & ~F.isnan("lat")
+    )
+    return rows.groupBy(
+        F.date_trunc("hour", "login_time").cast("timestamp_ntz").alias("hour"),
+        F.floor(F.col("lng") / F.lit(cell_degrees)).alias("lng_cell"),
+        F.floor(F.col("lat") / F.lit(cell_degrees)).alias("lat_cell"),
+    ).agg(F.count(F.lit(1)).alias("logins"), F.count_distinct("user_id").alias("users"))

@@ -52,3 +52,21 @@ def test_approx_dwell_quantiles_within_rank_error(spark):
             # on either side are the best any answer can do.
             nearest = {math.floor(target), math.ceil(target)}
             assert ranks and (min(abs(k - target) for k in ranks) <= 0.01 * n or nearest & set(ranks))
+
+
+def test_login_heatmap_grid_matches_brute_force(spark):
+    import collections
+    from apptrail.sources import feed
+
+    table = read_table(spark, data_dir("sf0.01"), "message_feed")
+    lines = feed.login_geo_feed(table).collect()
+    want = collections.defaultdict(set)
+    counts = collections.Counter()
+    for r in lines:
+        if r.login_time is None or r.lng is None or r.lat is None or math.isnan(r.lng) or math.isnan(r.lat):
+            continue
+        cell = (r.login_time.replace(minute=0, second=0), math.floor(r.lng / 0.01), math.floor(r.lat / 0.01))
+        counts[cell] += 1
+        want[cell].add(r.user_id)
+    got = {(r.hour, r.lng_cell, r.lat_cell): (r.logins, r.users) for r in feed.login_heatmap_grid(table).collect()}
+    assert got and got == {k: (counts[k], len(v)) for k, v in want.items()}
