@@ -113,6 +113,9 @@ def view_log_stream(spark, root) -> DataFrame:
         if has_table(spark, table):
             parts.append(feeds.read_views(spark, table).withColumn("kind", F.lit(kind)))
     cols = ["kind", "user_id", "item_id", "view_ts", "kafka_partition", "kafka_offset"]
+    if not parts:
+        return spark.createDataFrame([], "kind string, user_id string, item_id bigint, view_ts timestamp_ntz, "
+                                         "kafka_partition int, kafka_offset bigint")
     out = parts[0].select(*cols)
     for p in parts[1:]:
         out = out.unionByName(p.select(*cols))

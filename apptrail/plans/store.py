@@ -61,9 +61,9 @@ def write_run(df: DataFrame, path: str, partition_cols: Sequence[str] = (), cove
     """Append ``df`` as a new run of the table at ``path``.
 
     ``covers`` lists the partition values this run replaces (as dicts keyed by ``partition_cols``);
-    by default it is the set of values present in ``df``, computed by Spark. A run covering a value
-    but holding no row for it empties that value. Without partition columns the run replaces the
-    whole table.
+    by default it is the set of values present in the written run, read back from its partition
+    folders so ``df`` is not computed twice. A run covering a value but holding no row for it
+    empties that value. Without partition columns the run replaces the whole table.
     """
     spark = df.sparkSession
     run = new_run_id()
@@ -75,7 +75,8 @@ def write_run(df: DataFrame, path: str, partition_cols: Sequence[str] = (), cove
     fields = [df.schema[c] for c in parts]
     manifest_schema = T.StructType([T.StructField(RUN, T.StringType(), False), *fields])
     if covers is None and parts:
-        manifest = df.select(*parts).distinct().withColumn(RUN, F.lit(run)).select(RUN, *parts)
+        written = spark.read.schema(df.schema).parquet(f"{path}/{RUN}={run}")
+        manifest = written.select(*parts).distinct().withColumn(RUN, F.lit(run)).select(RUN, *parts)
     else:
         rows = [(run, *[c[p] for p in parts]) for c in (covers or [{}])]
         manifest = spark.createDataFrame(rows, manifest_schema)
