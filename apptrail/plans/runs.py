@@ -128,7 +128,7 @@ def _recommendation_stream(spark, root, kind, as_of):
         _replay_source(spark, root), lambda name: read_table(spark, root, name), store,
         f"{store}/_checkpoint", as_of, kinds=(kind,))
     query.awaitTermination()
-    return recommender.published_rows(spark, store).drop("batch_id", "created_at")
+    return recommender.published_rows(spark, store).drop("batch_id", "created_at", "publish_date")
 
 
 def article_recommend_stream(spark, root, as_of=DEFAULT_AS_OF):

@@ -85,3 +85,43 @@ def test_view_stream_feeds_both_tables_once(spark, store):
     assert rows(got_topics) == rows(feed.topic_view_log(table))
     got_questions = feeds.read_views(spark, questions).select("user_id", "item_id", "view_ts", "kafka_partition", "kafka_offset")
     assert rows(got_questions) == rows(feed.question_view_log(table))
+
+
+def _click(offset, user, item, time):
+    parts = ["ip", "-", "-", "GET", "/v1/getAdv?pos=1", "HTTP/1.1", time, user] + ["x"] * 7 + [f"{item}\""]
+    return ("access", 0, offset, dt.datetime.fromisoformat(time), '"' + '","'.join(parts))
+
+
+def test_recommender_stream_carries_interest_state_across_batches(spark, store):
+    from apptrail.operators import recommend
+    from apptrail.sources.feed import records, route_requests
+    from apptrail.streaming import recommender
+
+    root = data_dir("sf0.001")
+    posts = read_table(spark, root, "posts")
+    article = (posts.filter((F.col("kind") == "article") & F.col("tags").isNotNull()
+                            & (F.col("created_at") < F.lit(dt.datetime(2024, 2, 20))) & (F.col("created_at") > F.lit(dt.datetime(2024, 1, 15))))
+               .orderBy("post_id").first())
+    schema = "topic string, kafka_partition int, kafka_offset bigint, received_at timestamp_ntz, value string"
+    # Made up for the test: one reader clicks the same article in two separate micro-batches.
+    first = [_click(0, "reader-1", article.post_id, "2024-02-29 10:00:00")]
+    second = [_click(1, "reader-1", article.post_id, "2024-02-29 11:00:00")]
+    spark.createDataFrame(first, schema).write.parquet(f"{store}/feed/part=1")
+    spark.createDataFrame(second, schema).write.parquet(f"{store}/feed/part=2")
+    stream = feeds.read_feed_stream(spark, "files", f"{store}/feed/part=*", max_per_trigger=1)
+    def tables(name):
+        return read_table(spark, root, name)
+    recommender.recommendation_stream(stream, tables, f"{store}/out", f"{store}/cp", "2024-03-01").awaitTermination()
+
+    interests = spark.read.parquet(f"{store}/out/stream_interests")
+    assert interests.select("batch_id").distinct().count() == 2
+    got = rows(recommender.published_rows(spark, f"{store}/out").select("kind", "item_id", "audience_id", "opt_type",
+                                                                           "recommend_type", "item_time"))
+    feed_df = spark.createDataFrame(first + second, schema)
+    clicks = route_requests(records(feed_df, "access")).filter(F.col("kind") == "article")
+    events = recommend.interests_from_article_clicks(clicks, posts, "2024-03-01")
+    state = recommend.interest_state(events, read_table(spark, root, "interest_log"), "article")
+    cands = recommend.article_candidates_from_state(state, posts, read_table(spark, root, "item_reads"), "2024-03-01", 50, "both")
+    want = rows(recommend.publish_recommendations(cands.withColumnRenamed("article_id", "item_id"),
+                                                  read_table(spark, root, "published_log"), "2024-03-01", "article"))
+    assert got == want and sum(got.values()) > 0
