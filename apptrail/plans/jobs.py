@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from apptrail import DEFAULT_AS_OF
 from apptrail.functions.timecols import as_date
 from apptrail.operators import lifecycle, navigation, recommend, retention, tags, time_spent, usage
-from apptrail.plans.store import MANIFEST, RUN, has_table, read_live, write_run
+from apptrail.plans.store import MANIFEST, RUN, dataset_exists, has_table, new_run_id, read_live, write_run
 from apptrail.sources import logs
 from apptrail.sources.tables import read_table
 
@@ -108,7 +108,9 @@ def lifetime_daily_replay(spark, root, store, start="2023-12-01", end="2024-03-0
     Daily counts are computed in one pass and stored partitioned by day, so each step reads one
     day's partition and the previous state. The state after every day is written as its own run
     before the next day starts: that cuts the lineage, and a stopped replay resumes after the last
-    completed day. Each step reads the previous state directly from the run it was written to.
+    completed day. A day counts as completed when its state folder holds committed files (a failed
+    write leaves only a hidden temporary folder, which the listing ignores). Each step reads the
+    previous state directly from the folder it was written to.
     """
     first, last = as_date(start), as_date(end)
     base = f"{store}/lifetime_replay/{first}_{last}_{cap}_{id_len}"
@@ -122,9 +124,10 @@ def lifetime_daily_replay(spark, root, store, start="2023-12-01", end="2024-03-0
         counts_run = write_run(counts, counts_path, ["day"], [{"day": d} for d in days])
     daily = spark.read.schema(counts.schema).parquet(f"{counts_path}/{RUN}={counts_run}")
     state_schema = T.StructType([LIFETIME_AUDIT[c] for c in time_spent.LIFETIME_COLUMNS])
+    listed = T.StructType([*state_schema.fields, T.StructField("day", T.DateType()), T.StructField(RUN, T.StringType())])
     done: dict = {}
-    if has_table(spark, state_path):
-        for day, run in spark.read.parquet(f"{state_path}/{MANIFEST}").groupBy("day").agg(F.max(RUN)).collect():
+    if dataset_exists(spark, state_path):
+        for day, run in spark.read.schema(listed).parquet(state_path).groupBy("day").agg(F.max(RUN)).collect():
             done[day] = run
     previous = None
     for day in days:
@@ -132,9 +135,11 @@ def lifetime_daily_replay(spark, root, store, start="2023-12-01", end="2024-03-0
             history = (spark.createDataFrame([], state_schema) if previous is None
                        else spark.read.schema(state_schema).parquet(previous))
             merged = time_spent.lifetime_merge_counts(history, daily.filter(F.col("day") == F.lit(day)), day)
-            done[day] = write_run(merged.select(*time_spent.LIFETIME_COLUMNS).withColumn("day", F.lit(day)),
-                                  state_path, ["day"], [{"day": day}])
-        previous = f"{state_path}/{RUN}={done[day]}/day={day}"
+            run = new_run_id()
+            merged.select(*time_spent.LIFETIME_COLUMNS).write.mode("errorifexists").parquet(
+                f"{state_path}/day={day}/{RUN}={run}")
+            done[day] = run
+        previous = f"{state_path}/day={day}/{RUN}={done[day]}"
     if previous is None:
         return spark.createDataFrame([], state_schema)
     return spark.read.schema(state_schema).parquet(previous)
