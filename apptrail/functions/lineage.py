@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
+def checkpoint_folder(df: DataFrame) -> str | None:
+    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir`` or the context."""
+    spark = df.sparkSession
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Store ``df`` once with a reliable ``checkpoint()`` and read it back.
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
     Used for small tables (a day's interest events, a page-pair edge table) that feed several
     branches: each branch then reads the stored rows instead of recomputing the whole chain from
-    the raw log. The rows go to the cluster's checkpoint folder (``spark.checkpoint.dir``), which
-    survives executor loss; without one configured, ``df`` is returned unchanged.
+    the raw log. Writing is a single job (a plain ``checkpoint()`` would compute its input once to
+    count and again to save), and the folder survives executor loss. Each call writes a new
+    folder named by a random id; without a checkpoint folder configured, ``df`` is returned as is.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+    folder = checkpoint_folder(df)
+    if not folder:
         return df
-    return df.checkpoint(eager=True)
+    path = f"{folder.rstrip('/')}/apptrail-lineage/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
