@@ -29,3 +29,26 @@ def substring_matches(items: DataFrame, id_col: str, text_col: str, tags: DataFr
     )
     pieces = starts.select(id_col, F.substring(F.col("_text"), F.col("_start"), F.col("_len")).alias("_tag")).distinct()
     return pieces.join(distinct_tags, "_tag").select(id_col, F.col("_tag").alias(tag_col))
+
+
+def all_pairs(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
+              left_blocks: int = 8, right_blocks: int = 8) -> DataFrame:
+    """Every (left row, right row) pair, produced by an equi-join on block numbers.
+
+    Left rows are hashed into ``left_blocks`` blocks by ``left_id`` and copied to each of the
+    ``right_blocks`` right blocks, and right rows the other way round; each pair then meets in
+    exactly one ``(left block, right block)`` join key. The product is spread over
+    ``left_blocks * right_blocks`` tasks instead of landing in one, and the plan stays an ordinary
+    hash join that AQE can resize or split.
+    """
+    lb = left.select(
+        "*",
+        F.pmod(F.xxhash64(F.col(left_id)), F.lit(left_blocks)).cast("int").alias("_lb"),
+        F.explode(F.sequence(F.lit(0), F.lit(right_blocks - 1))).alias("_rb"),
+    )
+    rb = right.select(
+        "*",
+        F.explode(F.sequence(F.lit(0), F.lit(left_blocks - 1))).alias("_lb"),
+        F.pmod(F.xxhash64(F.col(right_id)), F.lit(right_blocks)).cast("int").alias("_rb"),
+    )
+    return lb.join(rb, ["_lb", "_rb"]).drop("_lb", "_rb")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apptrail.functions.lineage import cut_lineage
-from apptrail.functions.matching import substring_matches
+from apptrail.functions.matching import all_pairs, substring_matches
 from apptrail.functions.sequence import with_neighbour
 from apptrail.functions.timecols import as_date, day_window, in_window, ntz
 from apptrail.sources.feed import access_log_events, question_view_log
@@ -211,8 +211,8 @@ def recommend_questions_cold(visits: DataFrame, posts: DataFrame, as_of, lookbac
     """First-time Q&A visitors get every hot question: pictured, with at least ``min_answers``
     answers updated after ``D-lookback``. Read questions are not excluded.
 
-    Hot questions are attached to the ``qa`` interest tag and joined on it; the hot list is small
-    enough for Spark to broadcast it by size, so every visitor partition joins locally.
+    Every cold visitor is paired with every hot question through ``all_pairs``, an equi-join on
+    hashed blocks of both sides, so the pairs are spread over many tasks.
     """
     floor = ntz(as_date(as_of) - dt.timedelta(days=lookback))
     answers = (
@@ -221,9 +221,10 @@ def recommend_questions_cold(visits: DataFrame, posts: DataFrame, as_of, lookbac
         .agg(F.count(F.lit(1)).alias("_answers"))
         .filter(F.col("_answers") >= min_answers)
     )
-    hot = _pictured_questions(posts).join(answers, "question_id", "left_semi").withColumn("tag", F.lit(QA_TAG))
-    cold = visits.filter(F.col("state") == "cold").select("user_id", "tag").distinct()
-    return cold.join(hot, "tag").select("user_id", "question_id", F.col("created_at").alias("item_time")).distinct()
+    hot = _pictured_questions(posts).join(answers, "question_id", "left_semi").select("question_id", "created_at")
+    cold = visits.filter(F.col("state") == "cold").select("user_id").distinct()
+    return all_pairs(cold, hot, "user_id", "question_id").select(
+        "user_id", "question_id", F.col("created_at").alias("item_time"))
 
 
 def recommend_questions_warm(visits: DataFrame, posts: DataFrame) -> DataFrame:

@@ -291,3 +291,17 @@ def test_user_base_tags(spark):
     ], "link_kind string, from_id string, to_id string")
     got = {r.user_id: (r.school_type, r.school_types) for r in tags.user_base_tags(members, links).collect()}
     assert got == {"v": ("0", ["0"]), "p": ("2", ["2", "4"]), "t": ("2", ["2"]), "b": ("2", ["2", "4", "6"])}
+
+
+def test_all_pairs_gives_each_pair_once(spark):
+    from apptrail.functions.matching import all_pairs
+
+    left = spark.createDataFrame([(f"u{i}",) for i in range(23)] + [(None,)], "user_id string")
+    right = spark.createDataFrame([(i, i * 10) for i in range(7)], "item_id long, w long")
+    got = sorted(map(tuple, all_pairs(left, right, "user_id", "item_id", 4, 3).collect()),
+                 key=lambda r: (str(r[0]), r[1]))
+    want = sorted(((u, i, i * 10) for u in [f"u{i}" for i in range(23)] + [None] for i in range(7)),
+                  key=lambda r: (str(r[0]), r[1]))
+    assert got == want
+    plan = all_pairs(left, right, "user_id", "item_id")._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan

@@ -6,9 +6,13 @@ from apptrail.plans import reports
 
 from conftest import data_dir
 
-QUERIES = ["page_transitions", "page_exit_rate", "module_usage", "user_module_daily", "lifecycle_report",
-           "retention_matrix", "recommend_articles_cold", "recommend_topics_cold", "recommend_questions_warm",
-           "slope_one_weighted", "page_trail_compare", "approx_page_uv", "interest_state"]
+import inspect
+
+QUERIES = sorted(
+    name for name, fn in vars(reports).items()
+    if inspect.isfunction(fn) and fn.__module__ == reports.__name__ and not name.startswith("_")
+    and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]
+)
 
 
 def plan(df) -> str:
