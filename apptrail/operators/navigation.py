@@ -75,15 +75,19 @@ def moves(views: DataFrame) -> DataFrame:
     )
 
 
-def page_transitions(page_hits: DataFrame, as_of, days: int = 1, platform: str | None = None) -> DataFrame:
+def page_transitions(page_hits: DataFrame, as_of, days: int = 1, platform: str | None = None,
+                     dedupe: bool = False, pv_weight: int = 1) -> DataFrame:
     """Counts of direct page-to-page moves in users' trails over ``[D-days, D)``.
 
-    Self-moves count and there is no session gap; the total is views minus users.
+    Self-moves count and there is no session gap; the total is views minus users. ``dedupe`` keeps
+    one view per (user, page, entry time) first; ``pv_weight`` multiplies every count (2 reproduces
+    older reports that emitted each move twice; rates are unaffected).
     """
     start, end = day_window(as_of, days)
-    return moves(trail_views(page_hits, start, end, platform)).groupBy("from_page", "to_page").agg(
-        F.count(F.lit(1)).alias("pv")
-    )
+    views = trail_views(page_hits, start, end, platform)
+    if dedupe:
+        views = dedupe_views(views)
+    return moves(views).groupBy("from_page", "to_page").agg((F.count(F.lit(1)) * pv_weight).alias("pv"))
 
 
 def _horizon_edges(page_hits: DataFrame, as_of, platform: str, horizons, dedupe: bool) -> DataFrame:
@@ -167,9 +171,17 @@ def page_conversion_report(page_hits: DataFrame, as_of, horizons=HORIZONS) -> Da
     return android.unionByName(ios)
 
 
-def exit_flags(page_hits: DataFrame, as_of, gap: int = 60) -> DataFrame:
+def exit_flags(page_hits: DataFrame, as_of, gap: int = 60, boundary: str = "user") -> DataFrame:
     """Yesterday's timed views with ``is_exit``: the user's next view ends more than ``gap``
-    seconds after this one, or there is no next view."""
+    seconds after this one, or there is no next view.
+
+    With ``boundary="chained"`` the scan runs over all users in user-id order, as older reports
+    did: a user's last view is judged against the next user's first view, and the very last view
+    is never an exit. The next user's first exit comes from a one-row-per-user table, paired with
+    the same bucketed neighbour helper (buckets are user-id prefixes), so no step is global.
+    """
+    if boundary not in ("user", "chained"):
+        raise ValueError("boundary must be 'user' or 'chained'")
     start, end = day_window(as_of, 1)
     views = typed_page_views(page_hits).filter(
         _non_empty_user() & F.col("page_name").isNotNull() & F.col("exit_ts").isNotNull()
@@ -178,14 +190,24 @@ def exit_flags(page_hits: DataFrame, as_of, gap: int = 60) -> DataFrame:
     order = [F.col("enter_ts").asc(), F.col("exit_ts").asc(), F.col("page_name").asc(),
              F.col("function_name").asc_nulls_last()]
     paired = with_neighbour(views, ["user_id"], order, entry_hour(), ["exit_ts"], "next")
-    is_exit = ~F.col("next_exists") | (seconds_between("exit_ts", "next_exit_ts") > gap)
-    return paired.withColumn("is_exit", is_exit)
-
-
-def page_exit_rate(page_hits: DataFrame, as_of, gap: int = 60) -> DataFrame:
+    if boundary == "user":
+        is_exit = ~F.col("next_exists") | (seconds_between("exit_ts", "next_exit_ts") > gap)
+        return paired.withColumn("is_exit", is_exit)
+    firsts = views.groupBy("user_id").agg(
+        F.min_by("exit_ts", F.struct("enter_ts", "exit_ts")).alias("first_exit"), F.lit(0).alias("_all"))
+    following = with_neighbour(firsts, ["_all"], [F.col("user_id")], F.substring("user_id", 1, 2),
+                               ["first_exit"], "next", prefix="following_")
+    linked = paired.join(following.select("user_id", "following_first_exit", "following_exists"), "user_id")
+    next_exit = F.when(F.col("next_exists"), F.col("next_exit_ts")).otherwise(F.col("following_first_exit"))
+    has_next = F.col("next_exists") | F.col("following_exists")
+    is_exit = has_next & (seconds_between("exit_ts", next_exit) > gap)
+    return linked.withColumn("is_exit", is_exit).drop("following_first_exit", "following_exists")
+
+
+def page_exit_rate(page_hits: DataFrame, as_of, gap: int = 60, boundary: str = "user") -> DataFrame:
     """Per page with at least one exit: views, exits and the rounded exit rate."""
     return (
-        exit_flags(page_hits, as_of, gap)
+        exit_flags(page_hits, as_of, gap, boundary)
         .groupBy("page_name")
         .agg(F.count(F.lit(1)).alias("views"), F.count_if("is_exit").alias("exits"))
         .filter(F.col("exits") > 0)
@@ -194,13 +216,13 @@ def page_exit_rate(page_hits: DataFrame, as_of, gap: int = 60) -> DataFrame:
     )
 
 
-def home_exit_rate(page_hits: DataFrame, as_of, gap: int = 60) -> DataFrame:
+def home_exit_rate(page_hits: DataFrame, as_of, gap: int = 60, boundary: str = "user") -> DataFrame:
     """Exit rate pooled over the home pages: all seven, the Android four and the iOS three.
 
     Exits are flagged over all views first, so leaving a home page for another page is judged by
     the next view whatever page it is.
     """
-    flags = exit_flags(page_hits, as_of, gap).filter(F.col("page_name").isin(HOME_PAGES))
+    flags = exit_flags(page_hits, as_of, gap, boundary).filter(F.col("page_name").isin(HOME_PAGES))
     android = F.col("page_name").isin(ANDROID_HOME_PAGES)
     ios = F.col("page_name").isin(IOS_HOME_PAGES)
     sums = flags.agg(

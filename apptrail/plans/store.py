@@ -98,6 +98,11 @@ def dataset_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def replace_snapshot(df: DataFrame, path: str) -> str:
+    """Replace the whole table at ``path`` with ``df``; readers switch only once it is complete."""
+    return write_run(df, path)
+
+
 def has_table(spark: SparkSession, path: str) -> bool:
     """Whether a run-versioned table exists at ``path`` (its manifest has at least one run)."""
     return dataset_exists(spark, f"{path}/{MANIFEST}")

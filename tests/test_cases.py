@@ -305,3 +305,20 @@ def test_all_pairs_gives_each_pair_once(spark):
     assert got == want
     plan = all_pairs(left, right, "user_id", "item_id")._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_chained_exits_cross_user_boundaries(spark):
+    def view(user, enter, exit_):
+        return (user, "P" + user[-1], "f", enter, exit_, "android", dt.date(2024, 2, 29))
+    rows = [view("a", "2024-02-29 10:00:00", "2024-02-29 10:00:10"), view("a", "2024-02-29 10:00:20", "2024-02-29 10:00:30"),
+            view("b", "2024-02-29 09:00:00", "2024-02-29 10:00:50"), view("b", "2024-02-29 11:00:00", "2024-02-29 11:00:10"),
+            view("c", "2024-02-29 08:00:00", "2024-02-29 12:00:00")]
+    user = {r.page_name: (r.views, r.exits) for r in navigation.page_exit_rate(hits(spark, rows), D, 60).collect()}
+    assert user == {"Pa": (2, 1), "Pb": (2, 2), "Pc": (1, 1)}
+    # Chained: a's last view (exit 10:00:30) meets b's first (exit 10:00:50, 20 s later: no exit);
+    # b's last (11:00:10) meets c's first (12:00:00: exit); c's view is the very last: never an exit.
+    chained = {r.page_name: (r.views, r.exits) for r in navigation.page_exit_rate(hits(spark, rows), D, 60, "chained").collect()}
+    assert chained == {"Pb": (2, 2)}
+    weighted = {(r.from_page, r.to_page): r.pv for r in
+                navigation.page_transitions(hits(spark, trail("u", "AAB")), D, pv_weight=2).collect()}
+    assert weighted == {("A", "A"): 2, ("A", "B"): 2}
