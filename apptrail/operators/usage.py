@@ -157,12 +157,19 @@ def _timed_views(page_hits: DataFrame) -> DataFrame:
     )
 
 
-def user_module_weekly(page_hits: DataFrame, page_catalog: DataFrame, members: DataFrame, as_of, days: int = 7) -> DataFrame:
-    """Views and uncapped seconds per member and module over ``[D-days, D)``."""
+def user_module_weekly(page_hits: DataFrame, page_catalog: DataFrame, members: DataFrame, as_of, days: int = 7,
+                       drop_negative: bool = True) -> DataFrame:
+    """Views and uncapped seconds per member and module over ``[D-days, D)``.
+
+    Views whose exit precedes their entry are dropped; ``drop_negative=False`` keeps them, which
+    turns the report into an audit of clock problems.
+    """
     start, end = day_window(as_of, days)
+    timed = _timed_views(page_hits).filter(in_window("enter_ts", start, end))
+    if drop_negative:
+        timed = timed.filter(F.col("duration") >= 0)
     per_page = (
-        _timed_views(page_hits)
-        .filter(in_window("enter_ts", start, end) & (F.col("duration") >= 0))
+        timed
         .groupBy("user_id", "page_name")
         .agg(F.count(F.lit(1)).alias("pv"), F.sum("duration").alias("seconds"))
     )

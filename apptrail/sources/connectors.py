@@ -45,6 +45,16 @@ def read_session_log_text(spark: SparkSession, paths, max_id_len: int | None = M
     return parse_session_lines(lines, max_id_len)
 
 
+def read_log(spark: SparkSession, paths, layout: str, max_id_len: int | None = None) -> DataFrame:
+    """Raw comma-separated log files of the given ``layout``: ``"page"`` (five fields) or
+    ``"session"`` (six fields)."""
+    if layout == "page":
+        return read_page_log_text(spark, paths, max_id_len)
+    if layout == "session":
+        return read_session_log_text(spark, paths, max_id_len)
+    raise ValueError("layout must be 'page' or 'session'")
+
+
 def read_log_window(spark: SparkSession, root: str, as_of, days: int = 1, platform: str | None = None,
                     date_col: str = "log_date") -> DataFrame:
     """A log stored partitioned by ``log_date`` (and ``platform``): only the partitions of

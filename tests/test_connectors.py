@@ -56,3 +56,11 @@ def test_apply_updates_sets_and_adds_by_key(spark):
     updates = spark.createDataFrame([("a", 5, "z"), ("c", 9, "w")], "k string, n long, s string")
     got = connectors.apply_updates(target, updates, ["k"], assign=["s"], add=["n"])
     assert sorted(map(tuple, got.collect())) == [("a", 6, "z"), ("b", 2, "y")]
+
+
+def test_read_log_dispatches_on_layout(spark):
+    folder = _folder()
+    with open(f"{folder}/p.log", "w") as out:
+        out.write("u1,Home,open,2024-01-30 10:00:00,2024-01-30 10:00:20\n")
+    assert connectors.read_log(spark, f"{folder}/p.log", "page").first().page_name == "Home"
+    assert connectors.read_log(spark, f"{folder}/p.log", "session").first().reject_reason == "field_count"
