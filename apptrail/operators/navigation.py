@@ -66,11 +66,13 @@ def dedupe_views(views: DataFrame) -> DataFrame:
     return views.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def moves(views: DataFrame) -> DataFrame:
-    """Consecutive view pairs per user: ``(user_id, from_page, to_page, from_enter)``."""
-    paired = with_neighbour(views, ["user_id"], trail_order(), entry_hour(), ["page_name"], "next")
+def moves(views: DataFrame, key=("user_id",)) -> DataFrame:
+    """Consecutive view pairs per trail key (the user, by default):
+    ``(*key, from_page, to_page, from_enter)``."""
+    key = list(key)
+    paired = with_neighbour(views, key, trail_order(), entry_hour(), ["page_name"], "next")
     return paired.filter(F.col("next_exists")).select(
-        "user_id", F.col("page_name").alias("from_page"), F.col("next_page_name").alias("to_page"),
+        *key, F.col("page_name").alias("from_page"), F.col("next_page_name").alias("to_page"),
         F.col("enter_ts").alias("from_enter"),
     )
 
@@ -90,41 +92,55 @@ def page_transitions(page_hits: DataFrame, as_of, days: int = 1, platform: str |
     return moves(views).groupBy("from_page", "to_page").agg((F.count(F.lit(1)) * pv_weight).alias("pv"))
 
 
-def _horizon_edges(page_hits: DataFrame, as_of, platform: str, horizons, dedupe: bool) -> DataFrame:
+PLATFORM_RULES = {
+    "android": {"dedupe": False, "denominator": "second", "keep_self_moves": False},
+    "ios": {"dedupe": True, "denominator": "largest", "keep_self_moves": True},
+}
+
+
+def _platforms_with(rule: str, value) -> list:
+    return [p for p, r in PLATFORM_RULES.items() if r[rule] == value]
+
+
+def _horizon_edges(page_hits: DataFrame, as_of, platforms, horizons) -> DataFrame:
+    """Edge counts per (platform, horizon, from_page, to_page) from one pass over the log.
+
+    Trails are formed per (platform, user), from that platform's views only; platforms whose rule
+    says so keep one view per (user, page, entry time) first.
+    """
     horizons = sorted({int(h) for h in horizons})
+    platforms = list(platforms)
     start, end = day_window(as_of, horizons[-1])
-    views = trail_views(page_hits, start, end, platform)
-    if dedupe:
-        views = dedupe_views(views)
+    views = trail_views(page_hits, start, end).filter(F.col("platform").isin(platforms))
+    deduped = [p for p in platforms if PLATFORM_RULES[p]["dedupe"]]
+    if deduped:
+        views = views.filter(~F.col("platform").isin(deduped)).unionByName(
+            dedupe_views(views.filter(F.col("platform").isin(deduped))))
     d = as_date(as_of)
     member = [F.when(F.col("from_enter") >= ntz(d - dt.timedelta(days=h)), F.lit(h)) for h in horizons]
     return (
-        moves(views)
-        .select("from_page", "to_page", F.explode(F.array_compact(F.array(*member))).alias("horizon_days"))
-        .groupBy("horizon_days", "from_page", "to_page")
+        moves(views, ["platform", "user_id"])
+        .select("platform", "from_page", "to_page", F.explode(F.array_compact(F.array(*member))).alias("horizon_days"))
+        .groupBy("platform", "horizon_days", "from_page", "to_page")
         .agg(F.count(F.lit(1)).alias("pv"))
-        .withColumn("platform", F.lit(platform))
     )
 
 
-def conversion_rates(edges: DataFrame, denominator: str, keep_self_moves: bool) -> DataFrame:
-    """Rates per edge within each ``(platform, horizon_days)``.
+def conversion_rates(edges: DataFrame) -> DataFrame:
+    """Rates per edge within each ``(platform, horizon_days)``, by the platform's rule.
 
-    ``start_rate = pv / M``, where ``M`` is the largest edge pv (``denominator='largest'``) or the
-    second entry of the pv list sorted descending with ties listed separately
-    (``'second'``; the only pv when there is one edge). ``last_rate = pv / inflow(from_page)``,
-    the pv of all moves into the source page, self-moves included. Edges whose source has no
-    inflow, and rows with a rounded rate above 1, are dropped.
+    ``start_rate = pv / M``, where ``M`` is the largest edge pv (rule ``largest``) or the second
+    entry of the pv list sorted descending with ties listed separately (rule ``second``; the only
+    pv when there is one edge). ``last_rate = pv / inflow(from_page)``, the pv of all moves into
+    the source page, self-moves included. Edges whose source has no inflow, and rows with a rounded
+    rate above 1, are dropped; so are self-moves where the rule says so. An edge table holds at
+    most one row per page pair and horizon, so its windows are small.
     """
     part = ["platform", "horizon_days"]
     ranked = Window.partitionBy(*part).orderBy(F.col("pv").desc())
     whole = Window.partitionBy(*part)
-    if denominator == "second":
-        m = F.coalesce(F.max(F.when(F.col("_rank") == 2, F.col("pv"))).over(whole), F.max("pv").over(whole))
-    elif denominator == "largest":
-        m = F.max("pv").over(whole)
-    else:
-        raise ValueError("denominator must be 'second' or 'largest'")
+    second = F.coalesce(F.max(F.when(F.col("_rank") == 2, F.col("pv"))).over(whole), F.max("pv").over(whole))
+    m = F.when(F.col("platform").isin(_platforms_with("denominator", "second")), second).otherwise(F.max("pv").over(whole))
     with_m = edges.withColumn("_rank", F.row_number().over(ranked)).withColumn("_m", m)
     inflow = edges.groupBy(*part, F.col("to_page").alias("from_page")).agg(F.sum("pv").alias("_inflow"))
     rated = with_m.join(inflow, [*part, "from_page"]).select(
@@ -132,23 +148,16 @@ def conversion_rates(edges: DataFrame, denominator: str, keep_self_moves: bool)
         half_up_rate("pv", "_m").alias("start_rate"),
         half_up_rate("pv", "_inflow").alias("last_rate"),
     )
-    rated = rated.filter((F.col("start_rate") <= 1) & (F.col("last_rate") <= 1))
-    if not keep_self_moves:
-        rated = rated.filter(F.col("from_page") != F.col("to_page"))
-    return rated
-
-
-PLATFORM_RULES = {
-    "android": {"dedupe": False, "denominator": "second", "keep_self_moves": False},
-    "ios": {"dedupe": True, "denominator": "largest", "keep_self_moves": True},
-}
+    self_move_ok = F.col("platform").isin(_platforms_with("keep_self_moves", True)) | (F.col("from_page") != F.col("to_page"))
+    return rated.filter((F.col("start_rate") <= 1) & (F.col("last_rate") <= 1) & self_move_ok)
 
 
-def page_conversion(page_hits: DataFrame, as_of, platform: str, horizons=HORIZONS) -> DataFrame:
-    """Conversion rates of one platform for several horizons, from one pass over the log."""
-    rule = PLATFORM_RULES[platform]
-    edges = cut_lineage(_horizon_edges(page_hits, as_of, platform, horizons, rule["dedupe"]))
-    return conversion_rates(edges, rule["denominator"], rule["keep_self_moves"])
+def page_conversion(page_hits: DataFrame, as_of, platforms, horizons=HORIZONS) -> DataFrame:
+    """Conversion rates of the given platforms for several horizons, from one pass over the log."""
+    if isinstance(platforms, str):
+        platforms = [platforms]
+    edges = cut_lineage(_horizon_edges(page_hits, as_of, platforms, horizons))
+    return conversion_rates(edges)
 
 
 def page_conversion_android(page_hits: DataFrame, as_of, days: int = 1) -> DataFrame:
@@ -162,13 +171,12 @@ def page_conversion_ios(page_hits: DataFrame, as_of, days: int = 1) -> DataFrame
 
 
 def page_conversion_report(page_hits: DataFrame, as_of, horizons=HORIZONS) -> DataFrame:
-    """Both platforms for all horizons, keyed by platform and horizon."""
+    """Both platforms for all horizons, keyed by platform and horizon, from one pass over the log."""
     report_date = F.lit(as_date(as_of) - dt.timedelta(days=1)).alias("report_date")
-    cols = ["platform", F.col("horizon_days").cast("int").alias("horizon_days"), "from_page", "to_page", "pv",
-            "start_rate", "last_rate", report_date]
-    android = page_conversion(page_hits, as_of, "android", horizons).select(*cols)
-    ios = page_conversion(page_hits, as_of, "ios", horizons).select(*cols)
-    return android.unionByName(ios)
+    return page_conversion(page_hits, as_of, list(PLATFORM_RULES), horizons).select(
+        "platform", F.col("horizon_days").cast("int").alias("horizon_days"), "from_page", "to_page", "pv",
+        "start_rate", "last_rate", report_date,
+    )
 
 
 def exit_flags(page_hits: DataFrame, as_of, gap: int = 60, boundary: str = "user") -> DataFrame:
