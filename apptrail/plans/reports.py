@@ -2,11 +2,15 @@
 
 ``root`` holds one Parquet dataset per table (``page_hits``, ``login_events``, ``members``, ...).
 Parameters default to the run date ``D = 2024-03-01`` and the thresholds the app's reports use.
-These functions only build DataFrames; nothing is collected or written.
+These functions build DataFrames and write no report tables. A few (the recommenders and the
+conversion reports) store a small shared intermediate in the checkpoint folder while building,
+so the branches that reuse it read it instead of recomputing it (``functions.lineage``).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from apptrail import DEFAULT_AS_OF
@@ -81,7 +85,6 @@ def approx_dwell_quantiles(spark, root, as_of=DEFAULT_AS_OF):
 
 
 def user_session_time(spark, root, start="2024-02-29 00:00:00", end="2024-03-01 00:00:00", cap=1800):
-    import datetime as dt
     return time_spent.user_session_time(_t(spark, root, "session_lines"),
                                         dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end), cap)
 
