@@ -253,25 +253,28 @@ def page_funnel(page_hits: DataFrame, as_of, days: int = 1, steps=DEFAULT_FUNNEL
 
     Step ``k`` counts direct moves ``steps[k-1] -> steps[k]``. Step 1 is divided by the views of the
     first page, later steps by the nearest earlier step with a non-zero count; steps with no moves
-    are omitted.
+    are omitted. All counts come from one aggregate over the paired views (one pass over the log);
+    only the handful of step rows are ordered afterwards.
     """
     steps = list(steps)
     start, end = day_window(as_of, days)
-    views = trail_views(page_hits, start, end)
-    spark = page_hits.sparkSession
-    step_table = spark.createDataFrame(
-        [(k + 1, steps[k], steps[k + 1]) for k in range(len(steps) - 1)],
-        "step_no int, from_page string, to_page string",
-    )
-    counts = (
-        moves(views)
-        .join(step_table, ["from_page", "to_page"])
-        .groupBy("step_no", "from_page", "to_page")
-        .agg(F.count(F.lit(1)).alias("step_count"))
+    paired = with_neighbour(trail_views(page_hits, start, end), ["user_id"], trail_order(), entry_hour(),
+                            ["page_name"], "next")
+    page, following = F.col("page_name"), F.col("next_page_name")
+    totals = paired.agg(
+        F.count_if(page == steps[0]).alias("_first_views"),
+        *[F.count_if(F.col("next_exists") & (page == steps[k]) & (following == steps[k + 1])).alias(f"_step{k + 1}")
+          for k in range(len(steps) - 1)],
     )
-    first_views = views.filter(F.col("page_name") == steps[0]).agg(F.count(F.lit(1)).alias("n")).scalar()
+    step_rows = F.array(*[
+        F.struct(F.lit(k + 1).alias("step_no"), F.lit(steps[k]).alias("from_page"),
+                 F.lit(steps[k + 1]).alias("to_page"), F.col(f"_step{k + 1}").alias("step_count"))
+        for k in range(len(steps) - 1)
+    ]) if len(steps) > 1 else F.array().cast("array<struct<step_no:int,from_page:string,to_page:string,step_count:bigint>>")
+    counts = totals.select("_first_views", F.explode(step_rows).alias("_s")).select("_first_views", "_s.*").filter(
+        F.col("step_count") > 0)
     by_step = Window.orderBy("step_no")
-    denominator = F.when(F.col("step_no") == 1, first_views).otherwise(F.lag("step_count").over(by_step))
+    denominator = F.when(F.col("step_no") == 1, F.col("_first_views")).otherwise(F.lag("step_count").over(by_step))
     return counts.select(
         F.col("step_no").cast("int").alias("step_no"), "from_page", "to_page", "step_count",
         half_up_rate(F.col("step_count"), denominator).alias("rate"),

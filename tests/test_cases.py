@@ -322,3 +322,9 @@ def test_chained_exits_cross_user_boundaries(spark):
     weighted = {(r.from_page, r.to_page): r.pv for r in
                 navigation.page_transitions(hits(spark, trail("u", "AAB")), D, pv_weight=2).collect()}
     assert weighted == {("A", "A"): 2, ("A", "B"): 2}
+
+
+def test_funnel_without_a_first_step(spark):
+    rows = trail("u1", "BC") + trail("u2", "A")
+    got = [(r.step_no, r.step_count, r.rate) for r in navigation.page_funnel(hits(spark, rows), D, steps=["A", "B", "C"]).collect()]
+    assert got == [(2, 1, None)]
