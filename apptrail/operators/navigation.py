@@ -212,42 +212,55 @@ def exit_flags(page_hits: DataFrame, as_of, gap: int = 60, boundary: str = "user
     return linked.withColumn("is_exit", is_exit).drop("following_first_exit", "following_exists")
 
 
-def page_exit_rate(page_hits: DataFrame, as_of, gap: int = 60, boundary: str = "user") -> DataFrame:
-    """Per page with at least one exit: views, exits and the rounded exit rate."""
-    return (
-        exit_flags(page_hits, as_of, gap, boundary)
-        .groupBy("page_name")
-        .agg(F.count(F.lit(1)).alias("views"), F.count_if("is_exit").alias("exits"))
-        .filter(F.col("exits") > 0)
-        .select("page_name", "views", "exits", half_up_rate("exits", "views").alias("exit_rate"),
-                F.lit(as_date(as_of) - dt.timedelta(days=1)).alias("report_date"))
-    )
+def page_exit_counts(page_hits: DataFrame, as_of, gap: int = 60, boundary: str = "user") -> DataFrame:
+    """Views and exits per page for yesterday, including pages without exits."""
+    return exit_flags(page_hits, as_of, gap, boundary).groupBy("page_name").agg(
+        F.count(F.lit(1)).alias("views"), F.count_if("is_exit").alias("exits"))
 
 
-def home_exit_rate(page_hits: DataFrame, as_of, gap: int = 60, boundary: str = "user") -> DataFrame:
-    """Exit rate pooled over the home pages: all seven, the Android four and the iOS three.
+def page_exit_rate_from(counts: DataFrame, as_of) -> DataFrame:
+    """Per page with at least one exit: views, exits and the rounded exit rate."""
+    return counts.filter(F.col("exits") > 0).select(
+        "page_name", "views", "exits", half_up_rate("exits", "views").alias("exit_rate"),
+        F.lit(as_date(as_of) - dt.timedelta(days=1)).alias("report_date"))
 
-    Exits are flagged over all views first, so leaving a home page for another page is judged by
-    the next view whatever page it is.
-    """
-    flags = exit_flags(page_hits, as_of, gap, boundary).filter(F.col("page_name").isin(HOME_PAGES))
+
+def home_exit_rate_from(counts: DataFrame, as_of) -> DataFrame:
+    """The home-page rates pooled from per-page counts: all seven pages, the Android four and the
+    iOS three; a rate is NULL when its pages have no views."""
+    home = counts.filter(F.col("page_name").isin(HOME_PAGES))
     android = F.col("page_name").isin(ANDROID_HOME_PAGES)
     ios = F.col("page_name").isin(IOS_HOME_PAGES)
-    sums = flags.agg(
-        F.count(F.lit(1)).alias("home_views"),
-        F.count_if("is_exit").alias("home_exits"),
-        F.count_if(android).alias("_av"), F.count_if(android & F.col("is_exit")).alias("_ae"),
-        F.count_if(ios).alias("_iv"), F.count_if(ios & F.col("is_exit")).alias("_ie"),
+    zero = F.lit(0).cast("long")
+    sums = home.agg(
+        F.coalesce(F.sum("views"), zero).alias("home_views"),
+        F.coalesce(F.sum("exits"), zero).alias("home_exits"),
+        F.sum(F.when(android, F.col("views"))).alias("_av"), F.sum(F.when(android, F.col("exits"))).alias("_ae"),
+        F.sum(F.when(ios, F.col("views"))).alias("_iv"), F.sum(F.when(ios, F.col("exits"))).alias("_ie"),
     )
     return sums.select(
         F.lit(as_date(as_of) - dt.timedelta(days=1)).alias("report_date"),
-        "home_views", "home_exits",
+        F.col("home_views").cast("long").alias("home_views"), F.col("home_exits").cast("long").alias("home_exits"),
         half_up_rate("home_exits", "home_views").alias("all_rate"),
         half_up_rate("_ae", "_av").alias("android_rate"),
         half_up_rate("_ie", "_iv").alias("ios_rate"),
     )
 
 
+def page_exit_rate(page_hits: DataFrame, as_of, gap: int = 60, boundary: str = "user") -> DataFrame:
+    """Per page with at least one exit: views, exits and the rounded exit rate."""
+    return page_exit_rate_from(page_exit_counts(page_hits, as_of, gap, boundary), as_of)
+
+
+def home_exit_rate(page_hits: DataFrame, as_of, gap: int = 60, boundary: str = "user") -> DataFrame:
+    """Exit rate pooled over the home pages: all seven, the Android four and the iOS three.
+
+    Exits are flagged over all views first, so leaving a home page for another page is judged by
+    the next view whatever page it is.
+    """
+    return home_exit_rate_from(page_exit_counts(page_hits, as_of, gap, boundary), as_of)
+
+
 def page_funnel(page_hits: DataFrame, as_of, days: int = 1, steps=DEFAULT_FUNNEL) -> DataFrame:
     """Conversion through consecutive steps of ``steps``.
 

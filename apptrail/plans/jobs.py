@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from apptrail import DEFAULT_AS_OF
+from apptrail.functions.lineage import cut_lineage
 from apptrail.functions.timecols import as_date
 from apptrail.operators import lifecycle, navigation, recommend, retention, tags, time_spent, usage
 from apptrail.plans.store import MANIFEST, RUN, dataset_exists, has_table, new_run_id, read_live, write_run
@@ -182,9 +183,10 @@ def area_module_job(spark, root, store, as_of=DEFAULT_AS_OF, cap=1800) -> DataFr
 def page_exit_job(spark, root, store, as_of=DEFAULT_AS_OF, gap=60) -> DataFrame:
     day = _yesterday(as_of)
     hits = _t(spark, root, "page_hits")
+    counts = cut_lineage(navigation.page_exit_counts(hits, as_of, gap))
     reports = {
-        "page_exit_rate": navigation.page_exit_rate(hits, as_of, gap),
-        "home_exit_rate": navigation.home_exit_rate(hits, as_of, gap),
+        "page_exit_rate": navigation.page_exit_rate_from(counts, as_of),
+        "home_exit_rate": navigation.home_exit_rate_from(counts, as_of),
     }
     return _counts(spark, day, {k: _store_day(v, store, k, day) for k, v in reports.items()})
 

@@ -328,3 +328,11 @@ def test_funnel_without_a_first_step(spark):
     rows = trail("u1", "BC") + trail("u2", "A")
     got = [(r.step_no, r.step_count, r.rate) for r in navigation.page_funnel(hits(spark, rows), D, steps=["A", "B", "C"]).collect()]
     assert got == [(2, 1, None)]
+
+
+def test_home_exit_rate_without_home_views(spark):
+    got = navigation.home_exit_rate(hits(spark, trail("u", "AB")), D).collect()
+    assert [(r.home_views, r.home_exits, r.all_rate, r.android_rate, r.ios_rate) for r in got] == [(0, 0, None, None, None)]
+    mixed = trail("u", ["MainActivity", "X"]) + trail("v", ["HomeViewController"], start="2024-02-29 12:00:00")
+    got = navigation.home_exit_rate(hits(spark, mixed), D).first()
+    assert (got.home_views, got.home_exits, got.android_rate, got.ios_rate, got.all_rate) == (2, 1, 0.0, 1.0, 0.5)
