@@ -29,18 +29,26 @@ def daily_logins(login_events: DataFrame, as_of) -> DataFrame:
     return login_events.filter(in_window("login_time", start, end))
 
 
+def daily_login_profile(login_events: DataFrame, as_of) -> DataFrame:
+    """Yesterday's logins reduced to one row per (network, device, user) with their count.
+
+    The three login reports below are exact roll-ups of this table (distinct users stay exact
+    because the user is part of its key), so a job can compute it once and serve all three.
+    """
+    return daily_logins(login_events, as_of).groupBy("network", "device", "user_id").agg(
+        F.count("user_id").alias("logins"))
+
+
 def _login_measures() -> list:
     return [
         F.count_distinct("user_id").alias("user_count"),
-        F.count("user_id").alias("login_count"),
+        F.sum("logins").alias("login_count"),
     ]
 
 
-def network_type_usage(login_events: DataFrame, as_of) -> DataFrame:
-    """Users and logins per network value, exactly as stored, for the day before ``as_of``."""
+def network_type_usage_from(profile: DataFrame, as_of) -> DataFrame:
     return (
-        daily_logins(login_events, as_of)
-        .groupBy("network")
+        profile.groupBy("network")
         .agg(*_login_measures())
         .select("network", "user_count", "login_count", _report_date(as_of))
     )
@@ -58,28 +66,39 @@ def os_version(device: F.Column) -> F.Column:
     return F.substring_index(F.substring_index(device, " ", 2), " ", -1)
 
 
-def app_version_usage(login_events: DataFrame, as_of) -> DataFrame:
-    """Users and logins per (first token, last token) of the device string."""
+def app_version_usage_from(profile: DataFrame, as_of) -> DataFrame:
     device = F.col("device")
     return (
-        daily_logins(login_events, as_of)
-        .groupBy(os_type(device).alias("os_type"), app_version(device).alias("app_version"))
+        profile.groupBy(os_type(device).alias("os_type"), app_version(device).alias("app_version"))
         .agg(*_login_measures())
         .select("os_type", "app_version", "user_count", "login_count", _report_date(as_of))
     )
 
 
-def os_version_usage(login_events: DataFrame, as_of) -> DataFrame:
-    """Users and logins per (first token, second token) of the device string."""
+def os_version_usage_from(profile: DataFrame, as_of) -> DataFrame:
     device = F.col("device")
     return (
-        daily_logins(login_events, as_of)
-        .groupBy(os_type(device).alias("os_type"), os_version(device).alias("os_version"))
+        profile.groupBy(os_type(device).alias("os_type"), os_version(device).alias("os_version"))
         .agg(*_login_measures())
         .select("os_type", "os_version", "user_count", "login_count", _report_date(as_of))
     )
 
 
+def network_type_usage(login_events: DataFrame, as_of) -> DataFrame:
+    """Users and logins per network value, exactly as stored, for the day before ``as_of``."""
+    return network_type_usage_from(daily_login_profile(login_events, as_of), as_of)
+
+
+def app_version_usage(login_events: DataFrame, as_of) -> DataFrame:
+    """Users and logins per (first token, last token) of the device string."""
+    return app_version_usage_from(daily_login_profile(login_events, as_of), as_of)
+
+
+def os_version_usage(login_events: DataFrame, as_of) -> DataFrame:
+    """Users and logins per (first token, second token) of the device string."""
+    return os_version_usage_from(daily_login_profile(login_events, as_of), as_of)
+
+
 def entered_views(page_hits: DataFrame, start, end) -> DataFrame:
     """Page-log rows whose entry time parses and lies in ``[start, end)``."""
     return typed_page_views(page_hits).filter(in_window("enter_ts", start, end))

@@ -51,10 +51,11 @@ def daily_usage_job(spark, root, store, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Network, app-version, OS-version and module usage for ``D-1``, one report table each."""
     day = _yesterday(as_of)
     logins, hits, catalog = _t(spark, root, "login_events"), _t(spark, root, "page_hits"), _t(spark, root, "page_catalog")
+    profile = cut_lineage(usage.daily_login_profile(logins, as_of))
     reports = {
-        "network_type_usage": usage.network_type_usage(logins, as_of),
-        "app_version_usage": usage.app_version_usage(logins, as_of),
-        "os_version_usage": usage.os_version_usage(logins, as_of),
+        "network_type_usage": usage.network_type_usage_from(profile, as_of),
+        "app_version_usage": usage.app_version_usage_from(profile, as_of),
+        "os_version_usage": usage.os_version_usage_from(profile, as_of),
         "module_usage": usage.module_usage(hits, catalog, as_of),
     }
     return _counts(spark, day, {k: _store_day(v, store, k, day) for k, v in reports.items()})
