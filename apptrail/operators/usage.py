@@ -29,14 +29,14 @@ def daily_logins(login_events: DataFrame, as_of) -> DataFrame:
     return login_events.filter(in_window("login_time", start, end))
 
 
-def daily_login_profile(login_events: DataFrame, as_of) -> DataFrame:
-    """Yesterday's logins reduced to one row per (network, device, user) with their count.
+def daily_login_profile(login_events: DataFrame, as_of, keys=("network", "device")) -> DataFrame:
+    """Yesterday's logins reduced to one row per (``keys``, user) with their count.
 
     The three login reports below are exact roll-ups of this table (distinct users stay exact
-    because the user is part of its key), so a job can compute it once and serve all three.
+    because the user is part of its key), so a job can compute it once with both keys and serve
+    all three; a single report groups by its own key only, so its scan reads only that column.
     """
-    return daily_logins(login_events, as_of).groupBy("network", "device", "user_id").agg(
-        F.count("user_id").alias("logins"))
+    return daily_logins(login_events, as_of).groupBy(*keys, "user_id").agg(F.count("user_id").alias("logins"))
 
 
 def _login_measures() -> list:
@@ -86,17 +86,17 @@ def os_version_usage_from(profile: DataFrame, as_of) -> DataFrame:
 
 def network_type_usage(login_events: DataFrame, as_of) -> DataFrame:
     """Users and logins per network value, exactly as stored, for the day before ``as_of``."""
-    return network_type_usage_from(daily_login_profile(login_events, as_of), as_of)
+    return network_type_usage_from(daily_login_profile(login_events, as_of, ["network"]), as_of)
 
 
 def app_version_usage(login_events: DataFrame, as_of) -> DataFrame:
     """Users and logins per (first token, last token) of the device string."""
-    return app_version_usage_from(daily_login_profile(login_events, as_of), as_of)
+    return app_version_usage_from(daily_login_profile(login_events, as_of, ["device"]), as_of)
 
 
 def os_version_usage(login_events: DataFrame, as_of) -> DataFrame:
     """Users and logins per (first token, second token) of the device string."""
-    return os_version_usage_from(daily_login_profile(login_events, as_of), as_of)
+    return os_version_usage_from(daily_login_profile(login_events, as_of, ["device"]), as_of)
 
 
 def entered_views(page_hits: DataFrame, start, end) -> DataFrame:
