@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
@@ -28,3 +30,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = f"{folder.rstrip('/')}/apptrail-lineage/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def cached(df: DataFrame):
+    """Keep ``df`` in executor memory (spilling to disk) while a job reuses it, then release it.
+
+    For intermediates that one job reads several times and then discards. A lost executor only
+    means its cached blocks are recomputed from the lineage.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()

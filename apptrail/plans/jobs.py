@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from apptrail import DEFAULT_AS_OF
-from apptrail.functions.lineage import cut_lineage
+from apptrail.functions.lineage import cached
 from apptrail.functions.timecols import as_date
 from apptrail.operators import lifecycle, navigation, recommend, retention, tags, time_spent, usage
 from apptrail.plans.store import MANIFEST, RUN, dataset_exists, has_table, new_run_id, read_live, write_run
@@ -51,11 +51,10 @@ def daily_usage_job(spark, root, store, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Network, app-version, OS-version and module usage for ``D-1``, one report table each."""
     day = _yesterday(as_of)
     logins, hits, catalog = _t(spark, root, "login_events"), _t(spark, root, "page_hits"), _t(spark, root, "page_catalog")
-    profile = cut_lineage(usage.daily_login_profile(logins, as_of))
     reports = {
-        "network_type_usage": usage.network_type_usage_from(profile, as_of),
-        "app_version_usage": usage.app_version_usage_from(profile, as_of),
-        "os_version_usage": usage.os_version_usage_from(profile, as_of),
+        "network_type_usage": usage.network_type_usage(logins, as_of),
+        "app_version_usage": usage.app_version_usage(logins, as_of),
+        "os_version_usage": usage.os_version_usage(logins, as_of),
         "module_usage": usage.module_usage(hits, catalog, as_of),
     }
     return _counts(spark, day, {k: _store_day(v, store, k, day) for k, v in reports.items()})
@@ -184,12 +183,13 @@ def area_module_job(spark, root, store, as_of=DEFAULT_AS_OF, cap=1800) -> DataFr
 def page_exit_job(spark, root, store, as_of=DEFAULT_AS_OF, gap=60) -> DataFrame:
     day = _yesterday(as_of)
     hits = _t(spark, root, "page_hits")
-    counts = cut_lineage(navigation.page_exit_counts(hits, as_of, gap))
-    reports = {
-        "page_exit_rate": navigation.page_exit_rate_from(counts, as_of),
-        "home_exit_rate": navigation.home_exit_rate_from(counts, as_of),
-    }
-    return _counts(spark, day, {k: _store_day(v, store, k, day) for k, v in reports.items()})
+    with cached(navigation.page_exit_counts(hits, as_of, gap)) as counts:
+        reports = {
+            "page_exit_rate": navigation.page_exit_rate_from(counts, as_of),
+            "home_exit_rate": navigation.home_exit_rate_from(counts, as_of),
+        }
+        stored = {k: _store_day(v, store, k, day) for k, v in reports.items()}
+    return _counts(spark, day, stored)
 
 
 def page_conversion_job(spark, root, store, as_of=DEFAULT_AS_OF) -> DataFrame:
