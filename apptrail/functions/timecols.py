@@ -65,3 +65,13 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 def capped_seconds(duration: Column, cap: int) -> Column:
     """A duration at or above ``cap``, or NULL, counts as 0; negative durations count as they are."""
     return F.when(duration < F.lit(cap), duration).otherwise(F.lit(0)).cast("long")
+
+
+def wall_clock_hour(col: Column | str) -> Column:
+    """The wall-clock hour of a ``timestamp_ntz`` as ``timestamp_ntz``, without any time zone.
+
+    ``date_trunc`` would go through the session zone, where daylight-saving gaps can reorder
+    values; building the hour from its own fields keeps the result in the same order as the input.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

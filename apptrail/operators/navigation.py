@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from apptrail.functions.rates import half_up_rate
 from apptrail.functions.lineage import cut_lineage
 from apptrail.functions.sequence import with_neighbour
-from apptrail.functions.timecols import as_date, day_window, in_window, ntz, seconds_between
+from apptrail.functions.timecols import as_date, day_window, in_window, ntz, seconds_between, wall_clock_hour
 from apptrail.sources.logs import typed_page_views
 
 ANDROID_HOME_PAGES = ["MainActivity", "HomeFragment", "IndexFragment", "TabHostActivity"]
@@ -43,7 +43,7 @@ def trail_order() -> list:
 
 
 def entry_hour() -> F.Column:
-    return F.date_trunc("hour", F.col("enter_ts"))
+    return wall_clock_hour("enter_ts")
 
 
 def _non_empty_user() -> F.Column:

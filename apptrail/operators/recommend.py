@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from apptrail.functions.lineage import cut_lineage
 from apptrail.functions.matching import all_pairs, substring_matches
 from apptrail.functions.sequence import with_neighbour
-from apptrail.functions.timecols import as_date, day_window, in_window, ntz
+from apptrail.functions.timecols import as_date, day_window, in_window, ntz, wall_clock_hour
 from apptrail.sources.feed import access_log_events, question_view_log
 
 EVENT_COLUMNS = ["user_id", "tag", "level", "updated_at", "kafka_partition", "kafka_offset"]
@@ -89,7 +89,7 @@ def interest_state(events: DataFrame, interest_log: DataFrame, kind: str) -> Dat
         .agg(F.max("updated_at").alias("_stored_ts"))
     )
     order = [F.col("updated_at"), F.col("kafka_partition"), F.col("kafka_offset")]
-    ordered = with_neighbour(events, ["user_id", "tag"], order, F.date_trunc("hour", "updated_at"),
+    ordered = with_neighbour(events, ["user_id", "tag"], order, wall_clock_hour("updated_at"),
                              ["updated_at"], "previous")
     prev = F.greatest(F.col("_stored_ts"), F.col("prev_updated_at"))
     return ordered.join(stored, ["user_id", "tag"], "left").select(
@@ -192,7 +192,7 @@ def _mark_visits(views: DataFrame, interest_log: DataFrame) -> DataFrame:
         .agg(F.max("updated_at").alias("_stored_ts"))
     )
     order = [F.col("view_ts"), F.col("kafka_partition"), F.col("kafka_offset")]
-    ordered = with_neighbour(views, ["user_id"], order, F.date_trunc("hour", "view_ts"), ["view_ts"], "previous")
+    ordered = with_neighbour(views, ["user_id"], order, wall_clock_hour("view_ts"), ["view_ts"], "previous")
     prev = F.greatest(F.col("_stored_ts"), F.col("prev_view_ts"))
     return ordered.join(stored, "user_id", "left").select(
         "user_id", F.lit(QA_TAG).alias("tag"), "view_ts", "kafka_partition", "kafka_offset",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apptrail.functions.timecols import parse_ts
+from apptrail.functions.timecols import parse_ts, wall_clock_hour
 
 FEED_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
@@ -132,7 +132,7 @@ def login_heatmap_grid(feed: DataFrame, cell_degrees: float = 0.01) -> DataFrame
         & ~F.isnan("lng") & ~F.isnan("lat")
     )
     return rows.groupBy(
-        F.date_trunc("hour", "login_time").cast("timestamp_ntz").alias("hour"),
+        wall_clock_hour("login_time").alias("hour"),
         F.floor(F.col("lng") / F.lit(cell_degrees)).alias("lng_cell"),
         F.floor(F.col("lat") / F.lit(cell_degrees)).alias("lat_cell"),
     ).agg(F.count(F.lit(1)).alias("logins"), F.count_distinct("user_id").alias("users"))

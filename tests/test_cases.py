@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from apptrail.functions.rates import half_up_rate
 from apptrail.functions.sequence import with_neighbour
-from apptrail.functions.timecols import parse_ts
+from apptrail.functions.timecols import parse_ts, wall_clock_hour
 from apptrail.operators import lifecycle, navigation, recommend, slope_one, tags, time_spent, usage
 from apptrail.sources import feed, logs
 
@@ -101,11 +101,11 @@ def test_neighbour_matches_plain_lead_for_a_hot_key(spark):
              base + dt.timedelta(seconds=random.randint(0, 3 * 86400)), random.randint(0, 999)) for _ in range(3000)]
     df = spark.createDataFrame(data, "k string, t timestamp_ntz, v int")
     order = [F.col("t"), F.col("v")]
-    got = with_neighbour(df, ["k"], order, F.date_trunc("hour", "t"), ["v"], "next")
+    got = with_neighbour(df, ["k"], order, wall_clock_hour("t"), ["v"], "next")
     want = df.withColumn("want", F.lead("v").over(Window.partitionBy("k").orderBy(*order)))
     joined = got.join(want, ["k", "t", "v"])
     assert joined.filter(~F.col("next_v").eqNullSafe(F.col("want"))).count() == 0
-    prev = with_neighbour(df, ["k"], order, F.date_trunc("hour", "t"), ["v"], "previous")
+    prev = with_neighbour(df, ["k"], order, wall_clock_hour("t"), ["v"], "previous")
     want_prev = df.withColumn("want", F.lag("v").over(Window.partitionBy("k").orderBy(*order)))
     assert prev.join(want_prev, ["k", "t", "v"]).filter(~F.col("prev_v").eqNullSafe(F.col("want"))).count() == 0
 
@@ -336,3 +336,17 @@ def test_home_exit_rate_without_home_views(spark):
     mixed = trail("u", ["MainActivity", "X"]) + trail("v", ["HomeViewController"], start="2024-02-29 12:00:00")
     got = navigation.home_exit_rate(hits(spark, mixed), D).first()
     assert (got.home_views, got.home_exits, got.android_rate, got.ios_rate, got.all_rate) == (2, 1, 0.0, 1.0, 0.5)
+
+
+def test_sequences_ignore_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        texts = ["2024-03-10 01:59:00", "2024-03-10 02:30:00", "2024-03-10 03:10:00"]
+        df = spark.createDataFrame([("u", t, i) for i, t in enumerate(texts)], "k string, s string, v int")
+        df = df.withColumn("t", parse_ts("s"))
+        got = with_neighbour(df, ["k"], [F.col("t")], wall_clock_hour("t"), ["v"], "next")
+        assert sorted((r.v, r.next_v) for r in got.collect()) == [(0, 1), (1, 2), (2, None)]
+        assert [str(r.t) for r in df.orderBy("v").collect()] == texts
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
