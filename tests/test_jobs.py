@@ -125,3 +125,30 @@ def test_recommender_stream_carries_interest_state_across_batches(spark, store):
     want = rows(recommend.publish_recommendations(cands.withColumnRenamed("article_id", "item_id"),
                                                   read_table(spark, root, "published_log"), "2024-03-01", "article"))
     assert got == want and sum(got.values()) > 0
+
+
+def test_lifetime_merge_keeps_creation_time_and_stamps_changes(spark, store):
+    root = data_dir("sf0.001")
+    jobs.lifetime_bootstrap_job(spark, root, store, "2023-12-01", "2024-02-29")
+    before = {r.user_id: r for r in jobs.lifetime_table(spark, store).collect()}
+    jobs.lifetime_merge_job(spark, root, store)
+    after = {r.user_id: r for r in jobs.lifetime_table(spark, store).collect()}
+    assert set(before) <= set(after)
+    for user, row in after.items():
+        old = before.get(user)
+        if old is None:
+            assert row.created_at is not None and row.report_date == dt.date(2024, 2, 29)
+            continue
+        assert row.created_at == old.created_at
+        if (row.login_count, row.use_time) == (old.login_count, old.use_time):
+            assert row.updated_at == old.updated_at
+        else:
+            assert row.updated_at >= old.updated_at and row.report_date == dt.date(2024, 2, 29)
+
+
+def test_ingest_reruns_replace_their_dates(spark, store):
+    root = data_dir("sf0.001")
+    first = jobs.page_log_ingest_job(spark, root, store).count()
+    assert jobs.page_log_ingest_job(spark, root, store).count() == first
+    sessions = jobs.session_log_ingest_job(spark, root, store).count()
+    assert jobs.session_log_ingest_job(spark, root, store).count() == sessions
