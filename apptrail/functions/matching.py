@@ -1,4 +1,5 @@
-"""Substring matching of short tags against item text, as an equi-join.
+"""Matching and pairing written as equi-joins: short tags against item text, and all-pairs
+products (``all_pairs``) spread over hashed blocks.
 
 "Tag ``t`` occurs in text ``s``" has no equality key, and a join on ``contains`` would be planned as
 a nested loop over every (tag, item) pair. Instead every item text is cut into its substrings of
