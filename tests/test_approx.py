@@ -30,8 +30,9 @@ def test_approx_page_uv_close_to_exact(spark, scale):
             assert abs(r.approx_uv - r.uv) <= 0.05 * r.uv
 
 
-def test_approx_dwell_quantiles_within_rank_error(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_dwell_quantiles_within_rank_error(spark, scale):
+    root = data_dir(scale)
     views = (typed_page_views(read_table(spark, root, "page_hits"))
              .filter(F.col("exit_ts").isNotNull() & in_window("enter_ts", "2024-02-23", "2024-03-01"))
              .withColumn("dwell", seconds_between("enter_ts", "exit_ts")).filter(F.col("dwell") >= 0)
