@@ -9,10 +9,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
-def checkpoint_folder(df: DataFrame) -> str | None:
+def checkpoint_folder(df: DataFrame) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir`` or the context."""
     spark = df.sparkSession
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return folder
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -22,12 +25,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     branches: each branch then reads the stored rows instead of recomputing the whole chain from
     the raw log. Writing is a single job (a plain ``checkpoint()`` would compute its input once to
     count and again to save), and the folder survives executor loss. Each call writes a new
-    folder named by a random id; without a checkpoint folder configured, ``df`` is returned as is.
+    folder named by a random id; a session without a checkpoint folder is an error.
     """
-    folder = checkpoint_folder(df)
-    if not folder:
-        return df
-    path = f"{folder.rstrip('/')}/apptrail-lineage/{uuid.uuid4().hex}"
+    path = f"{checkpoint_folder(df).rstrip('/')}/apptrail-lineage/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
