@@ -109,3 +109,19 @@ def small_side(table: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Mark a stored table for broadcasting if it has at most ``max_rows`` rows; a larger one is
     left to a shuffled join."""
     return F.broadcast(table) if table.count() <= max_rows else table
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """Texts with a 0/1 ``label`` to train on: up to ``max_rows``, half of each class, those with the
+    lowest hashed ids. The bound keeps the id list small enough to broadcast and the texts small enough
+    to collect."""
+    usable = labels.filter(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
+    order = F.xxhash64("doc_id")
+    halves = [usable.filter(F.col("label") == c).orderBy(order, "doc_id").limit(max_rows // 2) for c in (0, 1)]
+    chosen = halves[0].union(halves[1])
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document's labels are kept from training, to measure accuracy: a fifth of all ids."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
