@@ -74,14 +74,16 @@ class Powers:
 POWERS = Powers()
 
 
-def word_hashes(text: str | None, table: bytes) -> np.ndarray:
+def word_hashes(text: str | None, table: bytes, stems: tuple[int, ...] = ()):
     """One 64-bit hash for each word of ``text`` under a ``byte_table``, in order.
 
     Words are hashed all at once: a running polynomial sum over the bytes gives the hash of any
-    stretch as the difference of two sums.
+    stretch as the difference of two sums. With ``stems``, the result is a list that also has, for each of these
+    lengths, the hashes of the words' first bytes; words no longer than that have 0.
     """
     if not text:
-        return np.empty(0, np.uint64)
+        none = np.empty(0, np.uint64)
+        return [none] * (1 + len(stems)) if stems else none
     raw = np.frombuffer(text.encode("utf-8", "surrogatepass").translate(table), np.uint8)
     inside = np.zeros(len(raw) + 2, np.int8)
     inside[1:-1] = raw != 32
@@ -90,7 +92,11 @@ def word_hashes(text: str | None, table: bytes) -> np.ndarray:
     up, down = POWERS.upto(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    whole = mix((sums[ends] - sums[starts]) * down[starts])
+    if not stems:
+        return whole
+    cut = [np.where(starts + n < ends, mix((sums[np.minimum(starts + n, len(raw))] - sums[starts]) * down[starts]), np.uint64(0)) for n in stems]
+    return [whole, *cut]
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Toxicity scores from a word classifier that group mentions do not sway.
 
-The classifier is a sparse logistic regression over the words of a text. For every training text that
+The classifier is a sparse logistic regression over the words and word stems of a text. For every training text that
 names a social group, a counterfactual names another one instead. The loss adds the squared difference
 of their scores, so that a group's name cannot stand for toxicity however often the labels pair them.
 """
@@ -16,10 +16,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apptrail.llm.common import ALPHANUMERIC_WORDS, is_held_out, labelled_sample, word_hashes
+from apptrail.llm.common import ALPHANUMERIC_WORDS, is_held_out, labelled_sample, mix, word_hashes
 from apptrail.sources.tables import read_table
 
 MAX_EXAMPLES = 8000
+STEM_BYTES = (5, 6, 7)
 # Names of groups that a neutral sentence can mention; each list holds terms that can replace each other.
 IDENTITY_TERMS = (
     ("christian", "muslim", "jewish", "hindu", "buddhist", "atheist"),
@@ -41,8 +42,15 @@ def swapped(text: str | None, terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -
 
 
 def features(text: str | None) -> np.ndarray:
-    """The distinct words of a text, as hashes."""
-    return np.unique(word_hashes(text, ALPHANUMERIC_WORDS))
+    """Hashes of the distinct words of a text, and of the stems that start two or more of them, so that
+    forms of a word that training never saw still count."""
+    words, *stems = word_hashes(text, ALPHANUMERIC_WORDS, STEM_BYTES)
+    words, first = np.unique(words, return_index=True)
+    found = [words]
+    for n, stem in zip(STEM_BYTES, stems):
+        shared, counts = np.unique(stem[first], return_counts=True)
+        found.append(mix(shared[(counts > 1) & (shared != 0)] + np.uint64(n)))
+    return np.unique(np.concatenate(found))
 
 
 @dataclass
