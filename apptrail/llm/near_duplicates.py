@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apptrail.functions.lineage import cut_lineage
@@ -114,43 +114,73 @@ def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return compared.filter(100 * F.col("both") >= percent * (F.col("na") + F.col("nb") - F.col("both"))).select("a", "b")
 
 
+def rare_shingles(sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Buckets of ``nodes`` by their rarest shingles: ``band`` (the shingle), ``node``, ``at`` (its rank).
+
+    Two sets of the required similarity share one of their rarest shingles if each lists as many as it
+    may lack in the other, plus one. Sets that merely resemble each other differ in just those, so they
+    do not meet.
+    """
+    pairs = cut_lineage(sets.join(nodes, "node").select("node", F.explode("shingles").alias("band")))
+    counted = pairs.join(pairs.groupBy("band").agg(F.count("*").alias("n")), "band")
+    ordered = counted.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "band"))).alias("all"))
+    size = F.size("all")
+    listed = F.slice("all", F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)
+    return ordered.select("node", F.posexplode(listed).alias("at", "s")).filter("s.n > 1").select("s.band", "node", (F.col("at") + 1).alias("at"))
+
+
 def link_nodes(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame | None:
     """Components of the distinct shingle sets, or ``None`` if no two share a band.
 
-    A band's bucket may hold very many sets, so its members are not paired with each other. Instead a
-    few pivots are compared with all other members; what joins their components needs no further
-    comparison. Rounds go on with more pivots until every two members of a bucket were compared or
-    are connected. The sets that share most bands go first, as they are the likeliest centres.
+    A bucket may hold very many sets, so its members are not paired with each other. One pivot, the set
+    that shares most bands, is compared with all other members, which connects most groups. Members of
+    buckets that are still in several components meet again in buckets of rare shingles, and rounds go on
+    with more pivots until every two members were compared, are connected, or cannot be similar.
     """
     nodes = signed.filter("node is not null").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("rep"), F.first("bands").alias("bands"))
+        F.min(F.struct("doc_id", "text_key")).alias("rep"), F.first("bands").alias("bands"), F.first("n_shingles").alias("size"))
     members = nodes.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     members = cut_lineage(members.join(shared, "band"))
     weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
-    wanted = cut_lineage(weights.join(nodes, "node").select("node", "rep.*", "weight"))
+    wanted = cut_lineage(weights.join(nodes, "node").select("node", "rep.*", "weight", "size"))
     if wanted.isEmpty():
         return None
-    sets = shingle_sets(docs, wanted.drop("weight"))
-    open_ = members.join(wanted.select("node", "weight"), "node").select("band", F.struct("weight", "node").alias("rank"), F.col("node").alias("root"))
-    edges, roots, slots = [], None, 1
+    sets = shingle_sets(docs, wanted.select("node", "doc_id", "text_key"))
+    ranks = wanted.select("node", "size", F.struct("weight", "node").alias("rank"))
+
+    def enough(left: Column, size: Column, other: Column) -> Column:
+        """Whether ``left`` common shingles can make sets of these sizes similar."""
+        return (100 + percent) * left >= percent * (size + other)
+
+    def unresolved(rest: DataFrame, roots: DataFrame) -> DataFrame:
+        """Bucket members, with their roots, where some of the bucket's components may still be linked."""
+        rest = rest.join(roots, F.col("rank.node") == roots["node"], "left").drop("node").withColumn("root", F.coalesce("root", "rank.node"))
+        several = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("size").alias("least"))
+        rest = rest.join(several.filter("low != high").select("band", "least"), "band")
+        return cut_lineage(rest.filter(enough(F.col("size") - F.col("at") + 1, F.col("size"), F.col("least"))).drop("least"))
+
+    open_ = members.join(ranks, "node").select("band", "rank", "size", F.lit(1).alias("at"), F.col("node").alias("root"))
+    edges, slots, rare = [], 1, False
     while True:
-        open_ = cut_lineage(open_)
         slot = F.pmod(F.xxhash64("rank.node"), F.lit(slots))
-        pivots = open_.groupBy("band", slot.alias("slot")).agg(F.max(F.struct("rank", "root")).alias("pivot")).select("band", "pivot.*")
-        pivots = cut_lineage(pivots)
-        if pivots.isEmpty():
-            return roots
-        p, m = pivots.alias("p"), open_.alias("m")
-        pairs = p.join(m, F.expr("p.band = m.band and p.root != m.root and (p.rank > m.rank)")).select(
-            F.col("p.rank.node").alias("a"), F.col("m.rank.node").alias("b")).distinct()
+        pivots = cut_lineage(open_.groupBy("band", slot.alias("slot")).agg(F.max(F.struct("rank", "size", "at", "root")).alias("p")).select("band", "p"))
+        m = open_.select("band", F.struct("rank", "size", "at", "root").alias("m"))
+        common = F.least(F.col("p.size") - F.col("p.at"), F.col("m.size") - F.col("m.at")) + 1
+        worth = (F.col("p.root") != F.col("m.root")) & (F.col("p.rank") > F.col("m.rank")) & enough(common, F.col("p.size"), F.col("m.size"))
+        pairs = pivots.join(m, "band").filter(worth).select(F.col("p.rank.node").alias("a"), F.col("m.rank.node").alias("b")).distinct()
         edges.append(cut_lineage(verified_links(pairs, sets, percent)))
         roots = connect(reduce(DataFrame.union, edges))
-        rest = open_.join(pivots.select("band", "rank"), ["band", "rank"], "left_anti").drop("root")
-        rest = rest.join(roots, F.col("rank.node") == roots["node"], "left").select("band", "rank", F.coalesce("root", "rank.node").alias("root"))
-        several = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("band")
-        open_ = rest.join(several, "band", "left_semi")
-        slots *= 8
+        rest = open_.drop("root").join(pivots.select("band", F.col("p.rank").alias("rank")), ["band", "rank"], "left_anti")
+        if rare:
+            open_, slots = unresolved(rest, roots), slots * 8
+        else:
+            # All members of an open bucket meet again, its pivot included.
+            left = unresolved(rest, roots).select("band").distinct()
+            again = open_.join(left, "band", "left_semi").select("rank.node").distinct()
+            open_, rare = unresolved(rare_shingles(sets, again, percent).join(ranks, "node").drop("node"), roots), True
+        if open_.isEmpty():
+            return roots
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
