@@ -16,7 +16,8 @@ from apptrail.llm.common import once, split_words
 from apptrail.sources.tables import read_table
 
 BUCKETS = 10_000
-MIN_RATIO = -0.04
+# Clean texts stay above this even in a corpus of a thousand documents, where few of their words are common.
+MIN_RATIO = -0.1
 SYMBOLS = "#*$%&|<>"
 
 
