@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_TS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def as_date(value) -> dt.date:
@@ -56,6 +56,16 @@ def in_window(ts: Column | str, start, end) -> Column:
     return (c >= ntz(start)) & (c < ntz(end))
 
 
+def in_text_window(column: str, start, end) -> Column:
+    """``start <= column < end`` for ``yyyy-MM-dd HH:mm:ss`` text, whose order is the order of time.
+
+    The bounds compare the stored column itself, so a Parquet scan can skip row groups by them. Text in other
+    layouts may pass; ``parse_ts`` then rejects it.
+    """
+    text = lambda day: F.lit(f"{as_date(day)} 00:00:00")
+    return (F.col(column) >= text(start)) & (F.col(column) < text(end))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end`` (negative when ``end`` is earlier)."""
     return F.timestamp_diff("SECOND", F.col(start) if isinstance(start, str) else start,
@@ -75,3 +85,9 @@ def wall_clock_hour(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def wall_clock_minute(col: Column | str) -> Column:
+    """The wall-clock minute of a ``timestamp_ntz``, as ``wall_clock_hour`` gives the hour."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.lit(0))

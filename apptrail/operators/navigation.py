@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from apptrail.functions.rates import half_up_rate
 from apptrail.functions.lineage import cut_lineage
 from apptrail.functions.sequence import with_neighbour
-from apptrail.functions.timecols import as_date, day_window, in_window, ntz, seconds_between, wall_clock_hour
-from apptrail.sources.logs import typed_page_views
+from apptrail.functions.timecols import as_date, day_window, in_window, ntz, seconds_between, wall_clock_minute
+from apptrail.sources.logs import entered_between, typed_page_views
 
 ANDROID_HOME_PAGES = ["MainActivity", "HomeFragment", "IndexFragment", "TabHostActivity"]
 IOS_HOME_PAGES = ["HomeViewController", "MainTabBarController", "IndexViewController"]
@@ -42,8 +42,8 @@ def trail_order() -> list:
     ]
 
 
-def entry_hour() -> F.Column:
-    return wall_clock_hour("enter_ts")
+def entry_minute() -> F.Column:
+    return wall_clock_minute("enter_ts")
 
 
 def _non_empty_user() -> F.Column:
@@ -52,7 +52,7 @@ def _non_empty_user() -> F.Column:
 
 def trail_views(page_hits: DataFrame, start, end, platform: str | None = None) -> DataFrame:
     """Views that form user trails: a user, a page and an entry time in ``[start, end)``."""
-    views = typed_page_views(page_hits).filter(
+    views = typed_page_views(entered_between(page_hits, start, end)).filter(
         _non_empty_user() & F.col("page_name").isNotNull() & in_window("enter_ts", start, end)
     )
     if platform is not None:
@@ -70,7 +70,7 @@ def moves(views: DataFrame, key=("user_id",)) -> DataFrame:
     """Consecutive view pairs per trail key (the user, by default):
     ``(*key, from_page, to_page, from_enter)``."""
     key = list(key)
-    paired = with_neighbour(views, key, trail_order(), entry_hour(), ["page_name"], "next")
+    paired = with_neighbour(views, key, trail_order(), entry_minute(), ["page_name"], "next")
     return paired.filter(F.col("next_exists")).select(
         *key, F.col("page_name").alias("from_page"), F.col("next_page_name").alias("to_page"),
         F.col("enter_ts").alias("from_enter"),
@@ -191,13 +191,13 @@ def exit_flags(page_hits: DataFrame, as_of, gap: int = 60, boundary: str = "user
     if boundary not in ("user", "chained"):
         raise ValueError("boundary must be 'user' or 'chained'")
     start, end = day_window(as_of, 1)
-    views = typed_page_views(page_hits).filter(
+    views = typed_page_views(entered_between(page_hits, start, end)).filter(
         _non_empty_user() & F.col("page_name").isNotNull() & F.col("exit_ts").isNotNull()
         & in_window("enter_ts", start, end)
     )
     order = [F.col("enter_ts").asc(), F.col("exit_ts").asc(), F.col("page_name").asc(),
              F.col("function_name").asc_nulls_last()]
-    paired = with_neighbour(views, ["user_id"], order, entry_hour(), ["exit_ts"], "next")
+    paired = with_neighbour(views, ["user_id"], order, entry_minute(), ["exit_ts"], "next")
     if boundary == "user":
         is_exit = ~F.col("next_exists") | (seconds_between("exit_ts", "next_exit_ts") > gap)
         return paired.withColumn("is_exit", is_exit)
@@ -271,7 +271,7 @@ def page_funnel(page_hits: DataFrame, as_of, days: int = 1, steps=DEFAULT_FUNNEL
     """
     steps = list(steps)
     start, end = day_window(as_of, days)
-    paired = with_neighbour(trail_views(page_hits, start, end), ["user_id"], trail_order(), entry_hour(),
+    paired = with_neighbour(trail_views(page_hits, start, end), ["user_id"], trail_order(), entry_minute(),
                             ["page_name"], "next")
     page, following = F.col("page_name"), F.col("next_page_name")
     totals = paired.agg(

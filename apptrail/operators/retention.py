@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apptrail.functions.timecols import as_date, day_window, in_window
-from apptrail.sources.logs import typed_page_views
+from apptrail.sources.logs import entered_between, typed_page_views
 
 DEFAULT_OFFSETS = (1, 3, 7, 14, 30)
 MATRIX_OFFSETS = {"next_day": 1, "three_day": 3, "seven_day": 7, "fourteen_day": 14, "thirty_day": 30}
@@ -22,8 +22,9 @@ MATRIX_OFFSETS = {"next_day": 1, "three_day": 3, "seven_day": 7, "fourteen_day":
 def module_days(page_hits: DataFrame, page_catalog: DataFrame, days) -> DataFrame:
     """Distinct ``(user_id, module_name, day)`` for views on the given dates."""
     days = sorted({as_date(x) for x in days})
-    views = typed_page_views(page_hits).filter(
-        in_window("enter_ts", days[0], days[-1] + dt.timedelta(days=1)) & F.col("user_id").isNotNull()
+    start, end = days[0], days[-1] + dt.timedelta(days=1)
+    views = typed_page_views(entered_between(page_hits, start, end)).filter(
+        in_window("enter_ts", start, end) & F.col("user_id").isNotNull()
     )
     day = F.to_date("enter_ts")
     if len(days) < (days[-1] - days[0]).days + 1:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from apptrail.functions.timecols import as_date, capped_seconds, day_window, in_window, seconds_between
 from apptrail.operators.usage import _timed_views, entered_views, user_module_daily
-from apptrail.sources.logs import session_log_ingest
+from apptrail.sources.logs import entered_between, session_log_ingest
 
 LIFETIME_COLUMNS = ["user_id", "member_code", "account", "login_count", "use_time", "registered_at", "report_date"]
 
@@ -81,17 +81,19 @@ def lifetime_bootstrap(session_lines: DataFrame, members: DataFrame, start, end,
     )
 
 
-def daily_member_counts(session_lines: DataFrame, members: DataFrame, start, end, cap: int, id_len: int | None) -> DataFrame:
+def daily_member_counts(session_lines: DataFrame, members: DataFrame, start, end, cap: int, id_len: int | None,
+                        over_midnight: bool = False) -> DataFrame:
     """Per (day, known member): sessions with both ends on that day of ``[start, end)`` and their
-    capped seconds. One pass serves any number of days."""
+    capped seconds. One pass serves any number of days. With ``over_midnight``, a session that ends on a
+    later day than it began counts too, on the day it ends."""
     first, last = as_date(start), as_date(end)
     sessions = session_log_ingest(session_lines).filter(
         in_window("enter_ts", first, last) & in_window("exit_ts", first, last)
-        & (F.to_date("enter_ts") == F.to_date("exit_ts"))
+        & (F.lit(over_midnight) | (F.to_date("enter_ts") == F.to_date("exit_ts")))
     )
     if id_len is not None:
         sessions = sessions.filter(F.length("user_id") == id_len)
-    counts = sessions.groupBy(F.to_date("enter_ts").alias("day"), "user_id").agg(
+    counts = sessions.groupBy(F.to_date("exit_ts").alias("day"), "user_id").agg(
         F.count(F.lit(1)).alias("session_count"),
         F.sum(capped_seconds(seconds_between("enter_ts", "exit_ts"), cap)).cast("long").alias("seconds"),
     )
@@ -168,7 +170,7 @@ def user_active_span(page_hits: DataFrame, members: DataFrame, as_of, days: int
     """Per user: views, first entry, last exit and the span between their dates in seconds."""
     start, end = day_window(as_of, days)
     spans = (
-        _timed_views(page_hits)
+        _timed_views(entered_between(page_hits, start, end))
         .filter(F.col("user_id").isNotNull() & (F.col("user_id") != "") & in_window("enter_ts", start, end))
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("pv"), F.min("enter_ts").alias("first_enter"), F.max("exit_ts").alias("last_exit"))
@@ -201,7 +203,7 @@ def approx_dwell_quantiles(page_hits: DataFrame, page_catalog: DataFrame, as_of,
     """
     start, end = day_window(as_of, days)
     views = (
-        _timed_views(page_hits)
+        _timed_views(entered_between(page_hits, start, end))
         .filter(in_window("enter_ts", start, end) & (F.col("duration") >= 0))
         .join(page_catalog, "page_name")
     )

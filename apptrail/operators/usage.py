@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apptrail.functions.timecols import as_date, capped_seconds, day_window, in_window, seconds_between
-from apptrail.sources.logs import typed_page_views
+from apptrail.sources.logs import entered_between, typed_page_views
 
 
 def _report_date(as_of) -> F.Column:
@@ -101,7 +101,7 @@ def os_version_usage(login_events: DataFrame, as_of) -> DataFrame:
 
 def entered_views(page_hits: DataFrame, start, end) -> DataFrame:
     """Page-log rows whose entry time parses and lies in ``[start, end)``."""
-    return typed_page_views(page_hits).filter(in_window("enter_ts", start, end))
+    return typed_page_views(entered_between(page_hits, start, end)).filter(in_window("enter_ts", start, end))
 
 
 def _page_user_views(page_hits: DataFrame, as_of) -> DataFrame:
@@ -184,7 +184,7 @@ def user_module_weekly(page_hits: DataFrame, page_catalog: DataFrame, members: D
     turns the report into an audit of clock problems.
     """
     start, end = day_window(as_of, days)
-    timed = _timed_views(page_hits).filter(in_window("enter_ts", start, end))
+    timed = _timed_views(entered_between(page_hits, start, end)).filter(in_window("enter_ts", start, end))
     if drop_negative:
         timed = timed.filter(F.col("duration") >= 0)
     per_page = (
@@ -210,7 +210,7 @@ def _daily_module_seconds(page_hits: DataFrame, page_catalog: DataFrame, start,
     A view counts when both its entry and its exit lie on the same day of ``[start, end)``.
     """
     per_page = (
-        _timed_views(page_hits)
+        _timed_views(entered_between(page_hits, start, end))
         .filter(in_window("enter_ts", start, end) & (F.to_date("exit_ts") == F.to_date("enter_ts")))
         .groupBy(F.to_date("enter_ts").alias("day"), "user_id", "page_name")
         .agg(F.count(F.lit(1)).alias("views"), F.sum(capped_seconds(F.col("duration"), cap)).alias("seconds"))

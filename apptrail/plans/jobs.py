@@ -18,7 +18,7 @@ from apptrail import DEFAULT_AS_OF
 from apptrail.functions.lineage import cached
 from apptrail.functions.timecols import as_date
 from apptrail.operators import lifecycle, navigation, recommend, retention, tags, time_spent, usage
-from apptrail.plans.store import MANIFEST, RUN, dataset_exists, has_table, new_run_id, read_live, write_run
+from apptrail.plans.store import dataset_exists, has_table, new_run_id, read_live, write_run
 from apptrail.sources import logs
 from apptrail.sources.tables import read_table
 
@@ -69,6 +69,9 @@ LIFETIME_AUDIT = T.StructType([
 ])
 
 
+LIFETIME_END = T.StructType([T.StructField("end", T.DateType())])
+
+
 def _now() -> F.Column:
     return F.localtimestamp().cast("timestamp_ntz")
 
@@ -78,21 +81,33 @@ def lifetime_table(spark, store) -> DataFrame | None:
     return read_live(spark, path, LIFETIME_AUDIT) if has_table(spark, path) else None
 
 
+def _lifetime_end(spark, store) -> dt.date | None:
+    """The first day that the stored lifetime counters do not cover."""
+    path = f"{store}/lifetime_end"
+    return read_live(spark, path, LIFETIME_END).first()["end"] if has_table(spark, path) else None
+
+
+def _set_lifetime_end(spark, store, end: dt.date) -> None:
+    write_run(spark.createDataFrame([(end,)], LIFETIME_END), f"{store}/lifetime_end")
+
+
 def lifetime_bootstrap_job(spark, root, store, start="2023-12-01", end="2024-02-29", cap=1800, id_len=36) -> DataFrame:
     """First load of the lifetime counters, replacing the stored table once complete."""
     rows = time_spent.lifetime_bootstrap(_t(spark, root, "session_lines"), _t(spark, root, "members"), start, end, cap, id_len)
     stamped = rows.withColumn("created_at", _now()).withColumn("updated_at", _now())
     write_run(stamped.select(*LIFETIME_AUDIT.names), f"{store}/lifetime")
+    _set_lifetime_end(spark, store, as_date(end))
     return lifetime_table(spark, store).select(*time_spent.LIFETIME_COLUMNS)
 
 
 def lifetime_merge_job(spark, root, store, as_of=DEFAULT_AS_OF, cap=3600, id_len=36, history_start="2023-12-01") -> DataFrame:
     """Merge ``D-1``'s sessions into the stored lifetime table; a rerun for the same day adds
-    nothing. Without a stored table, the history is bootstrapped over ``[history_start, D-1)``."""
+    nothing. If the stored table does not reach up to ``D-1``, because days were missed or there is none yet,
+    the history is first rebuilt over ``[history_start, D-1)``."""
+    day = _yesterday(as_of)
+    if _lifetime_end(spark, store) not in (day, as_date(as_of)):
+        lifetime_bootstrap_job(spark, root, store, history_start, day, 1800, id_len)
     history = lifetime_table(spark, store)
-    if history is None:
-        lifetime_bootstrap_job(spark, root, store, history_start, _yesterday(as_of), 1800, id_len)
-        history = lifetime_table(spark, store)
     merged = time_spent.lifetime_merge(history, _t(spark, root, "session_lines"), _t(spark, root, "members"), as_of, cap, id_len)
     staged = merged.select(
         *time_spent.LIFETIME_COLUMNS,
@@ -100,50 +115,49 @@ def lifetime_merge_job(spark, root, store, as_of=DEFAULT_AS_OF, cap=3600, id_len
         F.when(F.col("changed"), _now()).otherwise(F.col("updated_at")).alias("updated_at"),
     )
     write_run(staged, f"{store}/lifetime")
+    _set_lifetime_end(spark, store, as_date(as_of))
     return lifetime_table(spark, store).select(*time_spent.LIFETIME_COLUMNS)
 
 
 def lifetime_daily_replay(spark, root, store, start="2023-12-01", end="2024-03-01", cap=1800, id_len=36) -> DataFrame:
     """Rebuild lifetime counters by merging each day of ``[start, end)`` in date order.
 
-    Daily counts are computed in one pass and stored partitioned by day, so each step reads one
-    day's partition and the previous state. The state after every day is written as its own run
-    before the next day starts: that cuts the lineage, and a stopped replay resumes after the last
-    completed day. A day counts as completed when its state folder holds committed files (a failed
-    write leaves only a hidden temporary folder, which the listing ignores). Each step reads the
-    previous state directly from the folder it was written to.
+    A session that crosses midnight counts on the day it ends, so the result equals a bootstrap over the
+    whole range. Daily counts are computed in one pass and stored partitioned by day; each step reads one
+    day's partition and the state before it, and writes the new state, which cuts the lineage. A finished step is
+    then noted in the progress table, so a stopped replay resumes after the last noted day. A finished
+    replay is never reused: the next call reads the sessions anew, late and corrected ones included.
     """
     first, last = as_date(start), as_date(end)
-    base = f"{store}/lifetime_replay/{first}_{last}_{cap}_{id_len}"
-    counts_path, state_path = f"{base}/daily_counts", f"{base}/state"
-    members = _t(spark, root, "members")
-    days = [first + dt.timedelta(days=i) for i in range((last - first).days)]
-    counts = time_spent.daily_member_counts(_t(spark, root, "session_lines"), members, first, last, cap, id_len)
-    if has_table(spark, counts_path):
-        counts_run = spark.read.parquet(f"{counts_path}/{MANIFEST}").agg(F.max(RUN)).first()[0]
-    else:
-        counts_run = write_run(counts, counts_path, ["day"], [{"day": d} for d in days])
-    daily = spark.read.schema(counts.schema).parquet(f"{counts_path}/{RUN}={counts_run}")
+    base = f"{store}/lifetime_replays/{first}_{last}_{cap}_{id_len}"
     state_schema = T.StructType([LIFETIME_AUDIT[c] for c in time_spent.LIFETIME_COLUMNS])
-    listed = T.StructType([*state_schema.fields, T.StructField("day", T.DateType()), T.StructField(RUN, T.StringType())])
-    done: dict = {}
-    if dataset_exists(spark, state_path):
-        for day, run in spark.read.schema(listed).parquet(state_path).groupBy("day").agg(F.max(RUN)).collect():
-            done[day] = run
-    previous = None
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days)]
+    if not days:
+        return spark.createDataFrame([], state_schema)
+    progress, noted = f"{base}/progress", "attempt string, day date"
+    attempt, done = new_run_id(), None
+    if dataset_exists(spark, progress):
+        latest = spark.read.schema(noted).parquet(progress).groupBy("attempt").agg(F.max("day").alias("day")).orderBy(F.desc("attempt")).first()
+        if latest["day"] < days[-1]:
+            attempt, done = latest["attempt"], latest["day"]
+    note = lambda day: spark.createDataFrame([(attempt, day)], noted).coalesce(1).write.mode("append").parquet(progress)
+    counts_path, state = f"{base}/{attempt}/daily_counts", lambda day: f"{base}/{attempt}/state/day={day}"
+    counts = time_spent.daily_member_counts(
+        _t(spark, root, "session_lines"), _t(spark, root, "members"), first, last, cap, id_len, over_midnight=True)
+    if done is None:
+        counts.write.partitionBy("day").parquet(counts_path)
+        done = first - dt.timedelta(days=1)
+        note(done)
+    daily = spark.read.schema(counts.schema).parquet(counts_path)
     for day in days:
-        if day not in done:
-            history = (spark.createDataFrame([], state_schema) if previous is None
-                       else spark.read.schema(state_schema).parquet(previous))
+        if day > done:
+            before = day - dt.timedelta(days=1)
+            history = spark.read.schema(state_schema).parquet(state(before)) if day > first else spark.createDataFrame([], state_schema)
             merged = time_spent.lifetime_merge_counts(history, daily.filter(F.col("day") == F.lit(day)), day)
-            run = new_run_id()
-            merged.select(*time_spent.LIFETIME_COLUMNS).write.mode("errorifexists").parquet(
-                f"{state_path}/day={day}/{RUN}={run}")
-            done[day] = run
-        previous = f"{state_path}/day={day}/{RUN}={done[day]}"
-    if previous is None:
-        return spark.createDataFrame([], state_schema)
-    return spark.read.schema(state_schema).parquet(previous)
+            # A step that was stopped before it was noted is written again.
+            merged.select(*time_spent.LIFETIME_COLUMNS).write.mode("overwrite").parquet(state(day))
+            note(day)
+    return spark.read.schema(state_schema).parquet(state(days[-1]))
 
 
 def daily_time_job(spark, root, store, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -222,19 +236,19 @@ def module_retention_job(spark, root, store, as_of=DEFAULT_AS_OF, offsets=retent
     The matrix is stored as cells ``(cohort_date, module_name, offset_days, user_count)``; a
     cohort row exists when its offset-0 cell does. Updates never create rows. On a first run the
     store is seeded with the offset-0 cells earlier runs would have inserted for the cohorts the
-    offsets reach.
+    offsets reach; later runs add the ones of days on which the job did not run.
     """
     hits, members, catalog = (_t(spark, root, n) for n in ("page_hits", "members", "page_catalog"))
     path = f"{store}/retention_matrix"
     day = _yesterday(as_of)
+    seed = retention.cohort_day0(hits, members, catalog, [day - dt.timedelta(days=int(n)) for n in offsets]).select(
+        "cohort_date", "module_name", F.lit(0).alias("offset_days"), F.col("day0_users").alias("user_count")
+    ).select(*MATRIX_CELLS.names)
     if has_table(spark, path):
-        stored = read_live(spark, path, MATRIX_CELLS)
-    else:
-        seed = retention.cohort_day0(hits, members, catalog, [day - dt.timedelta(days=int(n)) for n in offsets]).select(
-            "cohort_date", "module_name", F.lit(0).alias("offset_days"), F.col("day0_users").alias("user_count")
-        )
-        write_run(seed.select(*MATRIX_CELLS.names), path)
-        stored = read_live(spark, path, MATRIX_CELLS)
+        before = read_live(spark, path, MATRIX_CELLS)
+        seed = before.unionByName(seed.join(before, ["cohort_date", "module_name", "offset_days"], "left_anti").select(*MATRIX_CELLS.names))
+    write_run(seed, path)
+    stored = read_live(spark, path, MATRIX_CELLS)
     writes = retention.retention_matrix_writes(hits, members, catalog, as_of, offsets)
     rows = stored.filter(F.col("offset_days") == 0).select("cohort_date", "module_name")
     inserts = writes.filter(F.col("offset_days") == 0)
@@ -263,9 +277,9 @@ def page_log_ingest_job(spark, root, store) -> DataFrame:
     views = logs.page_log_ingest(hits)
     rejects = logs.page_log_rejects(hits)
     dates = [{"log_date": r[0]} for r in hits.select("log_date").distinct().collect()]
-    write_run(views, f"{store}/page_views", ["log_date", "platform"], None)
+    write_run(views, f"{store}/page_views", ["log_date", "platform"], dates, ["log_date"])
     write_run(rejects, f"{store}/page_view_rejects", ["log_date"], dates)
-    return read_live(spark, f"{store}/page_views", views.schema, ["log_date", "platform"]).select(*views.columns)
+    return read_live(spark, f"{store}/page_views", views.schema, ["log_date"]).select(*views.columns)
 
 
 def session_log_ingest_job(spark, root, store) -> DataFrame:

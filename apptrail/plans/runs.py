@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from apptrail import DEFAULT_AS_OF
 from apptrail.plans import jobs
 from apptrail.plans.store import dataset_exists, has_table, store_root
-from apptrail.sources.feed import login_geo_feed
+from apptrail.sources.feed import FEED_KEY, login_geo_feed
 from apptrail.sources.tables import read_table
 from apptrail.streaming import feeds, recommender
 
@@ -85,11 +85,14 @@ def topic_recommend_batch(spark, root, as_of=DEFAULT_AS_OF, lookback=50):
     return jobs.topic_recommend_batch(spark, root, _store(spark, root), as_of, lookback)
 
 
-def _replay_source(spark, root, records_per_file=200):
-    """Stage the captured feed once as offset-ordered files and stream them back."""
+def _replay_source(spark, root, records_per_file=20_000):
+    """Stage the captured feed as offset-ordered files and stream them back. Records captured since
+    the last call are staged as further files."""
     path = f"{_store(spark, root)}/feed_replay"
-    if not dataset_exists(spark, path):
-        feeds.stage_replay(read_table(spark, root, "message_feed"), path, records_per_file)
+    feed = read_table(spark, root, "message_feed")
+    if dataset_exists(spark, path):
+        feed = feed.join(spark.read.schema(feeds.FEED_SCHEMA).parquet(path), FEED_KEY, "left_anti").select(*feed.columns)
+    feeds.stage_replay(feed, path, records_per_file)
     return feeds.read_feed_stream(spark, "files", path, max_per_trigger=1)
 
 

@@ -57,13 +57,15 @@ def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_run(df: DataFrame, path: str, partition_cols: Sequence[str] = (), covers: Sequence[Mapping] | None = None) -> str:
+def write_run(df: DataFrame, path: str, partition_cols: Sequence[str] = (), covers: Sequence[Mapping] | None = None,
+              replaces: Sequence[str] | None = None) -> str:
     """Append ``df`` as a new run of the table at ``path``.
 
     ``covers`` lists the partition values this run replaces (as dicts keyed by ``partition_cols``);
     by default it is the set of values present in the written run, read back from its partition
     folders so ``df`` is not computed twice. A run covering a value but holding no row for it
-    empties that value. Without partition columns the run replaces the whole table.
+    empties that value. ``replaces`` names the columns whose values a run replaces as a whole, if they are
+    fewer than the folders are split by. Without partition columns the run replaces the whole table.
     """
     spark = df.sparkSession
     run = new_run_id()
@@ -72,6 +74,7 @@ def write_run(df: DataFrame, path: str, partition_cols: Sequence[str] = (), cove
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(f"{path}/{RUN}={run}")
+    parts = list(replaces) if replaces is not None else parts
     fields = [df.schema[c] for c in parts]
     manifest_schema = T.StructType([T.StructField(RUN, T.StringType(), False), *fields])
     if covers is None and parts:

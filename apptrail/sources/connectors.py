@@ -108,14 +108,16 @@ def export_text(df: DataFrame, path: str, sep: str = ",") -> None:
 def apply_updates(target: DataFrame, updates: DataFrame, keys, assign=(), add=()) -> DataFrame:
     """Update ``target`` rows by key: columns in ``assign`` take the update's value, columns in
     ``add`` are incremented by it. Updates without a matching target row are ignored, and
-    target rows without an update are unchanged."""
+    target rows without an update are unchanged. Several updates of one key add up; of their assigned
+    values the largest counts. An update may set a column to NULL."""
     keys = list(keys)
-    upd = updates.select(*keys, *[F.col(c).alias(f"_u_{c}") for c in (*assign, *add)])
+    upd = updates.groupBy(*keys).agg(
+        F.lit(True).alias("_updated"), *[F.max(c).alias(f"_u_{c}") for c in assign], *[F.sum(c).alias(f"_u_{c}") for c in add])
     joined = target.join(upd, keys, "left")
     cols = []
     for c in target.columns:
         if c in assign:
-            cols.append(F.coalesce(F.col(f"_u_{c}"), F.col(c)).alias(c))
+            cols.append(F.when(F.col("_updated"), F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c))
         elif c in add:
             cols.append((F.col(c) + F.coalesce(F.col(f"_u_{c}"), F.lit(0))).alias(c))
         else:

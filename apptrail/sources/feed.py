@@ -103,8 +103,12 @@ def route_requests(messages: DataFrame) -> DataFrame:
 
 
 def access_log_events(feed: DataFrame) -> DataFrame:
-    """Article, question and topic clicks from the request log, one row per routed record."""
-    return route_requests(records(feed, "access"))
+    """Article, question and topic clicks from the request log, one row per routed record.
+
+    Redelivered copies are identical, so they collapse after routing: only clicks are shuffled, not the text
+    of every request, and filters on the result apply before that.
+    """
+    return route_requests(feed.filter(F.col("topic") == "access")).distinct()
 
 
 def topic_view_log(feed: DataFrame) -> DataFrame:
@@ -131,8 +135,10 @@ def login_heatmap_grid(feed: DataFrame, cell_degrees: float = 0.01) -> DataFrame
         F.col("login_time").isNotNull() & F.col("lng").isNotNull() & F.col("lat").isNotNull()
         & ~F.isnan("lng") & ~F.isnan("lat")
     )
+    # Divided as decimals: a double just below a cell's edge would fall into the cell before.
+    cell = lambda c: F.floor(F.col(c).cast("decimal(18,9)") / F.lit(str(cell_degrees)).cast("decimal(18,9)")).cast("bigint")
     return rows.groupBy(
         wall_clock_hour("login_time").alias("hour"),
-        F.floor(F.col("lng") / F.lit(cell_degrees)).alias("lng_cell"),
-        F.floor(F.col("lat") / F.lit(cell_degrees)).alias("lat_cell"),
+        cell("lng").alias("lng_cell"),
+        cell("lat").alias("lat_cell"),
     ).agg(F.count(F.lit(1)).alias("logins"), F.count_distinct("user_id").alias("users"))

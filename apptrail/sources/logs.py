@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apptrail.functions.timecols import parse_ts
+from apptrail.functions.timecols import in_text_window, parse_ts
 
 
 def non_empty(col: str) -> Column:
@@ -25,6 +25,12 @@ def typed_page_views(page_hits: DataFrame) -> DataFrame:
     return page_hits.withColumn("enter_ts", parse_ts("enter_time")).withColumn("exit_ts", parse_ts("exit_time"))
 
 
+def entered_between(page_hits: DataFrame, start, end) -> DataFrame:
+    """The part of the page log that can hold views entered on the days ``[start, end)``, chosen by the
+    stored text so that the scan reads no other row groups."""
+    return page_hits.filter(in_text_window("enter_time", start, end))
+
+
 def page_log_reject_reason() -> Column:
     return (
         F.when(F.col("user_id").isNull(), F.lit("null_user"))

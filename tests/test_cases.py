@@ -249,31 +249,27 @@ def test_hot_questions_need_pictures_and_answers(spark):
     assert [r.question_id for r in recommend.recommend_questions_cold(visits, posts, D).collect()] == [2]
 
 
-def test_slope_one_small_matrix(spark):
-    items = {"candy": 1, "dog": 2, "cat": 3, "war": 4, "food": 5}
-    table = {"1": {"candy": 1.0, "dog": 0.5, "war": 0.1}, "2": {"candy": 1.0, "cat": 0.5, "war": 0.2},
-             "3": {"candy": 0.9, "dog": 0.4, "cat": 0.5, "war": 0.1}, "4": {"candy": 0.1, "war": 1.0, "food": 0.4}}
-    base = [(u, items[i], r) for u, rs in table.items() for i, r in rs.items()]
+def test_slope_one_deviations_and_weighted_prediction(spark):
+    # Item 20 is rated above item 10 by 2 and by 4 (mean 3, two readers); item 20 above item 30 by 1 (one reader).
+    ratings = [("ann", 10, 1.0), ("ann", 20, 3.0), ("ben", 10, 2.0), ("ben", 20, 6.0), ("ben", 30, 5.0)]
     schema = "user_id string, item_id long, rating double"
-    deviations = slope_one.slope_one_deviations(spark.createDataFrame(base, schema), block=2)
-    dev = {(r.item_i, r.item_j): r.dev for r in deviations.collect()}
-    assert all(abs(dev[(i, j)] + dev[(j, i)]) < 1e-12 for (i, j) in dev)
-    for new, want in (({"food": 0.4}, {"candy": 0.1, "war": 1.0}),
-                      ({"food": 0.4, "war": 0.2}, {"candy": 0.5, "dog": 0.55, "cat": 0.55})):
-        me = spark.createDataFrame([("new", items[i], r) for i, r in new.items()], schema)
-        preds = slope_one.slope_one_weighted(me, deviations).filter(~F.col("known")).collect()
-        got = {r.item_id: round(r.prediction, 6) for r in preds}
-        assert got == {items[k]: v for k, v in want.items()}
+    deviations = slope_one.slope_one_deviations(spark.createDataFrame(ratings, schema), block=2)
+    dev = {(r.item_i, r.item_j): r.dev for r in deviations.collect() if r.item_i != r.item_j}
+    assert dev == {(20, 10): 3.0, (10, 20): -3.0, (20, 30): 1.0, (30, 20): -1.0, (30, 10): 3.0, (10, 30): -3.0}
+    me = spark.createDataFrame([("new", 10, 4.0), ("new", 30, 2.0)], schema)
+    known = slope_one.slope_one_weighted(me, deviations).filter(~F.col("known")).collect()
+    # From item 10: 4 + 3 with weight 2; from item 30: 2 + 1 with weight 1.
+    assert {r.item_id: round(r.prediction, 6) for r in known} == {20: round((2 * 7 + 1 * 3) / 3, 6)}
 
 
 def test_lifetime_counter_merge(spark):
     schema = "user_id string, member_code string, account string, login_count long, use_time long, registered_at timestamp_ntz, report_date date"
-    history = spark.createDataFrame([(u, None, u, 2, 2, None, dt.date(2024, 2, 27)) for u in "abcde"], schema)
-    counts = spark.createDataFrame([(u, None, u, None, 1, 1) for u in "acefg"],
+    history = spark.createDataFrame([("kim", None, "k", 7, 300, None, dt.date(2024, 1, 8)), ("lou", None, "l", 4, 50, None, dt.date(2024, 1, 9))], schema)
+    counts = spark.createDataFrame([("kim", None, "k", None, 3, 40), ("mia", None, "m", None, 2, 15)],
                                    "user_id string, member_code string, account string, registered_at timestamp_ntz, session_count long, seconds long")
-    once = time_spent.lifetime_merge_counts(history, counts, dt.date(2024, 2, 28)).drop("changed")
-    assert {r.user_id: r.login_count for r in once.collect()} == {"a": 3, "b": 2, "c": 3, "d": 2, "e": 3, "f": 1, "g": 1}
-    twice = time_spent.lifetime_merge_counts(once, counts, dt.date(2024, 2, 28)).drop("changed")
+    once = time_spent.lifetime_merge_counts(history, counts, dt.date(2024, 1, 10)).drop("changed")
+    assert {r.user_id: (r.login_count, r.use_time) for r in once.collect()} == {"kim": (10, 340), "lou": (4, 50), "mia": (2, 15)}
+    twice = time_spent.lifetime_merge_counts(once, counts, dt.date(2024, 1, 10)).drop("changed")
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
 
 

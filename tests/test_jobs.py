@@ -46,19 +46,34 @@ def test_lifetime_merge_is_idempotent_and_keeps_unmatched(spark, store):
     assert kept.filter(merged.report_date != F.lit(dt.date(2024, 2, 29))).count() == 0
 
 
-def test_replay_equals_bootstrap_without_midnight_sessions(spark, store):
+def test_replay_equals_bootstrap(spark, store):
     root = data_dir("sf0.001")
-    replay = {r.user_id: (r.login_count, r.use_time) for r in
-              jobs.lifetime_daily_replay(spark, root, store, "2024-02-20", "2024-03-01").collect()}
-    lines = read_table(spark, root, "session_lines")
-    from apptrail.sources.logs import session_log_ingest
-    sessions = session_log_ingest(lines)
-    crossing = {r.user_id for r in sessions.filter(F.to_date("enter_ts") != F.to_date("exit_ts")).collect()}
-    boot = {r.user_id: (r.login_count, r.use_time) for r in
-            jobs.lifetime_bootstrap_job(spark, root, f"{store}/b", "2024-02-20", "2024-03-01").collect()}
-    for user in set(replay) | set(boot):
-        if user not in crossing:
-            assert replay.get(user) == boot.get(user)
+    totals = lambda rows: {r.user_id: (r.login_count, r.use_time) for r in rows.collect()}
+    replay = totals(jobs.lifetime_daily_replay(spark, root, store, "2024-02-24", "2024-03-01"))
+    assert replay == totals(jobs.lifetime_bootstrap_job(spark, root, f"{store}/b", "2024-02-24", "2024-03-01"))
+
+
+def test_merge_after_missed_days_equals_a_fresh_store(spark, store):
+    root = data_dir("sf0.001")
+    totals = lambda rows: {r.user_id: (r.login_count, r.use_time) for r in rows.collect()}
+    jobs.lifetime_merge_job(spark, root, f"{store}/old", "2024-02-10")
+    assert totals(jobs.lifetime_merge_job(spark, root, f"{store}/old")) == totals(jobs.lifetime_merge_job(spark, root, f"{store}/new"))
+
+
+def test_retention_after_missed_days_equals_a_fresh_store(spark, store):
+    root = data_dir("sf0.01")
+    jobs.module_retention_job(spark, root, f"{store}/old", "2024-02-10")
+    late = jobs.module_retention_job(spark, root, f"{store}/old")
+    assert sorted(map(tuple, late.collect())) == sorted(map(tuple, jobs.module_retention_job(spark, root, f"{store}/new").collect()))
+
+
+def test_ingest_rerun_drops_a_platform_that_is_gone(spark, store):
+    root, part = data_dir("sf0.001"), f"{store}/android"
+    hits = read_table(spark, root, "page_hits")
+    hits.filter("platform = 'android'").write.parquet(f"{part}/page_hits.parquet")
+    jobs.page_log_ingest_job(spark, root, f"{store}/s")
+    rerun = jobs.page_log_ingest_job(spark, part, f"{store}/s")
+    assert rerun.count() == jobs.page_log_ingest_job(spark, part, f"{store}/fresh").count()
 
 
 def test_heatmap_stream_equals_batch_and_survives_restart(spark, store):

@@ -30,3 +30,11 @@ def test_scan_reads_only_needed_columns(spark):
     text = plan(reports.network_type_usage(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<user_id:string,login_time:timestamp_ntz,network:string>" in text
     assert "PushedFilters: [IsNotNull(login_time), GreaterThanOrEqual(login_time" in text
+
+
+def test_page_log_scan_is_limited_to_the_report_days(spark):
+    from apptrail.plans import reports
+
+    for report in (reports.page_traffic, reports.user_module_weekly, reports.page_exit_rate, reports.page_transitions, reports.user_active_span):
+        plan = report(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        assert "GreaterThanOrEqual(enter_time,2024-" in plan and "LessThan(enter_time,2024-03-01" in plan, report.__name__
