@@ -161,7 +161,7 @@ def link_nodes(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame |
         return cut_lineage(rest.filter(enough(F.col("size") - F.col("at") + 1, F.col("size"), F.col("least"))).drop("least"))
 
     open_ = members.join(ranks, "node").select("band", "rank", "size", F.lit(1).alias("at"), F.col("node").alias("root"))
-    edges, slots, rare = [], 1, False
+    edges, roots, slots, rare = [], None, 1, False
     while True:
         slot = F.pmod(F.xxhash64("rank.node"), F.lit(slots))
         pivots = cut_lineage(open_.groupBy("band", slot.alias("slot")).agg(F.max(F.struct("rank", "size", "at", "root")).alias("p")).select("band", "p"))
@@ -169,8 +169,10 @@ def link_nodes(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame |
         common = F.least(F.col("p.size") - F.col("p.at"), F.col("m.size") - F.col("m.at")) + 1
         worth = (F.col("p.root") != F.col("m.root")) & (F.col("p.rank") > F.col("m.rank")) & enough(common, F.col("p.size"), F.col("m.size"))
         pairs = pivots.join(m, "band").filter(worth).select(F.col("p.rank.node").alias("a"), F.col("m.rank.node").alias("b")).distinct()
-        edges.append(cut_lineage(verified_links(pairs, sets, percent)))
-        roots = connect(reduce(DataFrame.union, edges))
+        links = cut_lineage(verified_links(pairs, sets, percent))
+        if roots is None or not links.isEmpty():
+            edges.append(links)
+            roots = connect(reduce(DataFrame.union, edges))
         rest = open_.drop("root").join(pivots.select("band", F.col("p.rank").alias("rank")), ["band", "rank"], "left_anti")
         if rare:
             open_, slots = unresolved(rest, roots), slots * 8
