@@ -33,8 +33,8 @@ def test_scan_reads_only_needed_columns(spark):
 
 
 def test_page_log_scan_is_limited_to_the_report_days(spark):
-    from apptrail.plans import reports
-
+    # Plans shorten their filter lists to 100 characters by default.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
     for report in (reports.page_traffic, reports.user_module_weekly, reports.page_exit_rate, reports.page_transitions, reports.user_active_span):
         plan = report(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
         assert "GreaterThanOrEqual(enter_time,2024-" in plan and "LessThan(enter_time,2024-03-01" in plan, report.__name__
