@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apptrail.functions.timecols import as_date, in_window
@@ -27,29 +27,33 @@ def _lookback_days(segments, days: int, weeks: int) -> int:
 def user_segments(login_events: DataFrame, as_of, days: int = 14, weeks: int = 12, segments=SEGMENTS) -> DataFrame:
     """One row per user active in the lookback, with a boolean column per requested segment."""
     d = as_date(as_of)
-    back = _lookback_days(segments, days, weeks)
+    login_days = _login_days(login_events, d - dt.timedelta(days=_lookback_days(segments, days, weeks)), d)
+    return login_days.groupBy("user_id").agg(*_segment_flags(F.lit(d), days, weeks, segments))
+
+
+def _login_days(login_events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    logins = login_events.filter(F.col("user_id").isNotNull() & in_window("login_time", start, end))
+    return logins.select("user_id", F.to_date("login_time").alias("day")).distinct()
+
+
+def _segment_flags(until: Column, days: int, weeks: int, segments=SEGMENTS) -> list[Column]:
+    """Whether a user with these login days, all before ``until``, belongs to each segment."""
     day = F.col("day")
 
-    def since(n: int) -> F.Column:
-        return day >= F.lit(d - dt.timedelta(days=n))
+    def since(n: int) -> Column:
+        return day >= F.date_sub(until, n)
 
-    def between(lo: int, hi: int) -> F.Column:
+    def between(lo: int, hi: int) -> Column:
         return since(lo) & ~since(hi)
 
-    login_days = (
-        login_events.filter(F.col("user_id").isNotNull() & in_window("login_time", d - dt.timedelta(days=back), d))
-        .select("user_id", F.to_date("login_time").alias("day"))
-        .distinct()
-    )
-    week_start = d - dt.timedelta(days=7 * weeks)
-    week = F.floor(F.datediff(day, F.lit(week_start)) / 7)
+    week = F.floor(F.datediff(day, F.date_sub(until, 7 * weeks)) / 7)
     measures = {
         "continuous": F.count_if(since(days)) == days,
         "loyal": F.count_distinct(F.when(since(7 * weeks), week)) == weeks,
         "returning": F.max(since(7)) & ~F.max(between(14, 7)),
         "lost": F.max(between(21, 14)) & ~F.max(since(14)),
     }
-    return login_days.groupBy("user_id").agg(*[measures[s].alias(s) for s in segments])
+    return [measures[s].alias(s) for s in segments]
 
 
 def _area_members(members: DataFrame) -> DataFrame:
@@ -82,15 +86,36 @@ def lost_users(login_events, members, as_of) -> DataFrame:
     return segment_counts(login_events, members, as_of, "lost")
 
 
+def _area_counts(users: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
+    """Members per segment for each value of ``keys`` with a member in any."""
+    counts = users.join(_area_members(members), "user_id").groupBy(*keys).agg(
+        *[F.count_if(F.col(s)).alias(f"{s}_count") for s in SEGMENTS])
+    return counts.filter(F.greatest(*[F.col(f"{s}_count") for s in SEGMENTS]) > 0)
+
+
 def lifecycle_report(login_events: DataFrame, members: DataFrame, as_of, days: int = 14, weeks: int = 12) -> DataFrame:
     """The four segments side by side per area, zero-filled; areas with no member in any
     segment are absent. A member may sit in several segments."""
-    users = user_segments(login_events, as_of, days, weeks).join(_area_members(members), "user_id")
-    counts = users.groupBy(*GEO).agg(*[F.count_if(F.col(s)).alias(f"{s}_count") for s in SEGMENTS])
-    any_count = None
-    for s in SEGMENTS:
-        cond = F.col(f"{s}_count") > 0
-        any_count = cond if any_count is None else any_count | cond
-    return counts.filter(any_count).select(
+    counts = _area_counts(user_segments(login_events, as_of, days, weeks), members, GEO)
+    return counts.select(
         *GEO, *[f"{s}_count" for s in SEGMENTS], F.lit(as_date(as_of) - dt.timedelta(days=1)).alias("report_date")
     )
+
+
+def lifecycle_trend(login_events: DataFrame, members: DataFrame, start, end, days: int = 14, weeks: int = 12) -> DataFrame:
+    """``lifecycle_report`` at the end of every whole seven-day week of ``[start, end)``, in one pass.
+
+    Each login day is copied to the weeks whose report looks back to it, so the log is scanned once
+    however many weeks there are.
+    """
+    first, back = as_date(start), _lookback_days(SEGMENTS, days, weeks)
+    n = max(0, (as_date(end) - first).days // 7)
+    logins = _login_days(login_events, first - dt.timedelta(days=back), first + dt.timedelta(days=7 * n))
+    offset = F.datediff("day", F.lit(first))
+    lowest = F.greatest(F.lit(1), F.floor(offset / 7) + 1)
+    highest = F.least(F.lit(n), F.floor((offset + back) / 7))
+    copies = logins.select("user_id", "day", F.explode(F.when(lowest <= highest, F.sequence(lowest, highest))).alias("week"))
+    dated = copies.select("user_id", "day", F.date_add(F.lit(first), (7 * F.col("week")).cast("int")).alias("until"))
+    users = dated.groupBy("user_id", "until").agg(*_segment_flags(F.col("until"), days, weeks))
+    return _area_counts(users, members, ["until", *GEO]).select(
+        F.date_sub("until", 7).alias("week_start"), F.date_sub("until", 1).alias("report_date"), *GEO, *[f"{s}_count" for s in SEGMENTS])

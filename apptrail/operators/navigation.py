@@ -342,3 +342,33 @@ def page_trail_compare(page_hits: DataFrame, as_of, target=DEFAULT_TARGET) -> Da
         aligned_col.alias("aligned"),
         F.array_sort(F.array_except(common, aligned_col)).alias("unaligned"),
     )
+
+
+def page_session_paths(page_hits: DataFrame, start, end, gap: int = 1800) -> DataFrame:
+    """Every view with its session and its place in it; a session ends where a user pauses for over ``gap`` seconds.
+
+    Views are numbered within the minute they began. One summary row per user and minute then carries the
+    running count and the open session across minutes, so a user's whole history never meets in one task.
+    """
+    key, enter = ["user_id", "minute"], F.col("enter_ts")
+    views = trail_views(page_hits, start, end).select("user_id", "page_name", "enter_ts", "exit_time", entry_minute().alias("minute"))
+    ordered = Window.partitionBy(*key).orderBy("enter_ts", F.col("exit_time").asc_nulls_first(), "page_name")
+    pause = seconds_between(F.lag("enter_ts").over(ordered), "enter_ts") > gap
+    placed = views.select("*", F.row_number().over(ordered).alias("place"), pause.alias("begins"))
+    begun = F.when(F.col("begins"), F.struct("place", "enter_ts"))
+    placed = placed.withColumn("begun", F.max(begun).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+
+    minutes = placed.groupBy(*key).agg(F.count("*").alias("n"), F.min(enter).alias("first"), F.max(enter).alias("last"), F.max("begun").alias("begun"))
+    by_user = Window.partitionBy("user_id").orderBy("minute")
+    before = by_user.rowsBetween(Window.unboundedPreceding, -1)
+    silence = seconds_between(F.lag("last").over(by_user), "first")
+    minutes = minutes.select("*", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"), (silence.isNull() | (silence > gap)).alias("opens"))
+    at_first = F.when(F.col("opens"), F.struct((F.col("earlier") + 1).alias("step"), F.col("first").alias("start")))
+    inside = F.when(F.col("begun").isNotNull(), F.struct((F.col("earlier") + F.col("begun.place")).alias("step"), F.col("begun.enter_ts").alias("start")))
+    minutes = minutes.withColumns({"at_first": at_first, "latest": F.coalesce(inside, at_first)})
+    minutes = minutes.select(*key, "earlier", F.coalesce("at_first", F.max("latest").over(before)).alias("session"))
+
+    step = F.when(F.col("begun").isNotNull(), F.col("place") - F.col("begun.place")).otherwise(
+        F.col("earlier") + F.col("place") - F.col("session.step")) + 1
+    return placed.join(minutes, key).select(
+        "user_id", F.coalesce("begun.enter_ts", "session.start").alias("session_start"), step.cast("long").alias("step_no"), "page_name", "enter_ts")

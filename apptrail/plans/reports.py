@@ -130,6 +130,14 @@ def lifecycle_report(spark, root, as_of=DEFAULT_AS_OF, days=14, weeks=12):
     return lifecycle.lifecycle_report(_t(spark, root, "login_events"), _t(spark, root, "members"), as_of, days, weeks)
 
 
+def lifecycle_trend(spark, root, start="2023-12-01", end="2024-03-01", days=14, weeks=12):
+    return lifecycle.lifecycle_trend(_t(spark, root, "login_events"), _t(spark, root, "members"), start, end, days, weeks)
+
+
+def page_session_paths(spark, root, start="2023-12-01", end="2024-03-01", gap=1800):
+    return navigation.page_session_paths(_t(spark, root, "page_hits"), start, end, gap)
+
+
 def new_user_modules(spark, root, as_of=DEFAULT_AS_OF):
     return retention.new_user_modules(_t(spark, root, "page_hits"), _t(spark, root, "members"),
                                       _t(spark, root, "page_catalog"), as_of)
