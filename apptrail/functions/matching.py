@@ -10,9 +10,13 @@ linear in the number of items times their text length; it does not depend on how
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SPREAD = 16
+
 
 def substring_matches(items: DataFrame, id_col: str, text_col: str, tags: DataFrame, tag_col: str = "tag") -> DataFrame:
     """Pairs ``(id_col, tag_col)`` where the tag is a case-sensitive substring of the item text.
@@ -32,16 +36,26 @@ def substring_matches(items: DataFrame, id_col: str, text_col: str, tags: DataFr
     return pieces.join(distinct_tags, "_tag").select(id_col, F.col("_tag").alias(tag_col))
 
 
+def spread_join(left: DataFrame, right: DataFrame, on: str, by: str, blocks: int = SPREAD) -> DataFrame:
+    """``left.join(right, on)``, with the left rows of each key dealt to ``blocks`` join keys by the hash of
+    ``by``. The right rows are copied to every block, so a key that most left rows share is joined by many tasks."""
+    dealt = left.withColumn("_block", F.pmod(F.xxhash64(by), F.lit(blocks)).cast("int"))
+    copied = right.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return dealt.join(copied, [on, "_block"]).drop("_block")
+
+
 def all_pairs(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
-              left_blocks: int = 8, right_blocks: int = 8) -> DataFrame:
+              left_blocks: int | None = None, right_blocks: int | None = None) -> DataFrame:
     """Every (left row, right row) pair, produced by an equi-join on block numbers.
 
     Left rows are hashed into ``left_blocks`` blocks by ``left_id`` and copied to each of the
     ``right_blocks`` right blocks, and right rows the other way round; each pair then meets in
     exactly one ``(left block, right block)`` join key. The product is spread over
     ``left_blocks * right_blocks`` tasks instead of landing in one, and the plan stays an ordinary
-    hash join that AQE can resize or split.
+    hash join that AQE can resize or split. By default there are at least as many keys as shuffle partitions.
     """
+    side = math.ceil(math.sqrt(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    left_blocks, right_blocks = left_blocks or side, right_blocks or side
     lb = left.select(
         "*",
         F.pmod(F.xxhash64(F.col(left_id)), F.lit(left_blocks)).cast("int").alias("_lb"),

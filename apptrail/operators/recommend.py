@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apptrail.functions.lineage import cut_lineage
-from apptrail.functions.matching import all_pairs, substring_matches
+from apptrail.functions.matching import all_pairs, spread_join, substring_matches
 from apptrail.functions.sequence import with_neighbour
 from apptrail.functions.timecols import as_date, day_window, in_window, ntz, wall_clock_hour
 from apptrail.sources.feed import access_log_events, question_view_log
@@ -120,7 +120,7 @@ def article_candidates_from_state(state: DataFrame, posts: DataFrame, item_reads
         F.col("post_id").alias("article_id"), "tags", "created_at"
     )
     matches = substring_matches(articles, "article_id", "tags", events.select("tag"))
-    joined = events.join(matches, "tag").join(articles.drop("tags"), "article_id").filter(
+    joined = spread_join(events, matches, "tag", "user_id").join(articles.drop("tags"), "article_id").filter(
         (F.col("created_at") <= F.col("updated_at"))
         & ((F.col("state") == "cold") | (F.col("created_at") > F.col("prev_ts")))
     )
@@ -152,7 +152,7 @@ def topic_candidates_from_state(state: DataFrame, posts: DataFrame, talk_groups:
     if lookback is not None:
         cold_ok = cold_ok & (F.col("created_at") >= ntz(as_date(as_of) - dt.timedelta(days=lookback)))
     warm_ok = (F.col("state") == "warm") & (F.col("created_at") > F.col("prev_ts"))
-    joined = events.join(matches, "tag").join(topics, "group_id").filter(
+    joined = spread_join(events, matches, "tag", "user_id").join(topics, "group_id").filter(
         (F.col("created_at") <= F.col("updated_at")) & (cold_ok | warm_ok)
     )
     picked = joined.select("user_id", "topic_id", F.col("created_at").alias("item_time")).distinct()
@@ -240,7 +240,7 @@ def recommend_questions_warm(visits: DataFrame, posts: DataFrame) -> DataFrame:
     users = warm.select("user_id", "prev_ts", F.explode(F.sequence(F.to_date("prev_ts"), last_day)).alias("_day"))
     users = users.filter(F.col("_day") >= F.to_date("prev_ts"))
     return (
-        users.join(questions, "_day")
+        spread_join(users, questions, "_day", "user_id")
         .filter(F.col("updated_at") > F.col("prev_ts"))
         .select("user_id", "question_id", F.col("created_at").alias("item_time"))
         .distinct()

@@ -31,7 +31,7 @@ RUN = "run"
 MANIFEST = "_runs"
 # Folder name of the store under the configured base folder; it carries the layout version, so a
 # change of layout starts a fresh store instead of reading runs written in an older layout.
-STORE_NAME = "apptrail-v2"
+STORE_NAME = "apptrail-v3"
 
 
 def store_root(spark: SparkSession, source: str | None = None) -> str:
@@ -112,10 +112,14 @@ def has_table(spark: SparkSession, path: str) -> bool:
 
 
 def read_live(spark: SparkSession, path: str, schema: T.StructType, partition_cols: Sequence[str] = ()) -> DataFrame:
-    """The current rows of the table: per partition value, the latest run covering it."""
+    """The current rows of the table: per partition value, the latest run covering it.
+
+    Without partition columns that is one run, and only its folder is listed and read.
+    """
     parts = list(partition_cols)
     full = T.StructType([*schema.fields, T.StructField(RUN, T.StringType(), True)])
-    data = spark.read.schema(full).parquet(path)
     manifest = spark.read.schema(T.StructType([full[RUN], *[schema[c] for c in parts]])).parquet(f"{path}/{MANIFEST}")
-    latest = manifest.groupBy(*parts).agg(F.max(RUN).alias(RUN)) if parts else manifest.agg(F.max(RUN).alias(RUN))
-    return data.join(latest, [*parts, RUN], "left_semi").drop(RUN)
+    if not parts:
+        return spark.read.schema(schema).parquet(f"{path}/{RUN}={manifest.agg(F.max(RUN)).first()[0]}")
+    latest = manifest.groupBy(*parts).agg(F.max(RUN).alias(RUN))
+    return spark.read.schema(full).parquet(path).join(latest, [*parts, RUN], "left_semi").drop(RUN)

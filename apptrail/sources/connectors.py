@@ -96,8 +96,20 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
 
 
 def append_table(df: DataFrame, name: str) -> None:
-    """Insert into an existing (partitioned) metastore table by position."""
-    df.write.insertInto(name)
+    """Insert into an existing metastore table by position.
+
+    In a partitioned table the rows replace the partitions they fall in, so a rerun of a day leaves no
+    second copy; other partitions stay. Rows of an unpartitioned table are appended.
+    """
+    partitioned = any(c.isPartition for c in df.sparkSession.catalog.listColumns(name))
+    # Only the session setting governs inserts into a stored table; the writer option is ignored there.
+    conf, mode = df.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(mode)
+    conf.set(mode, "dynamic")
+    try:
+        df.write.insertInto(name, overwrite=partitioned)
+    finally:
+        conf.set(mode, before)
 
 
 def export_text(df: DataFrame, path: str, sep: str = ",") -> None:

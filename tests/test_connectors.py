@@ -64,3 +64,14 @@ def test_read_log_dispatches_on_layout(spark):
         out.write("u1,Home,open,2024-01-30 10:00:00,2024-01-30 10:00:20\n")
     assert connectors.read_log(spark, f"{folder}/p.log", "page").first().page_name == "Home"
     assert connectors.read_log(spark, f"{folder}/p.log", "session").first().reject_reason == "field_count"
+
+
+def test_appending_a_day_again_replaces_only_that_day(spark):
+    folder = _folder()
+    spark.sql(f"CREATE TABLE daily_counts (n INT, day STRING) USING parquet PARTITIONED BY (day) LOCATION '{folder}/t'")
+    try:
+        for rows in ([(1, "a"), (2, "b")], [(3, "b")], [(3, "b")]):
+            connectors.append_table(spark.createDataFrame(rows, "n int, day string"), "daily_counts")
+        assert sorted(map(tuple, spark.table("daily_counts").collect())) == [(1, "a"), (3, "b")]
+    finally:
+        spark.sql("DROP TABLE daily_counts")

@@ -11,7 +11,7 @@ from apptrail.sources.tables import read_table
 from apptrail.streaming import feeds
 
 from conftest import data_dir
-from helpers import rows
+from helpers import rows, ts
 
 
 def test_runs_replace_only_their_partitions(spark, store):
@@ -27,6 +27,12 @@ def test_runs_replace_only_their_partitions(spark, store):
     assert sorted(r.k for r in live.collect()) == ["c"]
 
 
+def test_a_snapshot_is_read_from_its_last_run_alone(spark, store):
+    runs = [write_run(spark.range(n).coalesce(1), f"{store}/t") for n in (1, 2, 3)]
+    live = read_live(spark, f"{store}/t", spark.range(1).schema)
+    assert live.count() == 3 and all(runs[-1] in f for f in live.inputFiles())
+
+
 def test_daily_jobs_rerun_without_duplicates(spark, store):
     root = data_dir("sf0.001")
     first = rows(jobs.daily_usage_job(spark, root, store))
@@ -167,3 +173,48 @@ def test_ingest_reruns_replace_their_dates(spark, store):
     assert jobs.page_log_ingest_job(spark, root, store).count() == first
     sessions = jobs.session_log_ingest_job(spark, root, store).count()
     assert jobs.session_log_ingest_job(spark, root, store).count() == sessions
+
+
+def _posts(spark, rows):
+    from helpers import POSTS
+    return spark.createDataFrame([(i, kind, parent, "w", tags, "text", "p.png", ts(made), ts(changed)) for i, kind, parent, tags, made, changed in rows], POSTS)
+
+
+def _batch_tables(spark, posts):
+    """Catalogue tables made up for the test, with no history."""
+    empty = {"interest_log": "kind string, user_id string, tag string, level int, updated_at timestamp_ntz",
+             "item_reads": "kind string, user_id string, item_id bigint, read_at timestamp_ntz",
+             "published_log": "kind string, item_id bigint, audience_id string, recommend_type int, opt_type int, item_time timestamp_ntz, created_at timestamp_ntz"}
+    groups = spark.createDataFrame([(7, "g", "chess maths")], "group_id bigint, group_name string, keywords string")
+    return lambda name: posts[-1] if name == "posts" else groups if name == "talk_groups" else spark.createDataFrame([], empty[name])
+
+
+CLICKS = "kind string, user_id string, item_id bigint, click_ts timestamp_ntz, kafka_partition int, kafka_offset bigint"
+
+
+def test_recommender_batches_see_new_articles_and_replace_themselves(spark, store):
+    from apptrail.streaming import recommender
+    old = (1, "article", None, "chess", "2024-02-20 08:00:00", "2024-02-20 08:00:00")
+    new = (2, "article", None, "chess", "2024-02-29 11:00:00", "2024-02-29 11:00:00")
+    posts = [_posts(spark, [old])]
+    tables = _batch_tables(spark, posts)
+    click = lambda item, when, at: spark.createDataFrame([("article", "u", item, ts(when), 0, at)], CLICKS)
+    recommender.recommend_batch(click(1, "2024-02-29 10:00:00", 0), 0, tables, store, "2024-03-01")
+    posts.append(_posts(spark, [old, new]))
+    for day in ("2024-03-01", "2024-03-02"):  # the batch is replayed after midnight
+        recommender.recommend_batch(click(2, "2024-02-29 12:00:00", 1), 1, tables, store, day)
+    got = recommender.published_rows(spark, store).select("batch_id", "item_id", "audience_id")
+    # The second click is a repeat interest, so only the article added since the first one is new.
+    assert sorted(map(tuple, got.collect())) == [(0, 1, "1"), (0, 1, "u"), (1, 2, "2"), (1, 2, "u")]
+
+
+def test_recommender_batch_for_topics_and_questions(spark, store):
+    from apptrail.streaming import recommender
+    made = "2024-02-20 08:00:00"
+    posts = [_posts(spark, [(1, "topic", 7, None, made, made), (2, "topic", 7, None, made, made), (3, "question", None, None, made, made),
+                            *[(10 + i, "answer", 3, None, made, made) for i in range(5)]])]
+    clicks = spark.createDataFrame([("topic", "u", 1, ts("2024-02-29 10:00:00"), 0, 0), ("question", "v", 3, ts("2024-02-29 10:00:00"), 0, 1)], CLICKS)
+    recommender.recommend_batch(clicks, 0, _batch_tables(spark, posts), store, "2024-03-01", ("topic", "question"))
+    got = recommender.published_rows(spark, store).select("kind", "item_id", "audience_id")
+    assert sorted(map(tuple, got.collect())) == [
+        ("question", 3, "3"), ("question", 3, "v"), ("topic", 1, "1"), ("topic", 1, "u"), ("topic", 2, "2"), ("topic", 2, "u")]
