@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\x0b\f\r"
 MULTIPLIER = 0x9E3779B97F4A7C15
 
+# Slots of a key bitmap: 8 MB, whatever the size of the data.
+BITMAP_SLOTS = 1 << 26
+
 _LOWER = {ord("A") + i: ord("a") + i for i in range(26)}
 
 
@@ -117,6 +120,22 @@ def small_side(table: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
+def with_maybe(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` with a column ``maybe``, false where the value of column ``key`` does not occur in ``keys``.
+
+    A shuffled join then moves only the rows that can match. The keys are broadcast as a bitmap of fixed
+    size over their hashes; the more keys there are, the more other rows are marked too, so a true
+    ``maybe`` needs the exact join.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(BITMAP_SLOTS))
+    part, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    marks = keys.select(part.alias("part"), bit.alias("bit")).repartition("part")
+    bitmap = marks.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    placed = rows.select("*", part.alias("part"), bit.alias("bit")).join(F.broadcast(bitmap), "part", "left")
+    return placed.select(*rows.columns, F.coalesce(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1, F.lit(False)).alias("maybe"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """Texts with a 0/1 ``label`` to train on: up to ``max_rows``, half of each class, those with the
     lowest hashed ids. The bound keeps the id list small enough to broadcast and the texts small enough

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apptrail.functions.lineage import cut_lineage
-from apptrail.llm.common import SPACED_WORDS, gram_hashes, mix, once, text_key, word_hashes
+from apptrail.llm.common import SPACED_WORDS, gram_hashes, mix, once, text_key, with_maybe, word_hashes
 from apptrail.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -99,14 +99,15 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"node": batch["node"], "shingles": [shingles(t).view(np.int64) for t in batch["text"]]})
 
-    keyed = docs.select(F.col("doc_id").alias("id"), text_key(F.col("text")).alias("key"), "text")
-    same = keyed["id"].eqNullSafe(wanted["doc_id"]) & (keyed["key"] == wanted["text_key"])
-    texts = keyed.join(wanted, same).select("node", "text").dropDuplicates(["node"])
+    wanted = wanted.select("node", F.struct("doc_id", "text_key").alias("row"))
+    keyed = docs.select(F.struct("doc_id", text_key(F.col("text")).alias("text_key")).alias("row"), "text")
+    texts = with_maybe(keyed, wanted, "row").filter("maybe").join(wanted, "row").dropDuplicates(["row"]).select("node", "text")
     return cut_lineage(texts.mapInPandas(collect, "node binary, shingles array<bigint>"))
 
 
 def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough."""
+    """The stored ``pairs`` (``a``, ``b``) whose full sets are similar enough."""
+    sets = with_maybe(sets, pairs.select(F.explode(F.array("a", "b")).alias("node")), "node").filter("maybe")
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -169,7 +170,7 @@ def link_nodes(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame |
         common = F.least(F.col("p.size") - F.col("p.at"), F.col("m.size") - F.col("m.at")) + 1
         worth = (F.col("p.root") != F.col("m.root")) & (F.col("p.rank") > F.col("m.rank")) & enough(common, F.col("p.size"), F.col("m.size"))
         pairs = pivots.join(m, "band").filter(worth).select(F.col("p.rank.node").alias("a"), F.col("m.rank.node").alias("b")).distinct()
-        links = cut_lineage(verified_links(pairs, sets, percent))
+        links = cut_lineage(verified_links(cut_lineage(pairs), sets, percent))
         if roots is None or not links.isEmpty():
             edges.append(links)
             roots = connect(reduce(DataFrame.union, edges))
@@ -219,10 +220,14 @@ def drop_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
     pick = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("pick")
     chosen = found.filter("root is not null").groupBy("root").agg(pick).select("pick.doc_id", "pick.text_key")
     chosen = chosen.union(found.filter("root is null").select("doc_id", "text_key").distinct())
-    chosen = chosen.select(F.col("doc_id").alias("chosen_id"), F.col("text_key").alias("chosen_key"))
-    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), text_key(F.col("text")).alias("key"))
-    kept = keyed.join(chosen, keyed["id"].eqNullSafe(chosen["chosen_id"]) & (keyed["key"] == chosen["chosen_key"]), "left_semi")
-    return kept.dropDuplicates(["id", "key"]).select("row.*")
+    chosen = chosen.select(F.struct("doc_id", "text_key").alias("row"), F.lit(True).alias("chosen"))
+    rows = found.groupBy(F.struct("doc_id", "text_key").alias("row")).agg(F.count("*").alias("n"))
+    decided = cut_lineage(rows.join(chosen, "row", "left"))
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.struct("doc_id", text_key(F.col("text")).alias("text_key")).alias("row"))
+    # Only rows that may have to go, or that are repeated, are moved; all others stay where they are.
+    marked = with_maybe(keyed, decided.filter("chosen is null or n > 1"), "row")
+    checked = marked.filter("maybe").join(decided.filter("chosen"), "row", "left_semi").dropDuplicates(["row"])
+    return marked.filter("not maybe").select("doc.*").union(checked.select("doc.*"))
 
 
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
