@@ -14,6 +14,7 @@ from apptrail.llm import (
     decontamination, licenses, mixing, near_duplicates, page_text, quality_classifier, quality_rules, repeated_passages,
     sharding, toxicity,
 )
+from apptrail.llm.common import with_maybe
 
 # The extra columns have names that the operators use themselves.
 SCHEMA = "doc_id long, text string, lang string, source string, row string, key long, words string"
@@ -64,6 +65,22 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted({d for d in root if root[d] == d})
 
 
+def test_one_row_stays_of_repeated_rows_without_an_id(spark):
+    texts = ["two words", "two words", " ".join(words(6, 50)), " ".join(words(6, 50)), None, None]
+    docs = spark.createDataFrame([(None, t, "en", "web", "r", 1, None) for t in texts], SCHEMA)
+    kept = [r.text for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted(set(texts), key=str)
+
+
+def test_key_bitmap_marks_every_key_and_few_other_rows(spark):
+    rows = spark.range(5000).select(F.struct(F.when(F.col("id") > 0, F.col("id")).alias("id"), F.lit("x")).alias("key"), "id")
+    found = {r.id: r.maybe for r in with_maybe(rows, rows.filter("id % 7 = 0"), "key").collect()}
+    assert len(found) == 5000
+    assert all(found[i] for i in range(0, 5000, 7))
+    assert sum(found[i] for i in range(5000) if i % 7) < 5
+    assert not with_maybe(rows, rows.limit(0), "key").filter("maybe").count()
+
+
 def test_large_group_of_variants_is_compared_without_all_pairs(spark):
     rng, base = random.Random(5), words(5, 120)
     texts = []
