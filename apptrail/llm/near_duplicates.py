@@ -130,6 +130,27 @@ def rare_shingles(sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return ordered.select("node", F.posexplode(listed).alias("at", "s")).filter("s.n > 1").select("s.band", "node", (F.col("at") + 1).alias("at"))
 
 
+def enough(left: Column, size: Column, other: Column, percent: int) -> Column:
+    """Whether ``left`` common shingles can make sets of these sizes similar."""
+    return (100 + percent) * left >= percent * (size + other)
+
+
+def meet_pivots(members: DataFrame, slots: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """One round over buckets: the pairs (``a``, ``b``) to compare, and the members that were no pivots.
+
+    Each bucket has up to ``slots`` pivots, which meet all its other members whatever their rank.
+    """
+    slot = F.pmod(F.xxhash64("rank.node"), F.lit(slots))
+    pivots = cut_lineage(members.groupBy("band", slot.alias("slot")).agg(F.max(F.struct("rank", "size", "at", "root")).alias("p")).select("band", "p"))
+    m = members.select("band", F.struct("rank", "size", "at", "root").alias("m"))
+    common = F.least(F.col("p.size") - F.col("p.at"), F.col("m.size") - F.col("m.at")) + 1
+    worth = (F.col("p.root") != F.col("m.root")) & enough(common, F.col("p.size"), F.col("m.size"), percent)
+    # Two pivots meet twice; ordered by rank, both meetings are the same pair.
+    high, low = F.greatest("p.rank", "m.rank"), F.least("p.rank", "m.rank")
+    pairs = pivots.join(m, "band").filter(worth).select(high["node"].alias("a"), low["node"].alias("b")).distinct()
+    return pairs, members.join(pivots.select("band", F.col("p.rank").alias("rank")), ["band", "rank"], "left_anti")
+
+
 def link_nodes(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame | None:
     """Components of the distinct shingle sets, or ``None`` if no two share a band.
 
@@ -150,31 +171,22 @@ def link_nodes(docs: DataFrame, signed: DataFrame, percent: int) -> DataFrame |
     sets = shingle_sets(docs, wanted.select("node", "doc_id", "text_key"))
     ranks = wanted.select("node", "size", F.struct("weight", "node").alias("rank"))
 
-    def enough(left: Column, size: Column, other: Column) -> Column:
-        """Whether ``left`` common shingles can make sets of these sizes similar."""
-        return (100 + percent) * left >= percent * (size + other)
-
     def unresolved(rest: DataFrame, roots: DataFrame) -> DataFrame:
         """Bucket members, with their roots, where some of the bucket's components may still be linked."""
         rest = rest.join(roots, F.col("rank.node") == roots["node"], "left").drop("node").withColumn("root", F.coalesce("root", "rank.node"))
         several = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("size").alias("least"))
         rest = rest.join(several.filter("low != high").select("band", "least"), "band")
-        return cut_lineage(rest.filter(enough(F.col("size") - F.col("at") + 1, F.col("size"), F.col("least"))).drop("least"))
+        return cut_lineage(rest.filter(enough(F.col("size") - F.col("at") + 1, F.col("size"), F.col("least"), percent)).drop("least"))
 
     open_ = members.join(ranks, "node").select("band", "rank", "size", F.lit(1).alias("at"), F.col("node").alias("root"))
     edges, roots, slots, rare = [], None, 1, False
     while True:
-        slot = F.pmod(F.xxhash64("rank.node"), F.lit(slots))
-        pivots = cut_lineage(open_.groupBy("band", slot.alias("slot")).agg(F.max(F.struct("rank", "size", "at", "root")).alias("p")).select("band", "p"))
-        m = open_.select("band", F.struct("rank", "size", "at", "root").alias("m"))
-        common = F.least(F.col("p.size") - F.col("p.at"), F.col("m.size") - F.col("m.at")) + 1
-        worth = (F.col("p.root") != F.col("m.root")) & (F.col("p.rank") > F.col("m.rank")) & enough(common, F.col("p.size"), F.col("m.size"))
-        pairs = pivots.join(m, "band").filter(worth).select(F.col("p.rank.node").alias("a"), F.col("m.rank.node").alias("b")).distinct()
+        pairs, others = meet_pivots(open_, slots, percent)
         links = cut_lineage(verified_links(cut_lineage(pairs), sets, percent))
         if roots is None or not links.isEmpty():
             edges.append(links)
             roots = connect(reduce(DataFrame.union, edges))
-        rest = open_.drop("root").join(pivots.select("band", F.col("p.rank").alias("rank")), ["band", "rank"], "left_anti")
+        rest = others.drop("root")
         if rare:
             open_, slots = unresolved(rest, roots), slots * 8
         else:

@@ -99,6 +99,19 @@ def test_large_group_of_variants_is_compared_without_all_pairs(spark):
     assert found == dict(enumerate(root))
 
 
+def test_every_two_members_of_a_bucket_meet_over_several_rounds(spark):
+    node = F.col("id").cast("string").cast("binary")
+    members = spark.range(40).select(F.lit(1).alias("band"), F.struct(F.col("id").alias("weight"), node.alias("node")).alias("rank"),
+                                     F.lit(100).alias("size"), F.lit(1).alias("at"), node.alias("root"))
+    met, slots, rounds = [], 1, 0
+    while not members.isEmpty():
+        pairs, members = near_duplicates.meet_pivots(members, slots, 85)
+        met += [tuple(sorted((int(r.a), int(r.b)))) for r in pairs.collect()]
+        slots, rounds = slots * 8, rounds + 1
+    assert rounds > 2
+    assert sorted(met) == list(itertools.combinations(range(40), 2))
+
+
 def test_repeated_passages_match_brute_force(spark, docs):
     texts = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     counts = {}
