@@ -24,7 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop all but one document of every group of near duplicates."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, percent=80)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -262,3 +262,12 @@ def test_pipeline_runs_its_stages_in_order(spark, store):
     assert result.columns == [*docs.columns, "shard_of"]
     # One source keeps its size, so each remaining document is taken once.
     assert sorted(r.doc_id for r in result.collect()) == [0, 1, 2, 3, 4, 6, 7, 8, 9, 10, 11]
+
+
+def test_pipeline_drops_near_copies_from_four_fifths_on(spark, store):
+    base = words(30, 204)
+    near = [w if i not in (20, 60, 100, 140) else "changed" for i, w in enumerate(base)]
+    a, b = shingle_set(" ".join(base)), shingle_set(" ".join(near))
+    assert 0.8 < len(a & b) / len(a | b) < 0.85
+    docs = table(spark, [" ".join(base), " ".join(near)])
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, store).collect()] == [0]
