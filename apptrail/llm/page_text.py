@@ -36,12 +36,14 @@ BAD_WORDS = set("ad ads advert advertisement banner breadcrumb breadcrumbs comme
 class Page(HTMLParser):
     """The elements of a page, parents before children, and its text in order.
 
-    ``texts`` holds (element, block, text): pieces of one block stand on one line.
+    ``texts`` holds (element, block, text): pieces of one block stand on one line. Only ``labelled`` pages, which
+    are generated, have their labels read; other pages may use the same attribute for anything.
     """
 
-    def __init__(self, html: str | None):
+    def __init__(self, html: str | None, labelled: bool = False):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.words, self.labels = ["#page"], [0], [set()], [0]
+        self.labelled = labelled
         self.texts: list[tuple[int, int, str]] = []
         self.open, self.block, self.silent = [0], 0, 0
         self.feed(html or "")
@@ -73,7 +75,7 @@ class Page(HTMLParser):
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         self.words.append(words)
-        self.labels.append(int(values.get(LABEL) or self.labels[self.open[-1]]))
+        self.labels.append(int(self.labelled and values.get(LABEL) or self.labels[self.open[-1]]))
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
             self.silent += tag in SILENT
@@ -155,7 +157,7 @@ def main_text(page: Page, kept: np.ndarray) -> str:
 def train(n_pages: int = 400, seed: int = 0) -> BoostedTrees:
     """Trees fitted to generated pages, whose main text is known by construction."""
     rng = np.random.default_rng(seed)
-    pages = [Page(labelled_page(rng)) for _ in range(n_pages)]
+    pages = [Page(labelled_page(rng), labelled=True) for _ in range(n_pages)]
     return BoostedTrees(rounds=40).fit(np.concatenate([describe(p) for p in pages]), np.concatenate([p.labels for p in pages]).astype(float))
 
 

@@ -237,6 +237,14 @@ def test_main_text_of_pages(spark):
     assert found == {1: "A title\n\nFirst é, line.\n\nSecond one.", 2: "", 3: "", 4: ""}
 
 
+def test_pages_may_use_the_attribute_that_labels_training_pages(spark):
+    html = '<html><head><script data-main="js/main" src="require.js"></script></head><body><p data-main="x">Text.</p></body></html>'
+    assert page_text.Page(html).labels == [0] * len(page_text.Page(html).tags)
+    assert page_text.Page('<p data-main="1">a <b>b</b></p>', labelled=True).labels == [0, 1, 1]
+    pages = spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string")
+    assert page_text.extract_pages(pages, page_text.train(20)).count() == 1
+
+
 def test_decoding_never_returns_to_the_main_text():
     # 1 is main text, 2 below it is not, and 3 below that looks like main text but stays out.
     kept = page_text.decode([0, 0, 1, 2], np.array([0.1, 0.99, 0.01, 0.6]))
