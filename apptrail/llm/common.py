@@ -114,10 +114,11 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mix(h)
 
 
-def small_side(table: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark a stored table for broadcasting if it has at most ``max_rows`` rows; a larger one is
-    left to a shuffled join."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+def small_side(table: DataFrame, entries: Column | None = None, most: int = 100_000) -> DataFrame:
+    """Mark a stored table for broadcasting if it has at most ``most`` rows; a larger one is left to a
+    shuffled join. Where rows hold arrays of any length, ``entries`` says how many entries a row counts for."""
+    n = table.count() if entries is None else table.agg(F.sum(entries)).first()[0] or 0
+    return F.broadcast(table) if n <= most else table
 
 
 def with_maybe(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

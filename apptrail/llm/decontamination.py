@@ -33,22 +33,36 @@ def fingerprints(words: np.ndarray, short_lengths: frozenset[int] = frozenset())
     return np.unique(np.concatenate(kept)).view(np.int64) if kept else np.empty(0, np.int64)
 
 
-def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """Items with their word hashes and fingerprints; items without words are left out. An item shorter
-    than a window has one fingerprint, its whole sequence."""
+def passages(words: np.ndarray) -> set[tuple[int, bytes]]:
+    """The fingerprints of an item, each with the words of the windows that keep it: 20 at most, as they share a run.
+
+    An item shorter than a window has one fingerprint, its whole sequence.
+    """
+    if len(words) < WINDOW_WORDS:
+        return {(int(h), words.tobytes()) for h in gram_hashes(words, len(words)).view(np.int64)} if len(words) else set()
+    grams = gram_hashes(words, RUN_WORDS)
+    runs = np.lib.stride_tricks.sliding_window_view(grams, WINDOW_WORDS - RUN_WORDS + 1)
+    kept = runs.argmin(axis=1) + np.arange(len(runs))
+    first = np.flatnonzero(np.diff(kept, prepend=-1))
+    ends = np.append(first[1:], len(kept)) - 1 + WINDOW_WORDS
+    return {(int(h), words[i:j].tobytes()) for h, i, j in zip(grams[kept[first]].view(np.int64), first, ends)}
+
+
+def benchmark_passages(benchmark: DataFrame) -> DataFrame:
+    """One row for each passage of each item: ``item_id``, ``print`` and ``words``, the hashes of its words. However
+    long an item is, its rows stay short. Items without words have none."""
     def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = [word_hashes(t, ALPHANUMERIC_WORDS) for t in batch["text"]]
-            prints = [fingerprints(w) if len(w) >= WINDOW_WORDS else gram_hashes(w, len(w)).view(np.int64) for w in words]
-            out = pd.DataFrame({"item_id": batch["item_id"], "words": [w.view(np.int64) for w in words], "prints": prints})
-            yield out[out["words"].str.len() > 0]
+            for item_id, text in zip(batch["item_id"], batch["text"]):
+                rows = [(item_id, h, np.frombuffer(w, np.int64)) for h, w in passages(word_hashes(text, ALPHANUMERIC_WORDS))]
+                yield pd.DataFrame(rows, columns=["item_id", "print", "words"])
 
     texts = benchmark.select(F.col("item_id").cast("string"), "text")
-    return cut_lineage(texts.mapInPandas(prepare, "item_id string, words array<bigint>, prints array<bigint>"))
+    return cut_lineage(texts.mapInPandas(prepare, "item_id string, print bigint, words array<bigint>"))
 
 
 def candidate_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """For each document that shares a fingerprint with an item: the items it shares one with."""
+    """For each document that shares fingerprints with items: the items' passages that have them."""
     lengths = items.select(F.size("words").alias("n")).filter(F.col("n") < WINDOW_WORDS).distinct().collect()
     short = frozenset(r["n"] for r in lengths)
 
@@ -60,23 +74,23 @@ def candidate_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     kind = dict(docs.dtypes)["doc_id"]
     keyed = docs.select(F.col("doc_id").alias("doc"), text_key(F.col("text")).alias("key"), "text")
     prints = keyed.mapInPandas(winnow, f"doc {kind}, key bigint, prints array<bigint>")
-    of_items = small_side(cut_lineage(items.select("item_id", "words", F.explode("prints").alias("print"))))
-    shared = prints.select("doc", "key", F.explode("prints").alias("print")).join(of_items, "print").select("doc", "key", "item_id", "words")
+    shared = prints.select("doc", "key", F.explode("prints").alias("print")).join(small_side(items), "print").select("doc", "key", "item_id", "words")
     found = shared.distinct().groupBy("doc", "key").agg(F.collect_list(F.struct("item_id", "words")).alias("items"))
     return cut_lineage(found)
 
 
-def word_hits(words: np.ndarray, item_words: list[np.ndarray]) -> tuple[np.ndarray, list[bool]]:
-    """Which words lie in an occurrence of any item's window, and which items occur."""
-    edges, occurs, grams = np.zeros(len(words) + 1, np.int64), [], {}
-    for item in item_words:
-        n = min(WINDOW_WORDS, len(item))
-        if n not in grams:
-            grams[n] = gram_hashes(words, n)
-        starts = np.flatnonzero(np.isin(grams[n], gram_hashes(item, n)))
+def word_hits(words: np.ndarray, passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Which words lie in an occurrence of any passage's window, and which passages have a window that occurs."""
+    edges, occurs = np.zeros(len(words) + 1, np.int64), np.zeros(len(passages), bool)
+    lengths = np.array([min(WINDOW_WORDS, len(p)) for p in passages], np.int64)
+    for n in np.unique(lengths).tolist():
+        grams, which = gram_hashes(words, n), np.flatnonzero(lengths == n)
+        windows = [gram_hashes(passages[i], n) for i in which]
+        owner, windows = np.repeat(which, [len(w) for w in windows]), np.concatenate(windows)
+        occurs[owner[np.isin(windows, grams)]] = True
+        starts = np.flatnonzero(np.isin(grams, windows))
         np.add.at(edges, starts, 1)
         np.add.at(edges, starts + n, -1)
-        occurs.append(len(starts) > 0)
     return np.cumsum(edges[:-1]) > 0, occurs
 
 
@@ -89,7 +103,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits; repeated item ids count once, and an item without an id adds hits but no id. An
     empty benchmark hits nothing.
     """
-    candidates = small_side(candidate_items(docs, benchmark_items(benchmark)))
+    candidates = small_side(candidate_items(docs, benchmark_passages(benchmark)), F.size("items"))
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -152,6 +152,17 @@ def test_contamination_counts_words_in_benchmark_windows(spark):
     assert [r.doc_id for r in decontamination.drop_contaminated(table(spark, texts), benchmark).orderBy("doc_id").collect()] == [1, 3, 4, 5]
 
 
+def test_long_benchmark_items_are_matched_by_bounded_passages(spark):
+    item = words(21, 3000)
+    benchmark = spark.createDataFrame([("long", " ".join(item)), ("same", "a " * 500)], "item_id string, text string")
+    rows = decontamination.benchmark_passages(benchmark).collect()
+    assert max(len(r.words) for r in rows) <= 20
+    assert sum(r.item_id == "same" for r in rows) < 10
+    texts = [" ".join(item), " ".join(words(22, 40) + item[1000:1013] + words(23, 40)), " ".join(item[50:62]), "a " * 13]
+    found = {r.doc_id: (r.n_hit, r.n_items) for r in decontamination.find_contamination(table(spark, texts), benchmark).collect()}
+    assert found == {0: (3000, 1), 1: (13, 1), 2: (0, 0), 3: (13, 1)}
+
+
 def test_quality_rules_count_and_judge(spark):
     clean = [" ".join(words(i, 80)) for i in range(20)]
     junk = [" ".join(w + "***" for w in words(i, 80)) for i in range(20, 26)]
