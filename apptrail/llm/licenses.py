@@ -33,10 +33,24 @@ SENTENCES = (
     ("gpl-2", "This work is licensed under the GNU General Public License, version 2."),
     ("gpl-3-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("gpl-2-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("lgpl-3-or-later", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("lgpl-2.1-or-later", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("lgpl-2-or-later", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("agpl-3-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("lgpl-3", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("lgpl-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("agpl-3", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("cc0", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide."),
+    ("cc0", "Licensed under CC0 1.0."),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("boost", "Distributed under the Boost Software License, Version 1.0."),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("cc-by", "Licensed under CC BY 4.0."),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
+    ("cc-by-nd", "Licensed under CC BY-ND 4.0."),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0."),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0."),
 )
 
 # The licence that a sequence of sentences makes up. The first rule that fits wins, so longer ones come first.
@@ -54,14 +68,27 @@ RULES = (
     ("GPL-2.0-only", ("gpl-2",)),
     ("GPL-3.0-or-later", ("gpl-3-or-later",)),
     ("GPL-2.0-or-later", ("gpl-2-or-later",)),
+    ("LGPL-3.0-or-later", ("lgpl-3-or-later",)),
+    ("LGPL-2.1-or-later", ("lgpl-2.1-or-later",)),
+    ("LGPL-2.0-or-later", ("lgpl-2-or-later",)),
+    ("AGPL-3.0-or-later", ("agpl-3-or-later",)),
+    ("LGPL-3.0-only", ("lgpl-3",)),
+    ("LGPL-2.1-only", ("lgpl-2.1",)),
+    ("AGPL-3.0-only", ("agpl-3",)),
+    ("CC0-1.0", ("cc0",)),
+    ("Unlicense", ("unlicense",)),
+    ("BSL-1.0", ("boost",)),
     ("MPL-2.0", ("mpl-2",)),
     ("CC-BY-4.0", ("cc-by",)),
     ("CC-BY-SA-4.0", ("cc-by-sa",)),
     ("CC-BY-NC-4.0", ("cc-by-nc",)),
+    ("CC-BY-ND-4.0", ("cc-by-nd",)),
+    ("CC-BY-NC-SA-4.0", ("cc-by-nc-sa",)),
+    ("CC-BY-NC-ND-4.0", ("cc-by-nc-nd",)),
 )
 
-# Every known sentence has one of these, so other sentences need no look-up.
-SIGNS = re.compile("licen|permission|redistribut|copyright", re.IGNORECASE)
+# Every known sentence has one of these before its first stop, so other sentences need no look-up.
+SIGNS = re.compile("licen|permission|redistribut|copyright|free software|public domain", re.IGNORECASE)
 
 
 def normalise(sentence: str) -> str:
@@ -74,18 +101,43 @@ def normalise(sentence: str) -> str:
 KNOWN = {normalise(text): name for name, text in SENTENCES}
 
 
+# What a known sentence may begin with, up to each of its words.
+BEGINNINGS = {known[: m.start()] for known in KNOWN for m in re.finditer(" ", known)}
+
+
+def known_sentence(first: str, parts: Sequence[str], at: int) -> tuple[str | None, int]:
+    """The longest known sentence made of ``first`` and the parts from ``at`` on, and where the text goes on.
+
+    Known sentences may hold stops themselves ("free software: you can", "v. 2.0").
+    """
+    found, words = (None, at), normalise(first)
+    while True:
+        if words in KNOWN:
+            found = (KNOWN[words], at)
+        if words not in BEGINNINGS or at == len(parts):
+            return found
+        first, at = f"{first} {parts[at]}", at + 1
+        words = normalise(first)
+
+
 def sentence_ids(text: str | None) -> list[str]:
     """The identifiers of the known sentences of a text, in order.
 
     A sentence may be wrapped over several lines; a line that ends without a full stop may also be a
     sentence by itself.
     """
-    found = []
-    for part in re.split(r"(?<=[.!?:;])\s+|\n\s*\n", text or ""):
+    parts, found, at = re.split(r"(?<=[.!?:;])\s+|\n\s*\n", text or ""), [], 0
+    while at < len(parts):
+        part, at = parts[at], at + 1
         if not SIGNS.search(part):
             continue
-        whole = KNOWN.get(normalise(part))
-        found += [whole] if whole else [k for k in (KNOWN.get(normalise(line)) for line in part.split("\n")) if k]
+        whole, end = known_sentence(part, parts, at)
+        if not whole:
+            *lines, last = part.split("\n")
+            found += [k for k in (KNOWN.get(normalise(line)) for line in lines) if k]
+            whole, end = known_sentence(last, parts, at) if lines else (None, at)
+        found += [whole] if whole else []
+        at = end
     return found
 
 

@@ -236,6 +236,13 @@ def test_licence_sentences_and_rules(spark):
     found = {r.doc_id: r.licences for r in licenses.find_licences(table(spark, texts)).collect()}
     assert found == {0: ["MIT"], 1: ["Apache-2.0"], 2: [], 3: [], 4: []}
     assert all(licenses.SIGNS.search(text) or name in ("apache-copy", "cc-by") for name, text in licenses.SENTENCES)
+    for name, text in licenses.SENTENCES:
+        wrapped = re.sub(r"(.{30}\S*) ", r"\1\n * ", text)
+        for written in (text, f"Some prose. {text}\nMore prose.", f"/*\n * {wrapped}\n */", f"Copyright (C) 2020 A. Name\n{text}\nMore prose."):
+            assert licenses.sentence_ids(written) == [name], written
+    assert {name for name, _ in licenses.SENTENCES} == {name for _, rule in licenses.RULES for name in rule}
+    mozilla = "This Source Code Form is subject to the terms of the Mozilla Public License, v. "
+    assert [licenses.match_rules(licenses.sentence_ids(mozilla + v)) for v in ("2.0. If a copy", "1.1. If a copy")] == [["MPL-2.0"], []]
     assert licenses.match_rules(["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse", "mit-name"]) == ["BSD-3-Clause", "MIT"]
 
 
