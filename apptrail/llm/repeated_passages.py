@@ -6,7 +6,8 @@ window's smallest 100-byte hash. Equal windows choose equal suffixes, and a suff
 bytes are unique needs no sorting. The rest are sorted where they lie, cut into key ranges, and sent
 as front-coded runs: each suffix carries only the bytes by which it differs from the one before. A
 loser tree merges the runs of a range and starts every comparison after the prefix already known to be
-shared. Suffixes that begin alike then stand together, and their windows are compared.
+shared. Suffixes that begin alike then stand together, and their windows are compared. Where very many
+begin alike, their windows are counted by hash over the whole cluster instead.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apptrail.functions.lineage import cut_lineage
-from apptrail.llm.common import POWERS, mix, text_key
+from apptrail.llm.common import POWERS, mix, small_side, text_key, with_maybe
 from apptrail.sources.tables import read_table
 
 WINDOW = 400
 HEAD = 100
 LAST = np.uint64(0xFFFFFFFF)
+# Up to so many suffixes that begin alike are compared in one task, at about 10 KB each.
+MOST_ALIKE = 2000
 
 Suffix = tuple[bytes, bytes, int, int]  # text from the anchor on, text before it, text key, first window
 
@@ -201,6 +204,27 @@ def merge_runs(runs: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["key", "start", "end"])
 
 
+def common_repeats(texts: DataFrame) -> DataFrame:
+    """The repeated windows of the ``common`` marks of ``texts``, as ``key``, ``start`` and ``end``.
+
+    Equal windows are counted before the shuffle, so no task holds all suffixes that begin alike.
+    """
+    def hash_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for key, text, marks in zip(batch["key"], batch["text"], batch["common"]):
+                raw = np.frombuffer(as_bytes(text), np.uint8)
+                rows += [(key, m["first"], rolling_hashes(raw[m["first"] : m["last"] + WINDOW], WINDOW).view(np.int64)) for m in marks]
+            yield pd.DataFrame(rows, columns=["key", "first", "windows"])
+
+    stored = cut_lineage(texts.filter(F.size("common") > 0).select("key", "text", "common").mapInPandas(hash_windows, "key bigint, first bigint, windows array<bigint>"))
+    windows = stored.select("key", "first", F.posexplode("windows").alias("at", "window"))
+    again = cut_lineage(windows.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window"))
+    found = with_maybe(windows, again, "window").filter("maybe").join(small_side(again), "window")
+    start = F.col("first") + F.col("at")
+    return found.select("key", start.alias("start"), (start + WINDOW).alias("end"))
+
+
 def find_repeats(docs: DataFrame, parts: int | None = None) -> DataFrame:
     """The stretches of every text that are covered by repeated windows: ``key`` (the text's hash) and
     ``spans``, an array of ``start`` and ``end`` bytes that may overlap."""
@@ -215,19 +239,24 @@ def find_repeats(docs: DataFrame, parts: int | None = None) -> DataFrame:
     chosen = keyed.mapInPandas(choose, "key bigint, heads array<bigint>, starts array<bigint>, firsts array<bigint>, lasts array<bigint>")
     mark = F.explode(F.arrays_zip(F.col("heads").alias("head"), F.col("starts").alias("start"), F.col("firsts").alias("first"), F.col("lasts").alias("last")))
     marks = cut_lineage(chosen.select("key", mark.alias("m")).select("key", "m.*"))
-    twice = marks.groupBy("head").agg(F.count("*").alias("n")).filter("n > 1").select("head")
-    marked = cut_lineage(marks.join(twice, "head").groupBy("key").agg(F.collect_set(F.struct("start", "first", "last")).alias("marks")))
+    twice = marks.groupBy("head").agg(F.count("*").alias("n")).filter("n > 1")
+    mark, alike = F.struct("start", "first", "last"), F.col("n") <= MOST_ALIKE
+    marked = cut_lineage(marks.join(twice, "head").groupBy("key").agg(
+        F.collect_set(F.when(alike, mark)).alias("marks"), F.collect_set(F.when(~alike, mark)).alias("common")))
     parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = keyed.join(marked, "key")
     # Key ranges from a sample of suffix heads; they only balance the load.
-    sample = marked.orderBy(F.xxhash64("key")).limit(20 * parts).select("key", F.get("marks", F.lit(0))["start"].alias("start"))
+    sample = marked.filter(F.size("marks") > 0).orderBy(F.xxhash64("key")).limit(20 * parts).select("key", F.get("marks", F.lit(0))["start"].alias("start"))
     head = F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, F.lit(HEAD)).alias("head")
     heads = sorted(bytes(r["head"]) for r in keyed.join(F.broadcast(sample), "key").select(head).distinct().collect())
     splitters = heads[:: max(1, len(heads) // parts)][1:]
-    runs = cut_lineage(sorted_runs(texts, splitters))
+    runs = cut_lineage(sorted_runs(texts.select("key", "text", "marks"), splitters))
     merged = runs.filter("part >= 0").groupBy("part").applyInPandas(merge_runs, "key bigint, start bigint, end bigint")
     local = runs.filter("part < 0").select(F.explode(F.arrays_zip("keys", "firsts", "ends")).alias("s")).select("s.*").toDF("key", "start", "end")
-    return merged.union(local).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    found = merged.union(local)
+    if not marked.filter(F.size("common") > 0).isEmpty():
+        found = found.union(common_repeats(texts))
+    return found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -112,7 +112,11 @@ def test_every_two_members_of_a_bucket_meet_over_several_rounds(spark):
     assert sorted(met) == list(itertools.combinations(range(40), 2))
 
 
-def test_repeated_passages_match_brute_force(spark, docs):
+@pytest.mark.parametrize("most_alike", [2000, 2, 0])
+def test_repeated_passages_match_brute_force(spark, docs, monkeypatch, most_alike):
+    monkeypatch.setattr(repeated_passages, "MOST_ALIKE", most_alike)
+    footer = " ".join(words(40, 70))
+    docs = docs.union(table(spark, [" ".join(words(41 + i, 60)) + footer + " ".join(words(51 + i, 60)) for i in range(6)]))
     texts = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     counts = {}
     for _, raw in texts:
