@@ -5,8 +5,8 @@ and a weighted failure arc to the state without its oldest word. One pass over a
 to right, carries the state along and adds up the weights, which are log10 probabilities.
 
 The automaton of a large corpus fits no worker. The texts are therefore stored in blocks of a bounded number of
-words. Each block asks once for the corpus count of each of its distinct n-grams, builds the part of the automaton
-that its own texts can reach, and scores them with it.
+words. Each block sends its distinct n-grams, in compressed lists, to where their corpus counts are added up. With
+the counts that come back it builds the part of the automaton that its own texts can reach, and scores them with it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apptrail.functions.lineage import cut_lineage
@@ -27,14 +27,26 @@ from apptrail.sources.tables import read_table
 # Marks beside the words: the start of a text gives context only, its end is a token.
 START, END = np.array([3, 5], np.uint64)
 
-BLOCK_TOKENS = 1 << 22
+BLOCK_TOKENS = 1 << 21
+SHARD_GRAMS = 1 << 21
 LANE_TOKENS = 4096
 PIECE_CHARS = 1 << 22
-ROWS_PER_BATCH = 1 << 18
 
 WHITE = re.compile(r"[\x20\x09-\x0D]")
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, compressed by place: small ones cost little."""
+    places = np.ascontiguousarray(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(places, codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    places = np.frombuffer(pa.decompress(packed[8:], 8 * size, codec="zstd", asbytes=True), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(places.T).view(np.int64).ravel()
+
+
 def token_pieces(text: str | None, size: int = PIECE_CHARS) -> Iterator[np.ndarray]:
     """The hashed tokens of a text, a start mark first and an end mark last. Long texts come in several pieces,
     cut at white space, so that hashing needs little memory."""
@@ -50,20 +62,23 @@ def token_pieces(text: str | None, size: int = PIECE_CHARS) -> Iterator[np.ndarr
 
 def _block_schema(doc_id: pa.DataType) -> pa.Schema:
     return pa.schema([("block", pa.int64()), ("row", pa.list_(pa.int64())), ("doc_id", pa.list_(doc_id)), ("trained", pa.list_(pa.bool_())),
-                      ("size", pa.list_(pa.int32())), ("context", pa.list_(pa.int32())), ("words", pa.binary()), ("stream", pa.binary())])
+                      ("size", pa.list_(pa.int32())), ("context", pa.list_(pa.int32())), ("tokens", pa.int64()), ("words", pa.binary()), ("stream", pa.binary())])
 
 
 def text_blocks(docs: DataFrame, trained, order: int, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Store the texts as blocks: their distinct words, the token sequence as word numbers, and its division into
     texts. A text that fills its block goes on in the next one, which repeats the last ``order - 1`` tokens as context."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
         parts, filled, blocks, row, schema = [], 0, 0, 0, None
 
         def flush() -> pa.RecordBatch:
             rows, ids, learnt, context, tokens = zip(*parts)
-            words, stream = np.unique(np.concatenate(tokens), return_inverse=True)
-            values = [task + blocks, rows, ids, learnt, [len(t) for t in tokens], context, words.tobytes(), stream.astype(np.int32).tobytes()]
+            words, stream, uses = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+            frequent_first = np.argsort(-uses, kind="stable")
+            number = np.empty(len(words), np.int64)
+            number[frequent_first] = np.arange(len(words))
+            values = [task + blocks, rows, ids, learnt, [len(t) for t in tokens], context, len(stream), words[frequent_first].tobytes(), pack(number[stream])]
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
 
         for batch in batches:
@@ -85,8 +100,8 @@ def text_blocks(docs: DataFrame, trained, order: int, block_tokens: int = BLOCK_
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return cut_lineage(docs.select("doc_id", "text", trained.alias("trained")).mapInArrow(
-        pack, f"block bigint, row array<bigint>, doc_id array<{kind}>, trained array<boolean>, size array<int>, context array<int>, "
-              "words binary, stream binary"))
+        fill, f"block bigint, row array<bigint>, doc_id array<{kind}>, trained array<boolean>, size array<int>, context array<int>, "
+              "tokens bigint, words binary, stream binary"))
 
 
 class Grams:
@@ -94,7 +109,7 @@ class Grams:
     how often the block's training texts hold it, ``before`` is the n-gram without its last word, ``after`` the one without its first."""
 
     def __init__(self, block: dict, order: int):
-        self.words, stream = np.frombuffer(block["words"], np.uint64), np.frombuffer(block["stream"], np.int32).astype(np.int64)
+        self.words, stream = np.frombuffer(block["words"], np.uint64), unpack(block["stream"])
         sizes, self.context = np.array(block["size"], np.int64), np.array(block["context"], np.int64)
         self.starts = np.cumsum(sizes) - sizes
         self.ends = self.starts + sizes
@@ -117,6 +132,12 @@ class Grams:
             self.key.append(mix(self.key[-1][before] * np.uint64(MULTIPLIER) + self.words[word] + np.uint64(n)))
             self.count.append(np.bincount(number[counted[there]], minlength=len(code)))
 
+    def shards(self, n: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams of length ``n`` in the order of their keys, and where each of ``shards`` equal key ranges begins and ends."""
+        order = np.argsort(self.key[n - 1])
+        bounds = [(i << 64) // shards for i in range(1, shards)]
+        return order, np.concatenate([[0], np.searchsorted(self.key[n - 1][order], np.array(bounds, np.uint64)), [len(order)]]).astype(np.int64)
+
 
 class Automaton:
     """The part of the model that one block can reach. State 0 has no context and an arc for every word; then come the
@@ -196,37 +217,53 @@ def score_texts(docs: DataFrame, trained, order: int = 2, prior: float = 16.0, b
     """
     blocks = text_blocks(docs, F.coalesce(trained, F.lit(False)), order, block_tokens)
 
-    def known_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in batch.to_pylist():
-                grams = Grams(block, 1)
-                learnt = (grams.count[0] > 0) & (grams.words != START)
-                yield pa.RecordBatch.from_arrays([grams.words[learnt].view(np.int64), grams.count[0][learnt]], ["key", "n"])
+    tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
+    shards = -(-tokens // SHARD_GRAMS) or 1
 
-    def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.to_pylist():
                 grams = Grams(block, order)
-                keys, counts = np.concatenate(grams.key).view(np.int64), np.concatenate(grams.count)
-                for i in range(0, len(keys), ROWS_PER_BATCH):
-                    part = slice(i, i + ROWS_PER_BATCH)
-                    size = len(keys[part])
-                    yield pa.RecordBatch.from_arrays([keys[part], np.full(size, block["block"]), np.arange(i, i + size, dtype=np.int32), counts[part].astype(np.int32)],
-                                                     ["key", "block", "gram", "n"])
-
-    words = blocks.mapInArrow(known_words, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-    kinds, total = words.agg(F.count("key"), F.coalesce(F.sum("n"), F.lit(0))).first()
-
-    # A block knows its own counts, so only those that other blocks change travel back. A key has one row per block at most.
-    asked = blocks.mapInArrow(requests, "key bigint, block bigint, gram int, n int")
-    counts = asked.withColumn("total", F.sum("n").over(Window.partitionBy("key"))).filter("total != n").select("block", "gram", "total")
+                for n in range(1, order + 1):
+                    by_key, edges = grams.shards(n, shards)
+                    keys, counts = grams.key[n - 1][by_key], grams.count[n - 1][by_key]
+                    rows = [(i, pack(np.diff(keys[a:b], prepend=np.uint64(0))), pack(counts[a:b]))
+                            for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
+                    shard, packed, own = zip(*rows) if rows else ([], [], [])
+                    size = len(shard)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([n] * size, pa.int32()), pa.array(shard, pa.int32()), pa.array([block["block"]] * size, pa.int64()),
+                         pa.array(packed, pa.binary()), pa.array(own, pa.binary())], ["n", "shard", "block", "keys", "counts"])
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        """Sum the counts of each n-gram of a shard. A block knows its own counts, so it hears only of those that others change."""
+        keys = [np.cumsum(unpack(k).view(np.uint64)) for k in asked["keys"].to_pylist()]
+        own = [unpack(c) for c in asked["counts"].to_pylist()]
+        kinds, number = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.zeros(len(kinds), np.int64)
+        np.add.at(totals, number, np.concatenate(own))
+        places, changed = [], []
+        for mine, at in zip(own, np.split(number, np.cumsum([len(k) for k in keys])[:-1])):
+            other = np.flatnonzero(totals[at] != mine)
+            places.append(pack(np.diff(other, prepend=0)))
+            changed.append(pack(totals[at[other]]))
+        learnt = (totals > 0) & (kinds != START) & (asked["n"][0].as_py() == 1)
+        first = np.arange(len(own)) == 0
+        return pa.table({"n": asked["n"], "shard": asked["shard"], "block": asked["block"], "places": pa.array(places, pa.binary()),
+                         "totals": pa.array(changed, pa.binary()), "kinds": first * learnt.sum(), "tokens": first * totals[learnt].sum()})
+
+    asked = blocks.mapInArrow(ask, "n int, shard int, block bigint, keys binary, counts binary")
+    counts = cut_lineage(asked.groupBy("n", "shard").applyInArrow(
+        add_up, "n int, shard int, block bigint, places binary, totals binary, kinds bigint, tokens bigint"))
+    kinds, total = counts.agg(F.coalesce(F.sum("kinds"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         block = left.to_pylist()[0]
         grams = Grams(block, order)
-        totals = np.concatenate(grams.count)
-        totals[right["gram"].to_numpy()] = right["total"].to_numpy()
-        totals = np.split(totals, np.cumsum([len(c) for c in grams.count])[:-1])
+        totals, sorted_grams = grams.count, [grams.shards(n, shards) for n in range(1, order + 1)]
+        for row in right.to_pylist():
+            by_key, edges = sorted_grams[row["n"] - 1]
+            totals[row["n"] - 1][by_key[edges[row["shard"]] + np.cumsum(unpack(row["places"]))]] = unpack(row["totals"])
         seen, tokens = totals[0][grams.at[0]], grams.is_token
         text = np.repeat(np.arange(len(grams.starts)), grams.ends - grams.starts)[tokens]
         per_text = lambda values: np.bincount(text, values, minlength=len(grams.starts))
@@ -238,7 +275,7 @@ def score_texts(docs: DataFrame, trained, order: int = 2, prior: float = 16.0, b
                          "base_score": base, "score": scores})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
+    scored = blocks.groupBy("block").cogroup(counts.drop("kinds", "tokens").groupBy("block")).applyInArrow(
         score, f"row bigint, doc_id {kind}, trained boolean, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"), F.first("trained").alias("trained"), *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")],
