@@ -27,8 +27,8 @@ from apptrail.sources.tables import read_table
 # Marks beside the words: the start of a text gives context only, its end is a token.
 START, END = np.array([3, 5], np.uint64)
 
-BLOCK_TOKENS = 1 << 21
-SHARD_GRAMS = 1 << 21
+BLOCK_TOKENS = 1 << 20
+SHARD_GRAMS = 1 << 20
 LANE_TOKENS = 4096
 PIECE_CHARS = 1 << 22
 
@@ -83,8 +83,8 @@ def text_blocks(docs: DataFrame, trained, order: int, block_tokens: int = BLOCK_
 
         for batch in batches:
             schema = schema or _block_schema(batch.schema.field("doc_id").type)
-            for doc_id, text, learn in zip(*(c.to_pylist() for c in batch.columns)):
-                last = None
+            for row_values in zip(*batch.columns):
+                (doc_id, text, learn), last = (v.as_py() for v in row_values), None
                 for tokens in token_pieces(text):
                     if last is not None:
                         tokens = np.concatenate([last, tokens])
