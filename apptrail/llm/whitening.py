@@ -58,6 +58,7 @@ def refine(a: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     vectors = vectors + vectors @ (np.eye(len(a), dtype=EXTENDED) - vectors.T @ vectors) / 2
     excess = np.eye(len(a), dtype=EXTENDED) - vectors.T @ vectors
     seen = vectors.T @ (a @ vectors)
+    excess, seen = (excess + excess.T) / 2, (seen + seen.T) / 2  # rounding differs between the halves
     values = np.diag(seen) / (1 - np.diag(excess))
     norm = lambda m: np.sqrt((m * m).sum())
     gap = 2 * (norm(seen - np.diag(values)) + norm(a) * norm(excess))
