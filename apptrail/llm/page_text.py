@@ -49,6 +49,10 @@ class Page(HTMLParser):
         self.feed(html or "")
         self.close()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![...`` of any kind is a comment up to the next ``>``, as in browsers."""
+        return self.parse_bogus_comment(i, report)
+
     def pop_to(self, at: int) -> None:
         for node in self.open[at:]:
             self.silent -= self.tags[node] in SILENT

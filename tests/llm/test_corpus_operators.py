@@ -267,6 +267,21 @@ def test_pages_may_use_the_attribute_that_labels_training_pages(spark):
     assert page_text.extract_pages(pages, page_text.train(20)).count() == 1
 
 
+@pytest.mark.parametrize("odd", ["<![foo bar]>", "<![1]>", "<![ if x]>", "<![endif]>", "<![if !IE]>", "<!x>", "<!>", "</>", "<?php x ?>"])
+def test_odd_declarations_are_skipped(odd):
+    page = page_text.Page(f"<p>one{odd}two</p>")
+    assert "".join(t for _, _, t in page.texts) == "onetwo"
+
+
+def test_any_markup_is_read():
+    rng = random.Random(3)
+    bits = ["<!", "<![", "<!--", "-->", "]>", "]]>", "CDATA[", "<", ">", "</", "p", "&#", "&#x110000;", "&amp", '"', "'", "=", " ", "<?", "?>", "x", "\0",
+            "<script>", "</script", "<title", "<textarea>", "<!doctype", "<plaintext>", "é"]
+    for _ in range(20_000):
+        page = page_text.Page("".join(rng.choice(bits) for _ in range(rng.randrange(12))))
+        assert len(page_text.describe(page)) == len(page.tags)
+
+
 def test_decoding_never_returns_to_the_main_text():
     # 1 is main text, 2 below it is not, and 3 below that looks like main text but stays out.
     kept = page_text.decode([0, 0, 1, 2], np.array([0.1, 0.99, 0.01, 0.6]))
