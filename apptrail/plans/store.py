@@ -123,3 +123,12 @@ def read_live(spark: SparkSession, path: str, schema: T.StructType, partition_co
         return spark.read.schema(schema).parquet(f"{path}/{RUN}={manifest.agg(F.max(RUN)).first()[0]}")
     latest = manifest.groupBy(*parts).agg(F.max(RUN).alias(RUN))
     return spark.read.schema(full).parquet(path).join(latest, [*parts, RUN], "left_semi").drop(RUN)
+
+
+def read_snapshots(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The current rows of several tables without partition columns, together. Nothing else is listed or read."""
+    folders = {path.rsplit("/", 1)[-1]: path for path in paths}
+    table = F.regexp_extract(F.col("_metadata.file_path"), f"([^/]+)/{MANIFEST}/", 1)
+    manifests = spark.read.schema(f"{RUN} string").parquet(*[f"{path}/{MANIFEST}" for path in paths])
+    runs = manifests.select(table.alias("name"), RUN).groupBy("name").agg(F.max(RUN).alias(RUN)).collect()
+    return spark.read.schema(schema).parquet(*[f"{folders[r['name']]}/{RUN}={r[RUN]}" for r in runs])

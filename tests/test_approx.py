@@ -57,6 +57,7 @@ def test_approx_dwell_quantiles_within_rank_error(spark, scale):
 
 def test_login_heatmap_grid_matches_brute_force(spark):
     import collections
+    from decimal import Decimal
     from apptrail.sources import feed
 
     table = read_table(spark, data_dir("sf0.01"), "message_feed")
@@ -66,7 +67,7 @@ def test_login_heatmap_grid_matches_brute_force(spark):
     for r in lines:
         if r.login_time is None or r.lng is None or r.lat is None or math.isnan(r.lng) or math.isnan(r.lat):
             continue
-        cell = (r.login_time.replace(minute=0, second=0), math.floor(r.lng / 0.01), math.floor(r.lat / 0.01))
+        cell = (r.login_time.replace(minute=0, second=0), *(math.floor(Decimal(str(c)) / Decimal("0.01")) for c in (r.lng, r.lat)))
         counts[cell] += 1
         want[cell].add(r.user_id)
     got = {(r.hour, r.lng_cell, r.lat_cell): (r.logins, r.users) for r in feed.login_heatmap_grid(table).collect()}
