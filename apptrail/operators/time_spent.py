@@ -84,8 +84,8 @@ def lifetime_bootstrap(session_lines: DataFrame, members: DataFrame, start, end,
 def daily_member_counts(session_lines: DataFrame, members: DataFrame, start, end, cap: int, id_len: int | None,
                         over_midnight: bool = False) -> DataFrame:
     """Per (day, known member): sessions with both ends on that day of ``[start, end)`` and their
-    capped seconds. One pass serves any number of days. With ``over_midnight``, a session that ends on a
-    later day than it began counts too, on the day it ends."""
+    capped seconds. One pass serves any number of days. With ``over_midnight``, a session that touches two
+    days counts too, on the later one."""
     first, last = as_date(start), as_date(end)
     sessions = session_log_ingest(session_lines).filter(
         in_window("enter_ts", first, last) & in_window("exit_ts", first, last)
@@ -93,7 +93,7 @@ def daily_member_counts(session_lines: DataFrame, members: DataFrame, start, end
     )
     if id_len is not None:
         sessions = sessions.filter(F.length("user_id") == id_len)
-    counts = sessions.groupBy(F.to_date("exit_ts").alias("day"), "user_id").agg(
+    counts = sessions.groupBy(F.to_date(F.greatest("enter_ts", "exit_ts")).alias("day"), "user_id").agg(
         F.count(F.lit(1)).alias("session_count"),
         F.sum(capped_seconds(seconds_between("enter_ts", "exit_ts"), cap)).cast("long").alias("seconds"),
     )

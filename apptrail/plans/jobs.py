@@ -18,6 +18,7 @@ from apptrail import DEFAULT_AS_OF
 from apptrail.functions.lineage import cached
 from apptrail.functions.timecols import as_date
 from apptrail.operators import lifecycle, navigation, recommend, retention, tags, time_spent, usage
+from apptrail.plans.change_log import ChangeLog
 from apptrail.plans.store import dataset_exists, has_table, new_run_id, read_live, write_run
 from apptrail.sources import logs
 from apptrail.sources.tables import read_table
@@ -69,53 +70,57 @@ LIFETIME_AUDIT = T.StructType([
 ])
 
 
-LIFETIME_END = T.StructType([T.StructField("end", T.DateType())])
-
-
 def _now() -> F.Column:
     return F.localtimestamp().cast("timestamp_ntz")
 
 
-def lifetime_table(spark, store) -> DataFrame | None:
-    path = f"{store}/lifetime"
-    return read_live(spark, path, LIFETIME_AUDIT) if has_table(spark, path) else None
+def _lifetime_log(spark, store) -> ChangeLog:
+    return ChangeLog(spark, f"{store}/lifetime_log", LIFETIME_AUDIT, "user_id")
 
 
-def _lifetime_end(spark, store) -> dt.date | None:
-    """The first day that the stored lifetime counters do not cover."""
-    path = f"{store}/lifetime_end"
-    return read_live(spark, path, LIFETIME_END).first()["end"] if has_table(spark, path) else None
+def lifetime_table(spark, store) -> DataFrame | None:
+    log = _lifetime_log(spark, store)
+    head = log.head()
+    return log.rows(head) if head else None
 
 
-def _set_lifetime_end(spark, store, end: dt.date) -> None:
-    write_run(spark.createDataFrame([(end,)], LIFETIME_END), f"{store}/lifetime_end")
+def _stamp(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Give rows their audit times. Members already stored keep their creation time, and rows that say the same as
+    the ``stored`` one keep their update time too."""
+    if stored is None:
+        return rows.withColumns({"created_at": _now(), "updated_at": _now()})
+    old = stored.select("user_id", "created_at", "updated_at", F.struct(*time_spent.LIFETIME_COLUMNS).alias("_old"))
+    same = F.col("_old").eqNullSafe(F.struct(*time_spent.LIFETIME_COLUMNS))
+    return rows.join(old, "user_id", "left").select(
+        *time_spent.LIFETIME_COLUMNS, F.coalesce("created_at", _now()).alias("created_at"),
+        F.when(same, F.col("updated_at")).otherwise(_now()).alias("updated_at"))
 
 
 def lifetime_bootstrap_job(spark, root, store, start="2023-12-01", end="2024-02-29", cap=1800, id_len=36) -> DataFrame:
-    """First load of the lifetime counters, replacing the stored table once complete."""
+    """First load of the lifetime counters, replacing the stored table once complete. Members that it already held
+    keep their creation time."""
     rows = time_spent.lifetime_bootstrap(_t(spark, root, "session_lines"), _t(spark, root, "members"), start, end, cap, id_len)
-    stamped = rows.withColumn("created_at", _now()).withColumn("updated_at", _now())
-    write_run(stamped.select(*LIFETIME_AUDIT.names), f"{store}/lifetime")
-    _set_lifetime_end(spark, store, as_date(end))
+    parameters = {"start": str(as_date(start)), "cap": str(cap), "id_len": str(id_len)}
+    _lifetime_log(spark, store).replace(_stamp(rows, lifetime_table(spark, store)), as_date(end), parameters)
     return lifetime_table(spark, store).select(*time_spent.LIFETIME_COLUMNS)
 
 
-def lifetime_merge_job(spark, root, store, as_of=DEFAULT_AS_OF, cap=3600, id_len=36, history_start="2023-12-01") -> DataFrame:
-    """Merge ``D-1``'s sessions into the stored lifetime table; a rerun for the same day adds
-    nothing. If the stored table does not reach up to ``D-1``, because days were missed or there is none yet,
-    the history is first rebuilt over ``[history_start, D-1)``."""
-    day = _yesterday(as_of)
-    if _lifetime_end(spark, store) not in (day, as_date(as_of)):
-        lifetime_bootstrap_job(spark, root, store, history_start, day, 1800, id_len)
-    history = lifetime_table(spark, store)
-    merged = time_spent.lifetime_merge(history, _t(spark, root, "session_lines"), _t(spark, root, "members"), as_of, cap, id_len)
-    staged = merged.select(
-        *time_spent.LIFETIME_COLUMNS,
-        F.coalesce(F.col("created_at"), _now()).alias("created_at"),
-        F.when(F.col("changed"), _now()).otherwise(F.col("updated_at")).alias("updated_at"),
-    )
-    write_run(staged, f"{store}/lifetime")
-    _set_lifetime_end(spark, store, as_date(as_of))
+def lifetime_merge_job(spark, root, store, as_of=DEFAULT_AS_OF, cap=3600, id_len=36, history_start="2023-12-01", history_cap=1800) -> DataFrame:
+    """Merge ``D-1``'s sessions into the stored lifetime table, writing only the members that have any.
+
+    A rerun for the latest day replaces what that day changed, so it adds nothing twice and takes in late sessions. If the stored table
+    began with other parameters, or does not end where ``D-1`` begins because days were missed, the history is first
+    rebuilt over ``[history_start, D-1)``.
+    """
+    day, log = _yesterday(as_of), _lifetime_log(spark, store)
+    parameters, head = {"start": str(as_date(history_start)), "cap": str(history_cap), "id_len": str(id_len)}, log.head()
+    known_day = head is not None and (log.covers_up_to(head) == day or (head["changes"] and head["changes"][-1]["day"] == day))
+    if not known_day or head["parameters"] != parameters:
+        lifetime_bootstrap_job(spark, root, store, history_start, day, history_cap, id_len)
+        head = log.head()
+    with cached(time_spent.daily_member_counts(_t(spark, root, "session_lines"), _t(spark, root, "members"), day, as_date(as_of), cap, id_len)) as counts:
+        merged = time_spent.lifetime_merge_counts(log.rows(head, before=day, keys=counts), counts, day).filter("changed")
+        log.add_day(head, day, _stamp(merged.drop("created_at", "updated_at"), log.rows(head, keys=counts)))
     return lifetime_table(spark, store).select(*time_spent.LIFETIME_COLUMNS)
 
 

@@ -11,7 +11,7 @@ from apptrail.sources.tables import read_table
 from apptrail.streaming import feeds
 
 from conftest import data_dir
-from helpers import rows, ts
+from helpers import MEMBERS, rows, ts
 
 
 def test_runs_replace_only_their_partitions(spark, store):
@@ -167,6 +167,69 @@ def test_lifetime_merge_keeps_creation_time_and_stamps_changes(spark, store):
             assert row.updated_at >= old.updated_at and row.report_date == dt.date(2024, 2, 29)
 
 
+SESSIONS = "log_date date, line string"
+
+
+def _lifetime_input(spark, folder, sessions):
+    """Three members and their sessions, made up for the test."""
+    ids = {u: f"{u}" * 36 for u in "abc"}
+    lines = [(dt.date.fromisoformat(enter[:10]), f"{ids[u]},{enter},{leave},phone,wifi,1.0") for u, enter, leave in sessions]
+    spark.createDataFrame(lines, SESSIONS).write.parquet(f"{folder}/session_lines.parquet")
+    spark.createDataFrame([(i, "n", 1, f"code {u}", u, None, ts("2023-12-01 00:00:00"), "p", "c", "a") for u, i in ids.items()], MEMBERS).write.parquet(
+        f"{folder}/members.parquet")
+    return folder
+
+
+def _counters(rows):
+    return {r.user_id[0]: (r.login_count, r.use_time, str(r.report_date)) for r in rows.collect()}
+
+
+MINUTES = [("a", f"2024-01-0{d} 10:00:00", f"2024-01-0{d} 10:0{d}:00") for d in range(1, 8)] + [("b", "2024-01-02 09:00:00", "2024-01-02 09:10:00")]
+
+
+def test_a_day_writes_only_the_members_it_changes(spark, store):
+    root, log = _lifetime_input(spark, f"{store}/in", MINUTES), jobs._lifetime_log(spark, store)
+    jobs.lifetime_bootstrap_job(spark, root, store, "2024-01-01", "2024-01-03")
+    merge = lambda as_of, where=root: _counters(jobs.lifetime_merge_job(spark, where, store, as_of, history_start="2024-01-01"))
+    created = {r.user_id: r.created_at for r in jobs.lifetime_table(spark, store).collect()}
+    assert merge("2024-01-04") == {"a": (3, 360, "2024-01-03"), "b": (1, 600, "2024-01-02")}
+    assert merge("2024-01-04") == {"a": (3, 360, "2024-01-03"), "b": (1, 600, "2024-01-02")}
+    assert [r.user_id[0] for r in log.day_rows(log.head(), dt.date(2024, 1, 3)).collect()] == ["a"]
+    # Late sessions of the same day: the rerun replaces the day.
+    late = _lifetime_input(spark, f"{store}/late", [*MINUTES, ("a", "2024-01-03 12:00:00", "2024-01-03 12:00:30"), ("c", "2024-01-03 12:00:00", "2024-01-03 12:01:00")])
+    assert merge("2024-01-04", late) == {"a": (4, 390, "2024-01-03"), "b": (1, 600, "2024-01-02"), "c": (1, 60, "2024-01-03")}
+    assert created.items() <= {r.user_id: r.created_at for r in jobs.lifetime_table(spark, store).collect()}.items()
+
+
+def test_compaction_changes_nothing(spark, store, monkeypatch):
+    root = _lifetime_input(spark, f"{store}/in", MINUTES)
+    results = []
+    for name, after in (("often", 2), ("never", 30)):
+        monkeypatch.setattr(jobs.ChangeLog.__init__, "__defaults__", (after,))
+        days = [_counters(jobs.lifetime_merge_job(spark, root, f"{store}/{name}", f"2024-01-0{d}", history_start="2024-01-01")) for d in (3, 4, 5, 5, 6, 7, 8)]
+        log = jobs._lifetime_log(spark, f"{store}/{name}")
+        results.append((days, len(log.head()["changes"])))
+    assert results[0][0] == results[1][0] and results[0][0][-1]["a"] == (7, 60 * 28, "2024-01-07")
+    assert [n for _, n in results] == [2, 6]
+
+
+def test_rebuilt_history_keeps_creation_times_and_its_parameters(spark, store):
+    root = _lifetime_input(spark, f"{store}/in", MINUTES)
+    # Another start: that shorter history is not taken for the whole one.
+    jobs.lifetime_bootstrap_job(spark, root, store, "2024-01-03", "2024-01-04")
+    first = {r.user_id: r.created_at for r in jobs.lifetime_table(spark, store).collect()}
+    assert _counters(jobs.lifetime_merge_job(spark, root, store, "2024-01-05", history_start="2024-01-01"))["a"] == (4, 600, "2024-01-04")
+    # Days without a run: the history is rebuilt.
+    assert _counters(jobs.lifetime_merge_job(spark, root, store, "2024-01-08", history_start="2024-01-01"))["a"] == (7, 60 * 28, "2024-01-07")
+    assert first.items() <= {r.user_id: r.created_at for r in jobs.lifetime_table(spark, store).collect()}.items()
+
+
+def test_a_session_that_ends_before_it_begins_belongs_to_the_later_day(spark, store):
+    root = _lifetime_input(spark, f"{store}/in", [("a", "2024-01-02 00:01:00", "2024-01-01 23:59:00"), ("b", "2024-01-01 23:59:00", "2024-01-02 00:01:00")])
+    replay = _counters(jobs.lifetime_daily_replay(spark, root, store, "2024-01-01", "2024-01-04"))
+    assert replay == {"a": (1, -120, "2024-01-02"), "b": (1, 120, "2024-01-02")}
+
+
 def test_ingest_reruns_replace_their_dates(spark, store):
     root = data_dir("sf0.001")
     first = jobs.page_log_ingest_job(spark, root, store).count()
