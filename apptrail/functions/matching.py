@@ -44,6 +44,22 @@ def spread_join(left: DataFrame, right: DataFrame, on: str, by: str, blocks: int
     return dealt.join(copied, [on, "_block"]).drop("_block")
 
 
+def split_join(left: DataFrame, right: DataFrame, on: str, by: str, most: int = 100_000, max_heavy: int = 10_000) -> DataFrame:
+    """``left.join(right, on)`` with only the heavy keys split: those with more than ``most`` left rows.
+
+    The left rows of a heavy key are dealt to several join keys by the hash of ``by``, as many as its rows call for, and the key's
+    right rows are copied to each. Other keys are joined as they are, without copies. The heavy keys are looked up in a
+    broadcast table of less than ``max_heavy`` rows, since a key must also hold more than that fraction of all left rows to be split.
+    """
+    total = left.agg(F.count(F.lit(1))).scalar()
+    heavy = left.groupBy(on).agg(F.count(F.lit(1)).alias("_n")).filter((F.col("_n") > most) & (F.col("_n") * max_heavy > total))
+    heavy = F.broadcast(heavy.select(on, F.ceil(F.col("_n") / most).cast("int").alias("_blocks")))
+    blocks = F.coalesce(F.col("_blocks"), F.lit(1))
+    dealt = left.join(heavy, on, "left").withColumn("_block", F.pmod(F.xxhash64(by), blocks).cast("int")).drop("_blocks")
+    copied = right.join(heavy, on, "left").withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop("_blocks")
+    return dealt.join(copied, [on, "_block"]).drop("_block")
+
+
 def all_pairs(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
               left_blocks: int | None = None, right_blocks: int | None = None) -> DataFrame:
     """Every (left row, right row) pair, produced by an equi-join on block numbers.

@@ -119,8 +119,9 @@ def article_candidates_from_state(state: DataFrame, posts: DataFrame, item_reads
     articles = posts.filter((F.col("kind") == "article") & (F.col("created_at") > floor)).select(
         F.col("post_id").alias("article_id"), "tags", "created_at"
     )
-    matches = substring_matches(articles, "article_id", "tags", events.select("tag"))
-    joined = spread_join(events, matches, "tag", "user_id").join(articles.drop("tags"), "article_id").filter(
+    # Matches take their article's time before they meet the events: a popular article is then never a join key of its readers.
+    matches = substring_matches(articles, "article_id", "tags", events.select("tag")).join(articles.drop("tags"), "article_id")
+    joined = spread_join(events, matches, "tag", "user_id").filter(
         (F.col("created_at") <= F.col("updated_at"))
         & ((F.col("state") == "cold") | (F.col("created_at") > F.col("prev_ts")))
     )
@@ -147,12 +148,12 @@ def topic_candidates_from_state(state: DataFrame, posts: DataFrame, talk_groups:
     topics = posts.filter(F.col("kind") == "topic").select(
         F.col("post_id").alias("topic_id"), F.col("parent_id").alias("group_id"), "created_at"
     )
-    matches = substring_matches(talk_groups, "group_id", "keywords", events.select("tag"))
+    matches = substring_matches(talk_groups, "group_id", "keywords", events.select("tag")).join(topics, "group_id")
     cold_ok = F.col("state") == "cold"
     if lookback is not None:
         cold_ok = cold_ok & (F.col("created_at") >= ntz(as_date(as_of) - dt.timedelta(days=lookback)))
     warm_ok = (F.col("state") == "warm") & (F.col("created_at") > F.col("prev_ts"))
-    joined = spread_join(events, matches, "tag", "user_id").join(topics, "group_id").filter(
+    joined = spread_join(events, matches, "tag", "user_id").filter(
         (F.col("created_at") <= F.col("updated_at")) & (cold_ok | warm_ok)
     )
     picked = joined.select("user_id", "topic_id", F.col("created_at").alias("item_time")).distinct()

@@ -7,6 +7,9 @@ of item pairs ``(i, j)`` rated by a common user, with ``freq`` (common users) an
 most ``block`` items and the self-join runs per (user, left block, right block): each task
 then handles at most ``block^2`` pairs, and each pair still meets exactly once. Sums and counts are
 aggregated with partial aggregation and divided last.
+
+A prediction joins each rating with the pairs of its article. Nearly everybody may have read the same article, so
+the ratings of such articles are split over many tasks, and only theirs.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from apptrail.functions.matching import split_join
+
 MAX_RATING = 5
 
 
@@ -51,10 +56,10 @@ def slope_one_deviations(ratings: DataFrame, block: int = 1000) -> DataFrame:
     )
 
 
-def _candidates(ratings: DataFrame, deviations: DataFrame) -> DataFrame:
+def _candidates(ratings: DataFrame, deviations: DataFrame, most: int = 100_000) -> DataFrame:
     """``(user_id, item_id, dev + rating, freq)`` for every item paired with one the user rated."""
     rated = ratings.select("user_id", F.col("item_id").alias("item_j"), F.col("rating").alias("r_j"))
-    return rated.join(deviations, "item_j").select(
+    return split_join(rated, deviations, "item_j", "user_id", most).select(
         "user_id", F.col("item_i").alias("item_id"), (F.col("dev") + F.col("r_j")).alias("_guess"), "freq"
     )
 

@@ -284,11 +284,12 @@ def publish_recommendations(spark, root, as_of=DEFAULT_AS_OF, kind="article"):
 
 
 def _ratings(spark, root):
-    return slope_one.article_ratings(_t(spark, root, "item_reads"))
+    """The ratings, stored once for the model and the predictions."""
+    return cut_lineage(slope_one.article_ratings(_t(spark, root, "item_reads")))
 
 
 def slope_one_deviations(spark, root):
-    return slope_one.slope_one_deviations(_ratings(spark, root))
+    return slope_one.slope_one_deviations(slope_one.article_ratings(_t(spark, root, "item_reads")))
 
 
 def slope_one_weighted(spark, root):

@@ -6,13 +6,14 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from apptrail.functions.matching import split_join
 from apptrail.functions.rates import half_up_rate
 from apptrail.functions.sequence import with_neighbour
 from apptrail.functions.timecols import parse_ts, wall_clock_hour
 from apptrail.operators import lifecycle, navigation, recommend, slope_one, tags, time_spent, usage
 from apptrail.sources import feed, logs
 
-from helpers import FEED, LOGINS, MEMBERS, PAGE_HITS, POSTS, ts
+from helpers import FEED, LOGINS, MEMBERS, PAGE_HITS, POSTS, rows, ts
 
 D = "2024-03-01"
 
@@ -346,3 +347,21 @@ def test_sequences_ignore_the_session_time_zone(spark):
         assert [str(r.t) for r in df.orderBy("v").collect()] == texts
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_an_article_read_by_everybody_is_joined_by_many_tasks(spark):
+    ratings = spark.createDataFrame(
+        [(f"user {u}", item, float(1 + u % 5)) for u in range(900) for item in {0, 1 + u % 300}], "user_id string, item_id bigint, rating double")
+    model = slope_one.slope_one_deviations(ratings).cache()
+    keep = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        for k, v in zip(keep, ("false", "-1")):
+            spark.conf.set(k, v)
+        left, right = ratings.select("user_id", F.col("item_id").alias("item_j")), model.select("item_j", "item_i")
+        tasks = lambda df: [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+        plain, split = tasks(left.join(right, "item_j")), tasks(split_join(left, right, "item_j", "user_id", 20))
+        assert sum(plain) == sum(split) and max(plain) > 0.9 * sum(plain) and max(split) < 0.4 * sum(split)
+        assert rows(slope_one._candidates(ratings, model, 20)) == rows(slope_one._candidates(ratings, model))
+    finally:
+        for k, v in keep.items():
+            spark.conf.set(k, v)
