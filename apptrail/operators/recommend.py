@@ -15,6 +15,8 @@ matching is the substring equi-join of ``functions.matching``.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -292,3 +294,24 @@ def question_candidates(feed, posts, interest_log, as_of, lookback: int = 40, mi
     cold = recommend_questions_cold(visits, posts, as_of, lookback, min_answers)
     warm = recommend_questions_warm(visits, posts)
     return cold.unionByName(warm).withColumnRenamed("question_id", "item_id")
+
+
+def recommendation_effect_report(published_log: DataFrame, item_reads: DataFrame, feed: DataFrame, days: int = 7) -> DataFrame:
+    """Per publish date and kind: how many (item, user) pairs were recommended, and how many of these users opened the item within
+    ``days`` times 24 hours after it was first recommended to them that day.
+
+    An opening is a stored read or a click in the request log. A semi-join tells whether there is one, so a
+    user who opens an item often adds no rows.
+    """
+    pairs = published_log.filter(F.col("opt_type") == 1).groupBy(
+        F.to_date("created_at").alias("publish_date"), "kind", "item_id", F.col("audience_id").alias("user_id")
+    ).agg(F.min("created_at").alias("since"))
+    clicks = access_log_events(feed).select("kind", "user_id", "item_id", F.col("click_ts").alias("at"))
+    openings = item_reads.select("kind", "user_id", "item_id", F.col("read_at").alias("at")).unionByName(clicks).alias("o")
+    in_time = (F.col("at") >= F.col("since")) & (F.col("at") < F.col("since") + F.expr(f"INTERVAL {24 * int(days)} HOUR"))
+    same = reduce(and_, [F.col(f"p.{c}") == F.col(f"o.{c}") for c in ("kind", "user_id", "item_id")])
+    opened = pairs.alias("p").join(openings, same & in_time, "left_semi")
+    count = lambda rows, name: rows.groupBy("publish_date", "kind").agg(F.count(F.lit(1)).alias(name))
+    report = count(pairs, "recommended").join(count(opened, "opened"), ["publish_date", "kind"], "left")
+    opened = F.coalesce("opened", F.lit(0))
+    return report.select("publish_date", "kind", "recommended", opened.alias("opened"), (opened / F.col("recommended")).alias("open_rate"))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from apptrail import DEFAULT_AS_OF
-from apptrail.functions.lineage import cached
-from apptrail.functions.timecols import as_date
+from apptrail.functions.lineage import cached, cut_lineage
+from apptrail.functions.timecols import as_date, ntz
 from apptrail.operators import lifecycle, navigation, recommend, retention, tags, time_spent, usage
 from apptrail.plans.change_log import ChangeLog
 from apptrail.plans.store import dataset_exists, has_table, new_run_id, read_live, write_run
@@ -327,3 +327,45 @@ def topic_recommend_batch(spark, root, store, as_of=DEFAULT_AS_OF, lookback=50)
     candidates = recommend.topic_candidates(feed, posts, groups, interest_log, reads, as_of, lookback)
     published = recommend.publish_recommendations(candidates, published_log, as_of, "topic")
     return _recommend_batch(spark, store, "topic", events, published, as_of)
+
+
+REPLAYED_INTERESTS = "kind string, user_id string, tag string, level int, updated_at timestamp_ntz, run_date date"
+REPLAYED_ROWS = ("kind string, item_id bigint, audience_id string, opt_type int, recommend_type int, item_time timestamp_ntz, "
+                 "created_at timestamp_ntz, run_date date")
+
+
+def article_recommend_replay(spark, root, store, start="2024-02-27", end="2024-02-29", lookback=50) -> DataFrame:
+    """Make up for article recommendations that an outage prevented: run every day of ``[start, end]`` in order, each with its own run
+    date and on the stores as the day before left them.
+
+    The stores begin with the interests from before ``start`` and what had been published by the end of that day; whatever
+    was logged later is left out. Each day's interest events and published rows are added to them under its run date, so a
+    repeated replay replaces its rows by the same ones. Returns the published rows of all days.
+    """
+    feed, posts, reads = (_t(spark, root, n) for n in ("message_feed", "posts", "item_reads"))
+    first, last, one = as_date(start), as_date(end), dt.timedelta(days=1)
+    base = f"{store}/article_replays/{first}_{lookback}"
+    schemas = {"interests": T.StructType.fromDDL(REPLAYED_INTERESTS), "published": T.StructType.fromDDL(REPLAYED_ROWS)}
+
+    def stored(name: str, before: dt.date) -> DataFrame:
+        if not has_table(spark, f"{base}/{name}"):
+            return spark.createDataFrame([], schemas[name])
+        return read_live(spark, f"{base}/{name}", schemas[name], ["run_date"]).filter((F.col("run_date") > F.lit(first)) & (F.col("run_date") < F.lit(before)))
+
+    def add(name: str, rows: DataFrame, run_date: dt.date) -> None:
+        write_run(rows.withColumn("run_date", F.lit(run_date)).select(*schemas[name].names), f"{base}/{name}", ["run_date"], [{"run_date": run_date}])
+
+    interest_log = _t(spark, root, "interest_log").filter(F.col("updated_at") < ntz(first)).select(*schemas["interests"].names[:-1])
+    published_log = _t(spark, root, "published_log").filter(F.col("created_at") < ntz(first + one)).select(*schemas["published"].names[:-1])
+    for i in range((last - first).days + 1):
+        run_date = first + (i + 1) * one
+        events = cut_lineage(recommend.article_interests(feed, posts, run_date, lookback))
+        interests = interest_log.unionByName(stored("interests", run_date).drop("run_date"))
+        state = cut_lineage(recommend.interest_state(events, interests, "article"))
+        found = recommend.article_candidates_from_state(state, posts, reads, run_date, lookback, "both").withColumnRenamed("article_id", "item_id")
+        published = published_log.unionByName(stored("published", run_date).drop("run_date"))
+        new = recommend.publish_recommendations(found, published, run_date, "article")
+        add("published", new.withColumn("created_at", ntz(run_date)), run_date)
+        add("interests", events.withColumn("kind", F.lit("article")), run_date)
+    rows = stored("published", last + 2 * one)
+    return rows.select("run_date", *[c for c in schemas["published"].names if c not in ("run_date", "created_at")])

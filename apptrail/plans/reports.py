@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from apptrail import DEFAULT_AS_OF
-from apptrail.operators import lifecycle, navigation, recommend, retention, slope_one, tags, time_spent, usage
+from apptrail.operators import adoption, lifecycle, navigation, recommend, retention, slope_one, tags, time_spent, usage
 from apptrail.functions.lineage import cut_lineage
 from apptrail.sources import feed, logs
 from apptrail.sources.tables import read_table
@@ -304,3 +304,15 @@ def slope_one_unweighted(spark, root):
 
 def login_heatmap_grid(spark, root, cell_degrees=0.01):
     return feed.login_heatmap_grid(_t(spark, root, "message_feed"), cell_degrees)
+
+
+def active_user_trend(spark, root, start="2023-12-01", end="2024-02-29"):
+    return adoption.active_user_trend(_t(spark, root, "login_events"), _t(spark, root, "members"), start, end)
+
+
+def school_activity_report(spark, root, as_of=DEFAULT_AS_OF, days=7):
+    return adoption.school_activity_report(_t(spark, root, "school_links"), _t(spark, root, "login_events"), as_of, days)
+
+
+def recommendation_effect_report(spark, root, days=7):
+    return recommend.recommendation_effect_report(_t(spark, root, "published_log"), _t(spark, root, "item_reads"), _t(spark, root, "message_feed"), days)

@@ -85,6 +85,10 @@ def topic_recommend_batch(spark, root, as_of=DEFAULT_AS_OF, lookback=50):
     return jobs.topic_recommend_batch(spark, root, _store(spark, root), as_of, lookback)
 
 
+def article_recommend_replay(spark, root, start="2024-02-27", end="2024-02-29", lookback=50):
+    return jobs.article_recommend_replay(spark, root, _store(spark, root), start, end, lookback)
+
+
 def _replay_source(spark, root, records_per_file=20_000):
     """Stage the captured feed as offset-ordered files and stream them back. Records captured since
     the last call are staged as further files."""

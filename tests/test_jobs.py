@@ -11,7 +11,7 @@ from apptrail.sources.tables import read_table
 from apptrail.streaming import feeds
 
 from conftest import data_dir
-from helpers import MEMBERS, rows, ts
+from helpers import FEED, MEMBERS, rows, ts
 
 
 def test_runs_replace_only_their_partitions(spark, store):
@@ -281,3 +281,19 @@ def test_recommender_batch_for_topics_and_questions(spark, store):
     got = recommender.published_rows(spark, store).select("kind", "item_id", "audience_id")
     assert sorted(map(tuple, got.collect())) == [
         ("question", 3, "3"), ("question", 3, "v"), ("topic", 1, "1"), ("topic", 1, "u"), ("topic", 2, "2"), ("topic", 2, "u")]
+
+
+def test_replayed_days_build_on_each_other(spark, store):
+    made = "2024-02-20 08:00:00"
+    tables = _batch_tables(spark, [_posts(spark, [(1, "article", None, "chess", made, made), (2, "article", None, "chess", "2024-02-28 09:00:00", made)])])
+    clicks = [_click(0, "u", 1, "2024-02-27 10:00:00"), _click(1, "v", 1, "2024-02-28 08:00:00"), _click(2, "u", 2, "2024-02-28 12:00:00")]
+    tables_of = {"message_feed": spark.createDataFrame(clicks, FEED), "published_log": spark.createDataFrame(
+        [("article", 1, "x", 1, 1, ts(made), ts("2024-02-28 09:00:00"))],  # from after the first day: left out
+        tables("published_log").schema)}
+    for name in ("message_feed", "posts", "item_reads", "interest_log", "published_log"):
+        (tables_of[name] if name in tables_of else tables(name)).write.parquet(f"{store}/in/{name}.parquet")
+    replay = lambda: sorted((str(r.run_date), r.item_id, r.audience_id, r.opt_type) for r in jobs.article_recommend_replay(
+        spark, f"{store}/in", f"{store}/s", "2024-02-27", "2024-02-28").collect())
+    # On the second day article 1 gets no item row again, and the first reader only what is new since their last click.
+    want = [("2024-02-28", 1, "1", 0), ("2024-02-28", 1, "u", 1), ("2024-02-29", 1, "v", 1), ("2024-02-29", 2, "2", 0), ("2024-02-29", 2, "u", 1)]
+    assert replay() == want and replay() == want
