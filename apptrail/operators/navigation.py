@@ -102,30 +102,62 @@ def _platforms_with(rule: str, value) -> list:
     return [p for p, r in PLATFORM_RULES.items() if r[rule] == value]
 
 
-def _horizon_edges(page_hits: DataFrame, as_of, platforms, horizons) -> DataFrame:
-    """Edge counts per (platform, horizon, from_page, to_page) from one pass over the log.
-
-    Trails are formed per (platform, user), from that platform's views only; platforms whose rule
-    says so keep one view per (user, page, entry time) first.
-    """
-    horizons = sorted({int(h) for h in horizons})
+def _platform_trails(page_hits: DataFrame, start, end, platforms) -> DataFrame:
+    """The views that form trails per (platform, user). Platforms whose rule says so keep one view per
+    (user, page, entry time)."""
     platforms = list(platforms)
-    start, end = day_window(as_of, horizons[-1])
     views = trail_views(page_hits, start, end).filter(F.col("platform").isin(platforms))
     deduped = [p for p in platforms if PLATFORM_RULES[p]["dedupe"]]
     if deduped:
         views = views.filter(~F.col("platform").isin(deduped)).unionByName(
             dedupe_views(views.filter(F.col("platform").isin(deduped))))
-    d = as_date(as_of)
-    member = [F.when(F.col("from_enter") >= ntz(d - dt.timedelta(days=h)), F.lit(h)) for h in horizons]
+    return views
+
+
+def _edges_by_horizon(counted: DataFrame, since: F.Column, as_of, horizons) -> DataFrame:
+    """Edge counts per (platform, horizon, from_page, to_page): a move belongs to the horizons that ``since`` lies in."""
+    member = [F.when(since >= F.lit(as_date(as_of) - dt.timedelta(days=h)), F.lit(h)) for h in sorted({int(h) for h in horizons})]
     return (
-        moves(views, ["platform", "user_id"])
-        .select("platform", "from_page", "to_page", F.explode(F.array_compact(F.array(*member))).alias("horizon_days"))
+        counted.select("platform", "from_page", "to_page", "pv", F.explode(F.array_compact(F.array(*member))).alias("horizon_days"))
         .groupBy("platform", "horizon_days", "from_page", "to_page")
-        .agg(F.count(F.lit(1)).alias("pv"))
+        .agg(F.sum("pv").alias("pv"))
     )
 
 
+def _horizon_edges(page_hits: DataFrame, as_of, platforms, horizons) -> DataFrame:
+    """Edge counts for all horizons from one pass over the log."""
+    start, end = day_window(as_of, max(int(h) for h in horizons))
+    found = moves(_platform_trails(page_hits, start, end, platforms), ["platform", "user_id"])
+    return _edges_by_horizon(found.withColumn("pv", F.lit(1)), F.to_date("from_enter"), as_of, horizons)
+
+
+def day_moves(page_hits: DataFrame, start, end, platforms=tuple(PLATFORM_RULES)) -> DataFrame:
+    """Moves that begin and end on the same day of ``[start, end)``, counted: ``(day, platform, from_page, to_page, pv)``.
+
+    With ``day_ends``, this is all that conversion rates need of a day, however long the horizon: see ``edges_from_days``.
+    """
+    views = _platform_trails(page_hits, start, end, platforms).withColumn("day", F.to_date("enter_ts"))
+    return moves(views, ["day", "platform", "user_id"]).groupBy("day", "platform", "from_page", "to_page").agg(F.count(F.lit(1)).alias("pv"))
+
+
+def day_ends(page_hits: DataFrame, start, end, platforms=tuple(PLATFORM_RULES)) -> DataFrame:
+    """Each user's first and last page of every day in ``[start, end)``: ``(day, platform, user_id, first_page, last_page)``."""
+    place = F.struct("enter_ts", F.col("exit_time").isNull(), "exit_time", "page_name", F.col("function_name").isNull(), "function_name")
+    return _platform_trails(page_hits, start, end, platforms).groupBy(F.to_date("enter_ts").alias("day"), "platform", "user_id").agg(
+        F.min_by("page_name", place).alias("first_page"), F.max_by("page_name", place).alias("last_page"))
+
+
+def edges_from_days(moves_by_day: DataFrame, ends_by_day: DataFrame, as_of, horizons=HORIZONS) -> DataFrame:
+    """Edge counts for all horizons from day summaries. Between two days a user makes one more move: from the last page of
+    one to the first page of the next on which they return."""
+    start, end = day_window(as_of, max(int(h) for h in horizons))
+    within = lambda rows: rows.filter((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(end)))
+    following = F.lead("first_page").over(Window.partitionBy("platform", "user_id").orderBy("day"))
+    between = within(ends_by_day).select("day", "platform", F.col("last_page").alias("from_page"), following.alias("to_page"))
+    counted = between.filter(F.col("to_page").isNotNull()).groupBy("day", "platform", "from_page", "to_page").agg(F.count(F.lit(1)).alias("pv"))
+    return _edges_by_horizon(within(moves_by_day).unionByName(counted), F.col("day"), as_of, horizons)
+
+
 def conversion_rates(edges: DataFrame) -> DataFrame:
     """Rates per edge within each ``(platform, horizon_days)``, by the platform's rule.
 
@@ -172,8 +204,13 @@ def page_conversion_ios(page_hits: DataFrame, as_of, days: int = 1) -> DataFrame
 
 def page_conversion_report(page_hits: DataFrame, as_of, horizons=HORIZONS) -> DataFrame:
     """Both platforms for all horizons, keyed by platform and horizon, from one pass over the log."""
+    return conversion_report_from(_horizon_edges(page_hits, as_of, list(PLATFORM_RULES), horizons), as_of)
+
+
+def conversion_report_from(edges: DataFrame, as_of) -> DataFrame:
+    """The conversion report of edge counts, which are stored first: its rates read them several times."""
     report_date = F.lit(as_date(as_of) - dt.timedelta(days=1)).alias("report_date")
-    return page_conversion(page_hits, as_of, list(PLATFORM_RULES), horizons).select(
+    return conversion_rates(cut_lineage(edges)).select(
         "platform", F.col("horizon_days").cast("int").alias("horizon_days"), "from_page", "to_page", "pv",
         "start_rate", "last_rate", report_date,
     )

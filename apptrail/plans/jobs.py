@@ -19,7 +19,7 @@ from apptrail.functions.lineage import cached, cut_lineage
 from apptrail.functions.timecols import as_date, ntz
 from apptrail.operators import lifecycle, navigation, recommend, retention, tags, time_spent, usage
 from apptrail.plans.change_log import ChangeLog
-from apptrail.plans.store import dataset_exists, has_table, new_run_id, read_live, write_run
+from apptrail.plans.store import covered_values, dataset_exists, has_table, new_run_id, read_live, write_run
 from apptrail.sources import logs
 from apptrail.sources.tables import read_table
 
@@ -211,10 +211,29 @@ def page_exit_job(spark, root, store, as_of=DEFAULT_AS_OF, gap=60) -> DataFrame:
     return _counts(spark, day, stored)
 
 
-def page_conversion_job(spark, root, store, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """All eight conversion reports (two platforms, four horizons) in one table for ``D-1``."""
-    day = _yesterday(as_of)
-    report = navigation.page_conversion_report(_t(spark, root, "page_hits"), as_of)
+def _day_summaries(store: str, table: str, summarise, days: list[dt.date], late_days: int) -> DataFrame:
+    """The stored summaries of ``days``. Days without one, and the last ``late_days``, whose log may still have grown, are summarised
+    anew: ``summarise(start, end)`` covers the range that holds them."""
+    path, empty = f"{store}/{table}", summarise(days[0], days[0])
+    spark, columns = empty.sparkSession, ["day"]
+    known = covered_values(spark, path, empty.schema["day"])
+    due = [d for d in days if d not in known or d >= days[-late_days]]
+    fresh = summarise(due[0], due[-1] + dt.timedelta(days=1)).filter(F.col("day").isin(due))
+    write_run(fresh.hint("rebalance", "day"), path, columns, [{"day": d} for d in due])
+    return read_live(spark, path, empty.schema, columns)
+
+
+def page_conversion_job(spark, root, store, as_of=DEFAULT_AS_OF, horizons=navigation.HORIZONS, late_days=2) -> DataFrame:
+    """All eight conversion reports (two platforms, four horizons) in one table for ``D-1``.
+
+    They are put together from stored summaries of single days, so a daily run reads the page log of the last ``late_days`` days
+    only. That many days back, a file may still bring views; what comes later is not counted.
+    """
+    day, hits = _yesterday(as_of), _t(spark, root, "page_hits")
+    days = [as_date(as_of) - dt.timedelta(days=n) for n in range(max(horizons), 0, -1)]
+    moves = _day_summaries(store, "trail_moves", lambda start, end: navigation.day_moves(hits, start, end), days, late_days)
+    ends = _day_summaries(store, "trail_ends", lambda start, end: navigation.day_ends(hits, start, end), days, late_days)
+    report = navigation.conversion_report_from(navigation.edges_from_days(moves, ends, as_of, horizons), as_of)
     return _store_day(report, store, "page_conversion", day)
 
 

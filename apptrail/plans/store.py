@@ -125,6 +125,14 @@ def read_live(spark: SparkSession, path: str, schema: T.StructType, partition_co
     return spark.read.schema(full).parquet(path).join(latest, [*parts, RUN], "left_semi").drop(RUN)
 
 
+def covered_values(spark: SparkSession, path: str, column: T.StructField) -> set:
+    """The values of a partition column for which the table at ``path`` has a run."""
+    if not has_table(spark, path):
+        return set()
+    manifest = spark.read.schema(T.StructType([column])).parquet(f"{path}/{MANIFEST}")
+    return {r[0] for r in manifest.distinct().collect()}
+
+
 def read_snapshots(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
     """The current rows of several tables without partition columns, together. Nothing else is listed or read."""
     folders = {path.rsplit("/", 1)[-1]: path for path in paths}

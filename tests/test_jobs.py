@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from apptrail.operators import navigation
 from apptrail.plans import jobs, reports
 from apptrail.plans.store import read_live, write_run
 from apptrail.sources import feed
@@ -297,3 +298,15 @@ def test_replayed_days_build_on_each_other(spark, store):
     # On the second day article 1 gets no item row again, and the first reader only what is new since their last click.
     want = [("2024-02-28", 1, "1", 0), ("2024-02-28", 1, "u", 1), ("2024-02-29", 1, "v", 1), ("2024-02-29", 2, "2", 0), ("2024-02-29", 2, "u", 1)]
     assert replay() == want and replay() == want
+
+
+def test_conversion_rates_from_day_summaries_equal_one_pass(spark, store):
+    """The second day's run adds its own day to the stored ones; its result equals a pass over the whole log."""
+    root, columns = data_dir("sf0.001"), ["platform", "horizon_days", "from_page", "to_page", "pv", "start_rate", "last_rate", "report_date"]
+    hits = read_table(spark, root, "page_hits")
+    for as_of in ("2024-02-29", "2024-03-01"):
+        stored = jobs.page_conversion_job(spark, root, store, as_of)
+        assert rows(stored.select(*columns)) == rows(navigation.page_conversion_report(hits, as_of)) and stored.count() > 0
+    days = lambda run: {f.split("day=")[1][:10] for f in spark.read.parquet(f"{store}/trail_ends/run={run}").inputFiles()}
+    first, second = sorted(r.run for r in spark.read.parquet(f"{store}/trail_ends/_runs").select("run").distinct().collect())
+    assert len(days(first)) == 30 and days(second) == {"2024-02-28", "2024-02-29"}
