@@ -66,6 +66,32 @@ def module_retention(page_hits: DataFrame, members: DataFrame, page_catalog: Dat
     )
 
 
+def day_cohorts(page_hits: DataFrame, members: DataFrame, page_catalog: DataFrame, start, end, longest: int = 30) -> DataFrame:
+    """Per day of ``[start, end)``, module and registration date up to ``longest`` days before: how many of the members who
+    registered then used the module that day, as ``(day, module_name, cohort_date, user_count)``.
+
+    A cell of a retention table is one of these counts, so stored days answer any later question about cohorts
+    without the page log.
+    """
+    first, days = as_date(start), (as_date(end) - as_date(start)).days
+    registered = members.filter(in_window("registered_at", first - dt.timedelta(days=longest), as_date(end))).select(
+        "user_id", F.to_date("registered_at").alias("cohort_date"))
+    used = module_days(page_hits, page_catalog, [first + dt.timedelta(days=i) for i in range(days)]).join(registered, "user_id")
+    return used.filter(F.datediff("day", "cohort_date").between(0, longest)).groupBy("day", "module_name", "cohort_date").agg(
+        F.count(F.lit(1)).alias("user_count"))
+
+
+def matrix_from_days(counts: DataFrame, start, end) -> DataFrame:
+    """The cohort table for the registration dates in ``[start, end]``, from rows of ``day_cohorts``."""
+    first, last = F.lit(as_date(start)), F.lit(as_date(end))
+    offset = F.datediff("day", "cohort_date")
+    cells = {name: F.max(F.when(offset == n, F.col("user_count"))) for name, n in MATRIX_OFFSETS.items()}
+    known = counts.filter((F.col("cohort_date") >= first) & (F.col("cohort_date") <= last) & (F.col("day") <= last))
+    grouped = known.groupBy("cohort_date", "module_name").agg(
+        F.max(F.when(offset == 0, F.col("user_count"))).alias("user_count"), *[v.alias(k) for k, v in cells.items()])
+    return grouped.filter(F.col("user_count") > 0)
+
+
 def retention_matrix(page_hits: DataFrame, members: DataFrame, page_catalog: DataFrame, start, end) -> DataFrame:
     """Cohort table for every registration date in ``[start, end]``.
 
@@ -73,39 +99,15 @@ def retention_matrix(page_hits: DataFrame, members: DataFrame, page_catalog: Dat
     that later day whether or not they used the module on day 0. Cells after ``end`` or with no
     users are NULL.
     """
-    first, last = as_date(start), as_date(end)
-    span = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    used = module_days(page_hits, page_catalog, span).join(cohorts(members, span), "user_id")
-    offset = F.datediff(F.col("day"), F.col("cohort_date"))
-    cells = {"user_count": F.count_if(offset == 0)}
-    for name, n in MATRIX_OFFSETS.items():
-        cells[name] = F.count_if(offset == n)
-    grouped = used.groupBy("cohort_date", "module_name").agg(*[v.alias(k) for k, v in cells.items()])
-    out = [F.col("cohort_date"), F.col("module_name"), F.col("user_count")]
-    for name, n in MATRIX_OFFSETS.items():
-        visible = F.date_add(F.col("cohort_date"), n) <= F.lit(last)
-        out.append(F.when(visible & (F.col(name) > 0), F.col(name)).alias(name))
-    return grouped.filter(F.col("user_count") > 0).select(*out)
-
-
-def cohort_day0(page_hits: DataFrame, members: DataFrame, page_catalog: DataFrame, dates) -> DataFrame:
-    """Day-0 users per (cohort date, module) for the given cohort dates."""
-    dates = sorted({as_date(x) for x in dates})
-    used = module_days(page_hits, page_catalog, dates).join(cohorts(members, dates), "user_id")
-    return used.filter(F.col("day") == F.col("cohort_date")).groupBy("cohort_date", "module_name").agg(
-        F.count(F.lit(1)).alias("day0_users")
-    )
+    after = as_date(end) + dt.timedelta(days=1)
+    return matrix_from_days(day_cohorts(page_hits, members, page_catalog, start, after), start, end)
 
 
-def retention_matrix_writes(page_hits: DataFrame, members: DataFrame, page_catalog: DataFrame, as_of,
-                            offsets=DEFAULT_OFFSETS) -> DataFrame:
-    """The cells one daily run writes: yesterday's cohort rows (offset 0) and the offset cells of
+def matrix_writes(counts: DataFrame, as_of, offsets=DEFAULT_OFFSETS) -> DataFrame:
+    """The cells one daily run writes, from rows of ``day_cohorts``: yesterday's cohort rows (offset 0) and the offset cells of
     older cohorts that have a matrix row, i.e. day-0 users of that module."""
     day, _ = day_window(as_of, 1)
-    inserts = new_user_modules(page_hits, members, page_catalog, as_of).select(
-        "cohort_date", "module_name", F.lit(0).alias("offset_days"), "user_count"
-    )
-    updates = module_retention(page_hits, members, page_catalog, as_of, offsets)
-    stored = cohort_day0(page_hits, members, page_catalog, [day - dt.timedelta(days=int(n)) for n in offsets])
-    kept = updates.join(stored.filter(F.col("day0_users") > 0), ["cohort_date", "module_name"], "left_semi")
-    return inserts.unionByName(kept.select("cohort_date", "module_name", "offset_days", "user_count"))
+    offset = F.datediff("day", "cohort_date").cast("int")
+    cells = counts.filter((F.col("day") == F.lit(day)) & offset.isin(0, *[int(n) for n in offsets])).select(
+        "cohort_date", "module_name", offset.alias("offset_days"), "user_count")
+    return cells.join(counts.filter(F.col("day") == F.col("cohort_date")), ["cohort_date", "module_name"], "left_semi")

@@ -214,13 +214,14 @@ def page_exit_job(spark, root, store, as_of=DEFAULT_AS_OF, gap=60) -> DataFrame:
 def _day_summaries(store: str, table: str, summarise, days: list[dt.date], late_days: int) -> DataFrame:
     """The stored summaries of ``days``. Days without one, and the last ``late_days``, whose log may still have grown, are summarised
     anew: ``summarise(start, end)`` covers the range that holds them."""
-    path, empty = f"{store}/{table}", summarise(days[0], days[0])
-    spark, columns = empty.sparkSession, ["day"]
-    known = covered_values(spark, path, empty.schema["day"])
+    one = dt.timedelta(days=1)
+    path, columns, sample = f"{store}/{table}", ["day"], summarise(days[0], days[0] + one)
+    spark, schema = sample.sparkSession, sample.schema
+    known = covered_values(spark, path, schema["day"])
     due = [d for d in days if d not in known or d >= days[-late_days]]
-    fresh = summarise(due[0], due[-1] + dt.timedelta(days=1)).filter(F.col("day").isin(due))
+    fresh = summarise(due[0], due[-1] + one).filter(F.col("day").isin(due))
     write_run(fresh.hint("rebalance", "day"), path, columns, [{"day": d} for d in due])
-    return read_live(spark, path, empty.schema, columns)
+    return read_live(spark, path, schema, columns)
 
 
 def page_conversion_job(spark, root, store, as_of=DEFAULT_AS_OF, horizons=navigation.HORIZONS, late_days=2) -> DataFrame:
@@ -254,34 +255,37 @@ MATRIX_CELLS = T.StructType([
 ])
 
 
-def module_retention_job(spark, root, store, as_of=DEFAULT_AS_OF, offsets=retention.DEFAULT_OFFSETS) -> DataFrame:
+def _cohort_days(spark, root, store, days: list[dt.date], late_days: int) -> DataFrame:
+    hits, members, catalog = (_t(spark, root, n) for n in ("page_hits", "members", "page_catalog"))
+    return _day_summaries(store, "module_cohorts", lambda start, end: retention.day_cohorts(hits, members, catalog, start, end), days, late_days)
+
+
+def retention_matrix_job(spark, root, store, start="2024-01-30", end="2024-02-29", late_days=2) -> DataFrame:
+    """The cohort table for registration dates in ``[start, end]``, put together from stored counts of single days. The page
+    log is read for days that have none yet, and for the last ``late_days``, to which files may still bring views."""
+    first = as_date(start)
+    days = [first + dt.timedelta(days=i) for i in range((as_date(end) - first).days + 1)]
+    return retention.matrix_from_days(_cohort_days(spark, root, store, days, late_days), start, end)
+
+
+def module_retention_job(spark, root, store, as_of=DEFAULT_AS_OF, offsets=retention.DEFAULT_OFFSETS, late_days=2) -> DataFrame:
     """Insert yesterday's cohort rows and set the offset cells of existing cohort rows.
 
     The matrix is stored as cells ``(cohort_date, module_name, offset_days, user_count)``; a
     cohort row exists when its offset-0 cell does. Updates never create rows. On a first run the
     store is seeded with the offset-0 cells earlier runs would have inserted for the cohorts the
-    offsets reach; later runs add the ones of days on which the job did not run.
+    offsets reach; later runs add the ones of days on which the job did not run. All cells come from stored counts of single days.
     """
-    hits, members, catalog = (_t(spark, root, n) for n in ("page_hits", "members", "page_catalog"))
-    path = f"{store}/retention_matrix"
-    day = _yesterday(as_of)
-    seed = retention.cohort_day0(hits, members, catalog, [day - dt.timedelta(days=int(n)) for n in offsets]).select(
-        "cohort_date", "module_name", F.lit(0).alias("offset_days"), F.col("day0_users").alias("user_count")
-    ).select(*MATRIX_CELLS.names)
-    if has_table(spark, path):
-        before = read_live(spark, path, MATRIX_CELLS)
-        seed = before.unionByName(seed.join(before, ["cohort_date", "module_name", "offset_days"], "left_anti").select(*MATRIX_CELLS.names))
-    write_run(seed, path)
-    stored = read_live(spark, path, MATRIX_CELLS)
-    writes = retention.retention_matrix_writes(hits, members, catalog, as_of, offsets)
-    rows = stored.filter(F.col("offset_days") == 0).select("cohort_date", "module_name")
-    inserts = writes.filter(F.col("offset_days") == 0)
-    updates = writes.filter(F.col("offset_days") != 0).join(rows, ["cohort_date", "module_name"], "left_semi")
-    applied = inserts.unionByName(updates)
+    path, day = f"{store}/retention_matrix", _yesterday(as_of)
+    reached = [day - dt.timedelta(days=int(n)) for n in offsets]
+    counts = _cohort_days(spark, root, store, sorted({day, *reached}), late_days)
+    applied = cut_lineage(retention.matrix_writes(counts, as_of, offsets).select(*MATRIX_CELLS.names))
+    seed = counts.filter((F.col("day") == F.col("cohort_date")) & F.col("day").isin(reached)).select(
+        "cohort_date", "module_name", F.lit(0).alias("offset_days"), "user_count")
+    stored = read_live(spark, path, MATRIX_CELLS) if has_table(spark, path) else spark.createDataFrame([], MATRIX_CELLS)
     key = ["cohort_date", "module_name", "offset_days"]
-    kept = stored.join(applied, key, "left_anti")
-    staged = kept.unionByName(applied.select(*MATRIX_CELLS.names))
-    write_run(staged, path)
+    stored = stored.unionByName(seed.join(stored, key, "left_anti").select(*MATRIX_CELLS.names))
+    write_run(stored.join(applied, key, "left_anti").select(*MATRIX_CELLS.names).unionByName(applied), path)
     return applied
 
 

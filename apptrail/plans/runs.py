@@ -53,6 +53,10 @@ def module_retention_job(spark, root, as_of=DEFAULT_AS_OF):
     return jobs.module_retention_job(spark, root, _store(spark, root), as_of)
 
 
+def retention_matrix_job(spark, root, start="2024-01-30", end="2024-02-29"):
+    return jobs.retention_matrix_job(spark, root, _store(spark, root), start, end)
+
+
 def user_tag_job(spark, root):
     return jobs.user_tag_job(spark, root, _store(spark, root))
 

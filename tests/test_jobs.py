@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from apptrail.operators import navigation
+from apptrail.operators import navigation, retention
 from apptrail.plans import jobs, reports
 from apptrail.plans.store import read_live, write_run
 from apptrail.sources import feed
@@ -12,7 +12,7 @@ from apptrail.sources.tables import read_table
 from apptrail.streaming import feeds
 
 from conftest import data_dir
-from helpers import FEED, MEMBERS, rows, ts
+from helpers import FEED, MEMBERS, PAGE_HITS, rows, ts
 
 
 def test_runs_replace_only_their_partitions(spark, store):
@@ -310,3 +310,27 @@ def test_conversion_rates_from_day_summaries_equal_one_pass(spark, store):
     days = lambda run: {f.split("day=")[1][:10] for f in spark.read.parquet(f"{store}/trail_ends/run={run}").inputFiles()}
     first, second = sorted(r.run for r in spark.read.parquet(f"{store}/trail_ends/_runs").select("run").distinct().collect())
     assert len(days(first)) == 30 and days(second) == {"2024-02-28", "2024-02-29"}
+
+
+def test_retention_from_stored_days_reads_no_old_pages(spark, store):
+    root = data_dir("sf0.01")
+    want = rows(reports.retention_matrix(spark, root))
+    assert rows(jobs.retention_matrix_job(spark, root, store)) == want and sum(want.values()) > 0
+    # A folder whose page log has only the last two days left gives the same table.
+    for name in ("members", "page_catalog"):
+        read_table(spark, root, name).write.parquet(f"{store}/in/{name}.parquet")
+    read_table(spark, root, "page_hits").filter("enter_time >= '2024-02-28'").write.parquet(f"{store}/in/page_hits.parquet")
+    assert rows(jobs.retention_matrix_job(spark, f"{store}/in", store)) == want
+
+
+def test_retention_counts_by_hand(spark):
+    """Made up for the test: two members register on the 1st, one on the 2nd; pages A and B belong to module m."""
+    day = lambda n: f"2024-01-0{n} 10:00:00"
+    member = lambda user, n: (user, "n", 1, None, user, None, ts(day(n)), "p", "c", "a")
+    members = spark.createDataFrame([member("u", 1), member("v", 1), member("w", 2)], MEMBERS)
+    view = lambda user, page, n: (user, page, "f", day(n), day(n), "android", dt.date(2024, 1, n))
+    hits = spark.createDataFrame([view("u", "A", 1), view("u", "B", 1), view("v", "A", 2), view("u", "A", 2), view("u", "A", 4), view("w", "B", 3), view("x", "A", 1)], PAGE_HITS)
+    catalog = spark.createDataFrame([("A", "m"), ("B", "m")], "page_name string, module_name string")
+    matrix = retention.retention_matrix(hits, members, catalog, "2024-01-01", "2024-01-08")
+    # The cohort of the 2nd did not use the module on its own day, so it has no row.
+    assert list(map(tuple, matrix.collect())) == [(dt.date(2024, 1, 1), "m", 1, 2, 1, None, None, None)]
