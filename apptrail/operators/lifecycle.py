@@ -96,7 +96,12 @@ def _area_counts(users: DataFrame, members: DataFrame, keys: list[str]) -> DataF
 def lifecycle_report(login_events: DataFrame, members: DataFrame, as_of, days: int = 14, weeks: int = 12) -> DataFrame:
     """The four segments side by side per area, zero-filled; areas with no member in any
     segment are absent. A member may sit in several segments."""
-    counts = _area_counts(user_segments(login_events, as_of, days, weeks), members, GEO)
+    return report_from_segments(user_segments(login_events, as_of, days, weeks), members, as_of)
+
+
+def report_from_segments(users: DataFrame, members: DataFrame, as_of) -> DataFrame:
+    """The lifecycle report of members whose segments are known."""
+    counts = _area_counts(users, members, GEO)
     return counts.select(
         *GEO, *[f"{s}_count" for s in SEGMENTS], F.lit(as_date(as_of) - dt.timedelta(days=1)).alias("report_date")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from apptrail import DEFAULT_AS_OF
 from apptrail.functions.lineage import cached, cut_lineage
 from apptrail.functions.timecols import as_date, ntz
-from apptrail.operators import lifecycle, navigation, recommend, retention, tags, time_spent, usage
+from apptrail.operators import lifecycle, login_bits, navigation, recommend, retention, tags, time_spent, usage
 from apptrail.plans.change_log import ChangeLog
 from apptrail.plans.store import covered_values, dataset_exists, has_table, new_run_id, read_live, write_run
 from apptrail.sources import logs
@@ -174,14 +174,33 @@ def daily_time_job(spark, root, store, as_of=DEFAULT_AS_OF) -> DataFrame:
     return _counts(spark, day, {"qa_daily_volume": qa, "lifetime": life, "stay_time_histogram": hist})
 
 
+def stored_login_bits(spark, root, store, as_of=DEFAULT_AS_OF, late_days=2) -> DataFrame:
+    """The login days of twelve weeks as bits, for run date ``D``. They are carried over from the last stored run date before ``D``,
+    with the logins since then, and those of ``late_days`` more for logins that were stored late."""
+    path, end, logins = f"{store}/login_bits", as_date(as_of), _t(spark, root, "login_events")
+    schema = T.StructType.fromDDL("user_id string, recent bigint, older bigint, as_of date")
+    earlier = [d for d in covered_values(spark, path, schema["as_of"]) if end - dt.timedelta(days=login_bits.DAYS) < d < end]
+    on = lambda day: read_live(spark, path, schema, ["as_of"]).filter(F.col("as_of") == F.lit(day)).drop("as_of")
+    if earlier:
+        last = max(earlier)
+        new = login_bits.login_bits(logins, end, last - dt.timedelta(days=late_days))
+        bits = login_bits.merged(login_bits.aged(on(last), (end - last).days), new)
+    else:
+        bits = login_bits.login_bits(logins, end)
+    write_run(bits.withColumn("as_of", F.lit(end)), path, ["as_of"], [{"as_of": end}])
+    return on(end)
+
+
 def weekly_activity_job(spark, root, store, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Member-module usage, login days and lifecycle segments for the week ending ``D-1``."""
+    """Member-module usage, login days and lifecycle segments for the week ending ``D-1``.
+
+    The segments look back twelve weeks, but come from stored login bits: only the last weeks' logins are read."""
     week_end = _yesterday(as_of)
     hits, catalog, members, logins = (_t(spark, root, n) for n in ("page_hits", "page_catalog", "members", "login_events"))
     reports = {
         "user_module_weekly": usage.user_module_weekly(hits, catalog, members, as_of),
         "weekly_login_days": usage.weekly_login_days(logins, members, as_of),
-        "lifecycle_report": lifecycle.lifecycle_report(logins, members, as_of).drop("report_date"),
+        "lifecycle_report": lifecycle.report_from_segments(login_bits.segments(stored_login_bits(spark, root, store, as_of)), members, as_of).drop("report_date"),
     }
     stored = {}
     for name, df in reports.items():

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from apptrail.operators import navigation, retention
+from apptrail.operators import lifecycle, login_bits, navigation, retention
 from apptrail.plans import jobs, reports
 from apptrail.plans.store import read_live, write_run
 from apptrail.sources import feed
@@ -334,3 +334,28 @@ def test_retention_counts_by_hand(spark):
     matrix = retention.retention_matrix(hits, members, catalog, "2024-01-01", "2024-01-08")
     # The cohort of the 2nd did not use the module on its own day, so it has no row.
     assert list(map(tuple, matrix.collect())) == [(dt.date(2024, 1, 1), "m", 1, 2, 1, None, None, None)]
+
+
+def test_segments_from_stored_login_bits_equal_the_whole_log(spark, store):
+    """Run dates one week, one day and seven weeks apart; the last runs see a log that holds only the newest logins."""
+    root = data_dir("sf0.01")
+    logins = read_table(spark, root, "login_events")
+    segments = lambda df: rows(df.select("user_id", *lifecycle.SEGMENTS).filter("continuous or loyal or returning or lost"))
+    previous = None
+    for as_of in ("2024-01-04", "2024-02-22", "2024-02-29", "2024-03-01"):
+        folder = f"{store}/{as_of}"
+        (logins.filter(F.col("login_time") >= F.lit(previous)) if previous else logins).write.parquet(f"{folder}/login_events.parquet")
+        bits = jobs.stored_login_bits(spark, folder, store, as_of, late_days=0)
+        want = segments(lifecycle.user_segments(logins, as_of))
+        assert segments(login_bits.segments(bits)) == want and sum(want.values()) > 0
+        previous = ts(f"{as_of} 00:00:00")
+
+
+def test_segments_by_hand(spark):
+    """Made up for the test: members with logins on the given numbers of days before the run date."""
+    d, days = dt.date(2024, 3, 1), {"daily": range(1, 15), "gap": [*range(1, 14), 15], "weekly": range(3, 84, 7), "back": [5, 20], "gone": [16], "old": [85]}
+    logins = spark.createDataFrame([(user, dt.datetime.combine(d - dt.timedelta(days=n), dt.time(8))) for user, ago in days.items() for n in ago],
+                                   "user_id string, login_time timestamp_ntz")
+    want = {"daily": ["continuous"], "gap": [], "weekly": ["loyal"], "back": ["returning"], "gone": ["lost"]}
+    for found in (lifecycle.user_segments(logins, d), login_bits.segments(login_bits.login_bits(logins, d))):
+        assert {r.user_id: [s for s in lifecycle.SEGMENTS if r[s]] for r in found.collect()} == want
