@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPREAD = 16
@@ -44,6 +44,40 @@ def spread_join(left: DataFrame, right: DataFrame, on: str, by: str, blocks: int
     return dealt.join(copied, [on, "_block"]).drop("_block")
 
 
+def _aligned(level: Column, index: Column) -> Column:
+    """The number of an aligned range: the ``index``-th of those that are two to the power of ``level`` days long."""
+    return level.cast("bigint") * (1 << 32) + index
+
+
+def _by_level(rows: DataFrame, lowest: int, last: Column) -> DataFrame:
+    return rows.withColumn("_level", F.explode(F.sequence(F.lit(lowest), F.ceil(F.log2(last + 1)).cast("int"))))
+
+
+def until_ranges(rows: DataFrame, day: Column, last: Column) -> DataFrame:
+    """Copy each row to the aligned ranges that together hold the days from ``day`` to ``last``, counted from 0, once each.
+
+    There is at most one range of each length, so a long span takes no more than some ten copies.
+    """
+    right = F.call_function("shiftright", day, F.col("_level")) + 1
+    fits = (right % 2 == 1) & (F.call_function("shiftleft", right, F.col("_level")) <= last)
+    own = F.when(day <= last, _aligned(F.lit(0), day))
+    spread = _by_level(rows, -1, last).withColumn("_range", F.when(F.col("_level") < 0, own).when(fits, _aligned(F.col("_level"), right)))
+    return spread.filter(F.col("_range").isNotNull()).drop("_level")
+
+
+def later_join(left: DataFrame, right: DataFrame, left_day: str, right_day: str, by: str) -> DataFrame:
+    """Pairs whose ``right_day`` is the ``left_day`` or later, each once.
+
+    The open span of a left row is cut into a logarithmic number of aligned ranges, and a right row is filed under every range
+    that holds its day. One of them is common, which makes this an equi-join.
+    """
+    first, end = left.agg(F.min(left_day)).scalar(), right.agg(F.max(right_day)).scalar()
+    last, number = F.datediff(end, first), lambda day: F.datediff(F.col(day), first)
+    filed = _by_level(right.filter(number(right_day) >= 0), 0, last).withColumn(
+        "_range", _aligned(F.col("_level"), F.call_function("shiftright", number(right_day), F.col("_level")))).drop("_level")
+    return spread_join(until_ranges(left, number(left_day), last), filed, "_range", by).drop("_range")
+
+
 def split_join(left: DataFrame, right: DataFrame, on: str, by: str, most: int = 100_000, max_heavy: int = 10_000) -> DataFrame:
     """``left.join(right, on)`` with only the heavy keys split: those with more than ``most`` left rows.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apptrail.functions.lineage import cut_lineage
-from apptrail.functions.matching import all_pairs, spread_join, substring_matches
+from apptrail.functions.matching import all_pairs, later_join, spread_join, substring_matches
 from apptrail.functions.sequence import with_neighbour
 from apptrail.functions.timecols import as_date, day_window, in_window, ntz, wall_clock_hour
 from apptrail.sources.feed import access_log_events, question_view_log
@@ -233,21 +233,13 @@ def recommend_questions_cold(visits: DataFrame, posts: DataFrame, as_of, lookbac
 def recommend_questions_warm(visits: DataFrame, posts: DataFrame) -> DataFrame:
     """Repeat Q&A visitors get pictured questions updated strictly after their previous visit.
 
-    Per user only the earliest ``prev_ts`` matters (later ones select subsets). The range join
-    ``updated_at > prev_ts`` is an equi-join on the update date: a user is expanded to the dates
-    from their ``prev_ts`` to the latest update date, then the exact comparison is applied.
+    Per user only the earliest ``prev_ts`` matters (later ones select subsets). The range join ``updated_at > prev_ts`` is
+    done by days with ``later_join``, however long ago the previous visit was; then the exact comparison is applied.
     """
     warm = visits.filter(F.col("state") == "warm").groupBy("user_id").agg(F.min("prev_ts").alias("prev_ts"))
-    questions = _pictured_questions(posts).filter(F.col("updated_at").isNotNull()).withColumn("_day", F.to_date("updated_at"))
-    last_day = questions.agg(F.max("_day")).scalar()
-    users = warm.select("user_id", "prev_ts", F.explode(F.sequence(F.to_date("prev_ts"), last_day)).alias("_day"))
-    users = users.filter(F.col("_day") >= F.to_date("prev_ts"))
-    return (
-        spread_join(users, questions, "_day", "user_id")
-        .filter(F.col("updated_at") > F.col("prev_ts"))
-        .select("user_id", "question_id", F.col("created_at").alias("item_time"))
-        .distinct()
-    )
+    questions = _pictured_questions(posts).filter(F.col("updated_at").isNotNull())
+    pairs = later_join(warm.withColumn("_since", F.to_date("prev_ts")), questions.withColumn("_day", F.to_date("updated_at")), "_since", "_day", "user_id")
+    return pairs.filter(F.col("updated_at") > F.col("prev_ts")).select("user_id", "question_id", F.col("created_at").alias("item_time")).distinct()
 
 
 def publish_recommendations(candidates: DataFrame, published_log: DataFrame, as_of, kind: str) -> DataFrame:

@@ -114,7 +114,7 @@ def has_table(spark: SparkSession, path: str) -> bool:
 def read_live(spark: SparkSession, path: str, schema: T.StructType, partition_cols: Sequence[str] = ()) -> DataFrame:
     """The current rows of the table: per partition value, the latest run covering it.
 
-    Without partition columns that is one run, and only its folder is listed and read.
+    Only the folders of runs that still count are listed and read, not those that later runs replaced.
     """
     parts = list(partition_cols)
     full = T.StructType([*schema.fields, T.StructField(RUN, T.StringType(), True)])
@@ -122,7 +122,9 @@ def read_live(spark: SparkSession, path: str, schema: T.StructType, partition_co
     if not parts:
         return spark.read.schema(schema).parquet(f"{path}/{RUN}={manifest.agg(F.max(RUN)).first()[0]}")
     latest = manifest.groupBy(*parts).agg(F.max(RUN).alias(RUN))
-    return spark.read.schema(full).parquet(path).join(latest, [*parts, RUN], "left_semi").drop(RUN)
+    runs = [r[0] for r in latest.select(RUN).distinct().collect()]
+    rows = spark.read.schema(full).option("basePath", path).parquet(*[f"{path}/{RUN}={run}" for run in runs])
+    return rows.join(latest, [*parts, RUN], "left_semi").drop(RUN)
 
 
 def covered_values(spark: SparkSession, path: str, column: T.StructField) -> set:

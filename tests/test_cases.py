@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from apptrail.functions.matching import split_join
+from apptrail.functions.matching import later_join, split_join, until_ranges
 from apptrail.functions.rates import half_up_rate
 from apptrail.functions.sequence import with_neighbour
 from apptrail.functions.timecols import parse_ts, wall_clock_hour
@@ -365,3 +365,31 @@ def test_an_article_read_by_everybody_is_joined_by_many_tasks(spark):
     finally:
         for k, v in keep.items():
             spark.conf.set(k, v)
+
+
+def test_later_join_pairs_every_later_day_once_from_few_copies(spark):
+    rng = random.Random(4)
+    day = lambda n: dt.date(1969, 12, 20) + dt.timedelta(days=n)
+    left = [(f"u{i}", day(rng.randrange(400))) for i in range(60)] + [("none", None)]
+    right = [(i, day(rng.randrange(-5, 395))) for i in range(80)] + [(99, None)]
+    users, items = spark.createDataFrame(left, "user_id string, since date"), spark.createDataFrame(right, "item bigint, day date")
+    want = sorted((u, i) for u, since in left for i, d in right if since and d and d >= since)
+    assert sorted(tuple(r) for r in later_join(users, items, "since", "day", "user_id").select("user_id", "item").collect()) == want
+    copies = until_ranges(spark.range(1001), F.col("id").cast("int"), F.lit(1000)).groupBy("id").count()
+    assert copies.count() == 1001 and copies.agg(F.max("count")).first()[0] <= 11
+    for part in (users.limit(0), users.filter("user_id = 'none'")):
+        assert later_join(part, items, "since", "day", "user_id").collect() == []
+
+
+def test_warm_topics_and_questions_by_hand(spark):
+    """Made up for the test: a reader who was here on the 10th and returns on the 20th gets what is new since then."""
+    post = lambda i, kind, made, changed, parent=None, picture=None: (i, kind, parent, "w", None, "t", picture, ts(f"2024-02-{made} 08:00:00"), ts(f"2024-02-{changed} 08:00:00"))
+    posts = spark.createDataFrame([
+        post(1, "topic", "09", "09", 7), post(2, "topic", "11", "11", 7), post(3, "topic", "21", "21", 7), post(4, "topic", "12", "12", 8), post(5, "topic", "13", "13", 7),
+        post(6, "question", "01", "10", picture="p"), post(7, "question", "01", "11", picture="p"), post(8, "question", "01", "25", picture=""), post(9, "question", "01", "28", picture="p")], POSTS)
+    groups = spark.createDataFrame([(7, "g", "chessboard maths"), (8, "h", "Chess")], "group_id bigint, group_name string, keywords string")
+    reads = spark.createDataFrame([("topic", "u", 5, ts("2024-02-14 08:00:00"))], "kind string, user_id string, item_id bigint, read_at timestamp_ntz")
+    state = spark.createDataFrame([("u", "chess", ts("2024-02-20 08:00:00"), 0, 0, "warm", ts("2024-02-10 09:00:00"))],
+                                  "user_id string, tag string, updated_at timestamp_ntz, kafka_partition int, kafka_offset bigint, state string, prev_ts timestamp_ntz")
+    assert [r.topic_id for r in recommend.recommend_topics_warm(state, posts, groups, reads, D).collect()] == [2]
+    assert sorted(r.question_id for r in recommend.recommend_questions_warm(state, posts).collect()) == [7, 9]
