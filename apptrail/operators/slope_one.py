@@ -17,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from apptrail.functions.lineage import cut_lineage
 from apptrail.functions.matching import split_join
+from apptrail.functions.timecols import ntz
 
 MAX_RATING = 5
 
@@ -96,3 +98,32 @@ def slope_one_unweighted(ratings: DataFrame, deviations: DataFrame) -> DataFrame
     )
     predicted = _unrated(predicted, ratings)
     return _known(ratings).unionByName(predicted)
+
+
+def slope_one_backtest(item_reads: DataFrame, cutoff) -> DataFrame:
+    """How well ratings before ``cutoff`` predict the later ones, by both variants and by the article's mean rating.
+
+    Only ratings that are tested get a prediction: each is joined with the earlier ratings of its reader and the
+    deviations of those pairs of articles. ``mae`` and ``rmse`` cover the ratings that all three methods predict.
+    """
+    before = F.col("read_at") < ntz(cutoff)
+    known = cut_lineage(article_ratings(item_reads.filter(before)))
+    later = article_ratings(item_reads.filter(~before))
+    tested = cut_lineage(later.join(known, ["user_id", "item_id"], "left_anti"))
+
+    rated = known.select("user_id", F.col("item_id").alias("item_j"), F.col("rating").alias("r_j"))
+    pairs = split_join(tested.select("user_id", F.col("item_id").alias("item_i")), rated, "user_id", "item_i")
+    guess = F.col("dev") + F.col("r_j")
+    guesses = pairs.join(slope_one_deviations(known), ["item_i", "item_j"]).groupBy("user_id", F.col("item_i").alias("item_id")).agg(
+        (F.sum(guess * F.col("freq")) / F.sum("freq")).alias("weighted"), F.avg(guess).alias("unweighted"))
+    means = known.groupBy("item_id").agg(F.avg("rating").alias("item_mean"))
+    judged = tested.join(guesses, ["user_id", "item_id"], "left").join(means, "item_id", "left")
+
+    methods = ("weighted", "unweighted", "item_mean")
+    by_all = F.greatest(*[F.col(m).isNull() for m in methods]) == F.lit(False)
+    miss = {m: F.when(by_all, F.col(m) - F.col("rating")) for m in methods}
+    totals = judged.agg(F.count("*").alias("tested"), F.count_if(by_all).alias("compared"), *[
+        F.struct(F.lit(m).alias("method"), F.count(m).alias("predicted"), F.avg(F.abs(miss[m])).alias("mae"),
+                 F.sqrt(F.avg(miss[m] * miss[m])).alias("rmse")).alias(m) for m in methods])
+    return totals.select("tested", "compared", F.explode(F.array(*methods)).alias("m")).select(
+        "m.method", "tested", "m.predicted", "compared", "m.mae", "m.rmse")

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from apptrail import DEFAULT_AS_OF
 from apptrail.functions.lineage import cached, cut_lineage
 from apptrail.functions.timecols import as_date, ntz
-from apptrail.operators import lifecycle, login_bits, navigation, recommend, retention, tags, time_spent, usage
+from apptrail.operators import lifecycle, log_quality, login_bits, member_areas, navigation, recommend, retention, tags, time_spent, usage
 from apptrail.plans.change_log import ChangeLog
 from apptrail.plans.store import covered_values, dataset_exists, has_table, new_run_id, read_live, write_run
 from apptrail.sources import logs
@@ -268,6 +268,26 @@ def page_traffic_backfill(spark, root, store, start="2023-12-01", end="2024-02-2
     return live.filter((F.col("report_date") >= F.lit(first)) & (F.col("report_date") <= F.lit(last))).select(*rows.columns)
 
 
+def log_quality_job(spark, root, store, start="2023-12-01", end="2024-02-29") -> DataFrame:
+    """Audit both raw logs for every day of ``[start, end]``; stored days outside the range stay."""
+    first, last = as_date(start), as_date(end)
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    audit = log_quality.log_quality(_t(spark, root, "page_hits"), _t(spark, root, "session_lines"), first, last)
+    # The days are few and small, so one task writes their folders with one file each.
+    path = f"{store}/log_quality"
+    write_run(audit.coalesce(1), path, ["report_date"], [{"report_date": d} for d in days])
+    live = read_live(spark, path, audit.schema, ["report_date"])
+    return live.filter(F.col("report_date").between(F.lit(first), F.lit(last))).select(*audit.columns)
+
+
+def member_area_repair(spark, root, store) -> DataFrame:
+    """Store a members table with missing areas filled in from logins; returns the areas found."""
+    members = _t(spark, root, "members")
+    found = cut_lineage(member_areas.found_areas(members, _t(spark, root, "login_events")))
+    write_run(member_areas.with_found_areas(members, found), f"{store}/members")
+    return found
+
+
 MATRIX_CELLS = T.StructType([
     T.StructField("cohort_date", T.DateType()), T.StructField("module_name", T.StringType()),
     T.StructField("offset_days", T.IntegerType()), T.StructField("user_count", T.LongType()),

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from apptrail import DEFAULT_AS_OF
-from apptrail.operators import adoption, lifecycle, navigation, recommend, retention, slope_one, tags, time_spent, usage
+from apptrail.operators import adoption, lifecycle, navigation, page_paths, recommend, retention, slope_one, tags, time_spent, usage
 from apptrail.functions.lineage import cut_lineage
 from apptrail.sources import feed, logs
 from apptrail.sources.tables import read_table
@@ -138,6 +138,10 @@ def page_session_paths(spark, root, start="2023-12-01", end="2024-03-01", gap=18
     return navigation.page_session_paths(_t(spark, root, "page_hits"), start, end, gap)
 
 
+def frequent_page_paths(spark, root, start="2023-12-01", end="2024-03-01", gap=1800, min_percent=5):
+    return page_paths.frequent_page_paths(page_session_paths(spark, root, start, end, gap), min_percent)
+
+
 def new_user_modules(spark, root, as_of=DEFAULT_AS_OF):
     return retention.new_user_modules(_t(spark, root, "page_hits"), _t(spark, root, "members"),
                                       _t(spark, root, "page_catalog"), as_of)
@@ -302,6 +306,10 @@ def slope_one_unweighted(spark, root):
     return slope_one.slope_one_unweighted(ratings, slope_one.slope_one_deviations(ratings))
 
 
+def slope_one_backtest(spark, root, cutoff="2024-02-01"):
+    return slope_one.slope_one_backtest(_t(spark, root, "item_reads"), cutoff)
+
+
 def login_heatmap_grid(spark, root, cell_degrees=0.01):
     return feed.login_heatmap_grid(_t(spark, root, "message_feed"), cell_degrees)
 

@@ -49,6 +49,14 @@ def page_traffic_backfill(spark, root, start="2023-12-01", end="2024-02-29"):
     return jobs.page_traffic_backfill(spark, root, _store(spark, root), start, end)
 
 
+def log_quality_job(spark, root, start="2023-12-01", end="2024-02-29"):
+    return jobs.log_quality_job(spark, root, _store(spark, root), start, end)
+
+
+def member_area_repair(spark, root):
+    return jobs.member_area_repair(spark, root, _store(spark, root))
+
+
 def module_retention_job(spark, root, as_of=DEFAULT_AS_OF):
     return jobs.module_retention_job(spark, root, _store(spark, root), as_of)
 
