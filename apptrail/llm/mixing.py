@@ -45,22 +45,43 @@ def source_rates(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_repea
         "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
 
 
-def plan_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
+def draw(seed: Column, key: Column) -> Column:
+    """A number from 0 to below 1 for each seed and document key."""
+    return F.pmod(F.xxhash64(seed, key), F.lit(1 << 52)) / float(1 << 52)
+
+
+def best_seeds(sizes: DataFrame, rates: DataFrame, seed: int, tries: int) -> DataFrame:
+    """``rates`` with the seed, out of ``tries``, whose extra copies bring each source closest to its target.
+
+    One pass adds up the extra words of every seed, before the shuffle.
+    """
+    part = F.col("rate") - F.floor("rate")
+    drawn = sizes.join(small_side(rates).select(F.col("source").alias("of"), "rate"), F.col("source").eqNullSafe(F.col("of")))
+    sums = drawn.groupBy("source").agg(*[F.sum(F.when(draw(F.lit(seed + i), F.col("key")) < part, F.col("size")).otherwise(0)).alias(f"s{i}") for i in range(tries)])
+    sums = sums.withColumnRenamed("source", "of")
+    wanted = F.col("target") - F.floor("rate") * F.col("source_size")
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"s{i}") - wanted).alias("off"), F.lit(seed + i).alias("seed")) for i in range(tries)]))
+    return rates.join(sums, F.col("source").eqNullSafe(F.col("of")), "left").select(*rates.columns, F.coalesce(nearest["seed"], F.lit(seed)).alias("seed"))
+
+
+def plan_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 0, tries: int = 64) -> DataFrame:
     """``docs`` with a column ``mix``: size, source size, target, and the number of copies to take.
 
     A document is taken floor(rate) times, and once more with the rate's fraction as probability. The
-    chance is drawn from a hash of the seed, the id and the text, so reruns and retried tasks agree
-    and repeated rows share one draw. Documents without words have size 0 and are
+    chance is drawn from a hash of a seed, the id and the text, so reruns and retried tasks agree
+    and repeated rows share one draw. Few documents can miss their target by chance, so each source uses the best of
+    ``tries`` seeds from ``seed`` on. Documents without words have size 0 and are
     taken at their source's rate like any other. Sizes are summed per source before the shuffle, and the rates are joined
     by broadcast only while they are few.
     """
-    sizes = docs.select("source", word_count(F.col("text")).alias("size"))
-    rates = small_side(cut_lineage(source_rates(sizes, weights, max_repeats)))
-    rates = rates.select(F.struct("source", "source_size", "target", "rate").alias("rate_of"))
+    key = F.xxhash64("doc_id", text_key(F.col("text")))
+    sizes = cut_lineage(docs.select("source", word_count(F.col("text")).alias("size"), key.alias("key")))
+    rates = cut_lineage(source_rates(sizes, weights, max_repeats))
+    rates = small_side(cut_lineage(best_seeds(sizes, rates, seed, tries)))
+    rates = rates.select(F.struct("source", "source_size", "target", "rate", "seed").alias("rate_of"))
     joined = docs.join(rates, docs["source"].eqNullSafe(rates["rate_of"]["source"]), "left")
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id"), text_key(F.col("text"))), F.lit(1 << 52)) / float(1 << 52)
     rate = F.col("rate_of.rate")
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+    copies = F.floor(rate) + (draw(F.col("rate_of.seed"), key) < rate - F.floor(rate)).cast("long")
     return joined.withColumn("mix", F.struct(
         word_count(F.col("text")).alias("size"), F.col("rate_of.source_size").alias("source_size"),
         F.col("rate_of.target").alias("target"), copies.alias("copies"))).drop("rate_of")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apptrail.functions.lineage import cut_lineage
+from apptrail.functions.matching import split_join
 from apptrail.llm.common import SPACED_WORDS, gram_hashes, mix, once, text_key, with_maybe, word_hashes
 from apptrail.sources.tables import read_table
 
@@ -78,16 +79,20 @@ def sign_documents(docs: DataFrame) -> DataFrame:
 def connect(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of ``edges`` (``a``, ``b``) can reach, as ``node``, ``root``.
 
-    Each pass takes the smallest root among the neighbours and then that root's own root, so long
-    chains close in a logarithmic number of passes.
+    Each pass takes the smallest root among the neighbours, hands it on to the node's old root, and then
+    takes that root's own root. Whole groups move together that way, so long chains close in a logarithmic
+    number of passes.
     """
     both = cut_lineage(edges.select("a", "b").union(edges.select("b", "a")).distinct())
     roots = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("root")))
     while True:
         near = both.join(roots, both["b"] == roots["node"]).groupBy("a").agg(F.min("root").alias("near"))
-        hop = roots.join(near, roots["node"] == near["a"]).select("node", "root", F.least("near", "root").alias("next"))
-        far = roots.select(F.col("node").alias("next"), F.col("root").alias("far"))
-        moved = cut_lineage(hop.join(far, "next").select("node", F.least("next", "far").alias("new"), "root"))
+        seen = roots.join(near, roots["node"] == near["a"]).select("node", "root", F.least("near", "root").alias("next"))
+        told = seen.select(F.explode(F.array(
+            F.struct("node", "root", "next"), F.struct(F.col("root").alias("node"), F.lit(None).cast("binary").alias("root"), "next"))).alias("t"))
+        hop = cut_lineage(told.select("t.*").groupBy("node").agg(F.max("root").alias("root"), F.min("next").alias("next")))
+        far = hop.select(F.col("node").alias("next"), F.col("next").alias("far"))
+        moved = cut_lineage(split_join(hop, far, "next", "node").select("node", F.least("next", "far").alias("new"), "root"))
         roots = moved.select("node", F.col("new").alias("root"))
         if moved.filter(F.col("new") != F.col("root")).isEmpty():
             return roots

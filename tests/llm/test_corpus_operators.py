@@ -1,5 +1,6 @@
 """The corpus operators on small made-up texts, against brute force or results known by construction."""
 
+import collections
 import hashlib
 import itertools
 import random
@@ -99,6 +100,18 @@ def test_large_group_of_variants_is_compared_without_all_pairs(spark):
     assert found == dict(enumerate(root))
 
 
+def test_long_chains_close_in_few_passes(spark, monkeypatch):
+    order, passes = list(range(1000)), []
+    random.Random(3).shuffle(order)
+    nodes = [f"{n:04}".encode() for n in order]
+    edges = spark.createDataFrame([*zip(nodes, nodes[1:]), (b"x", b"y")], "a binary, b binary")
+    store = near_duplicates.split_join
+    monkeypatch.setattr(near_duplicates, "split_join", lambda *a: passes.append(1) or store(*a))
+    found = {bytes(r.node): bytes(r.root) for r in near_duplicates.connect(edges).collect()}
+    assert found == dict.fromkeys(nodes, b"0000") | {b"x": b"x", b"y": b"x"}
+    assert len(passes) <= 15
+
+
 def test_every_two_members_of_a_bucket_meet_over_several_rounds(spark):
     node = F.col("id").cast("string").cast("binary")
     members = spark.range(40).select(F.lit(1).alias("band"), F.struct(F.col("id").alias("weight"), node.alias("node")).alias("rank"),
@@ -197,6 +210,16 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix_documents(docs).count() == sum(m.copies for _, m in mixed.values())
 
 
+def test_small_sources_come_near_their_targets(spark):
+    rng = random.Random(8)
+    docs = table(spark, [" ".join(words(i, rng.randint(1, 200))) for i in range(300)], [f"s{i % 6}" for i in range(300)])
+    taken, targets = collections.Counter(), {}
+    for r in mixing.plan_copies(docs).collect():
+        taken[r.source] += r.mix.size * r.mix.copies
+        targets[r.source] = r.mix.target
+    assert all(abs(taken[s] - t) <= 0.05 * t for s, t in targets.items())
+
+
 def test_shards_fit_their_limit_with_many_copies(spark):
     docs = table(spark, [" ".join(words(i, 30)) for i in range(200)] + [None, "x" * 9000])
     copies = docs.filter("doc_id = 3").join(spark.range(100).select(F.explode(F.array(F.lit(1), F.lit(2)))))
