@@ -51,6 +51,18 @@ SENTENCES = (
     ("cc-by-nd", "Licensed under CC BY-ND 4.0."),
     ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0."),
     ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0."),
+    ("cc-by", "Licensed under the Creative Commons Attribution 4.0 International License."),
+    ("cc-by-sa", "Licensed under the Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("cc-by-nc", "Licensed under the Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("cc-by-nd", "Licensed under the Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("cc-by-nc-sa", "Licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("cc-by-nc-nd", "Licensed under the Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
+    ("apache-2", "Apache License Version 2.0, January 2004"),
+    ("apache-2", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("gpl-3", "GNU General Public License Version 3, 29 June 2007"),
+    ("gpl-2", "GNU General Public License Version 2, June 1991"),
+    ("lgpl-3", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("agpl-3", "GNU Affero General Public License Version 3, 19 November 2007"),
 )
 
 # The licence that a sequence of sentences makes up. The first rule that fits wins, so longer ones come first.
@@ -87,15 +99,34 @@ RULES = (
     ("CC-BY-NC-ND-4.0", ("cc-by-nc-nd",)),
 )
 
+# Source files may name any of these licences by a tag.
+TAGGED = tuple(dict.fromkeys(name for name, _ in RULES))
+SENTENCES += tuple((f"tag {name}", f"SPDX-License-Identifier: {name}") for name in TAGGED)
+RULES += tuple((name, (f"tag {name}",)) for name in TAGGED)
+
 # Every known sentence has one of these before its first stop, so other sentences need no look-up.
-SIGNS = re.compile("licen|permission|redistribut|copyright|free software|public domain", re.IGNORECASE)
+SIGNS = re.compile("licen|permission|redistribut|copyright|free software|public domain|neither the name", re.IGNORECASE)
+
+
+# What may stand in the gaps of known sentences (names of works and of their owners), and what is put there instead.
+GAPS = tuple((re.compile(pattern), filled) for pattern, filled in (
+    (r"^(?:\d+|[a-c]) (?=redistributions|neither)", ""),
+    (r"^(?:[a-z0-9]+ ){1,8}?is free software\b", "this work is free software"),
+    (r"^(?:[a-z0-9]+ ){1,8}?is licensed under\b", "licensed under"),
+    (r"^licensed under an? ", "licensed under the "),
+    (r"^(licensed under .*) see (?:the )?(?:license|copying)\b(?: [a-z0-9]+){0,6}$", r"\1"),
+    (r"^neither the name of .* nor the names of (?:its|their|the) contributors\b", "neither the name of its owner nor the names of its contributors"),
+    # A name with a stop in it ("Example Inc.") ends the part of the text; the sentence goes on in the next one.
+    (r"^neither the name of (?!.* nor the names of ).*", "neither the name of"),
+))
 
 
 def normalise(sentence: str) -> str:
-    """Lower-case letters and digits in single spaces; list numbers and comment marks go."""
+    """Lower-case letters and digits in single spaces, without list numbers, comment marks and names."""
     plain = " ".join(re.findall(r"[a-z0-9]+", sentence.lower()))
-    plain = re.sub(r"^(?:\d+|[a-c]) (?=redistributions|neither)", "", plain)
-    return re.sub(r"\bthis (?:program|software|file|project|document|library|article|text) is\b", "this work is", plain)
+    for gap, filled in GAPS:
+        plain = gap.sub(filled, plain)
+    return plain
 
 
 KNOWN = {normalise(text): name for name, text in SENTENCES}
@@ -126,7 +157,7 @@ def sentence_ids(text: str | None) -> list[str]:
     A sentence may be wrapped over several lines; a line that ends without a full stop may also be a
     sentence by itself.
     """
-    parts, found, at = re.split(r"(?<=[.!?:;])\s+|\n\s*\n", text or ""), [], 0
+    parts, found, at = re.split(r"(?<=[.!?:;])(?<!License-Identifier:)\s+|\n\s*\n", text or ""), [], 0
     while at < len(parts):
         part, at = parts[at], at + 1
         if not SIGNS.search(part):

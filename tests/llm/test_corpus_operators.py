@@ -273,6 +273,27 @@ def test_licence_sentences_and_rules(spark):
     assert licenses.match_rules(["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse", "mit-name"]) == ["BSD-3-Clause", "MIT"]
 
 
+# The names of works and owners are made up.
+@pytest.mark.parametrize("text,licence", [
+    ("Foo is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.", "GPL-3.0-or-later"),
+    ("This project is licensed under the MIT License - see the LICENSE.md file for details.", "MIT"),
+    ("This text is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+    ("                  Apache License\n            Version 2.0, January 2004\n         http://www.apache.org/licenses/\n\nTERMS", "Apache-2.0"),
+    ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright", "GPL-3.0-only"),
+    ("# SPDX-License-Identifier: BSD-2-Clause\nimport os", "BSD-2-Clause"),
+    ("Linux is free software. You can share it.", None), ("A film is licensed under the table.", None)])
+def test_licences_in_other_wordings(text, licence):
+    assert licenses.match_rules(licenses.sentence_ids(text)) == ([licence] if licence else [])
+
+
+@pytest.mark.parametrize("owner", ["the University", "Example Inc.", "the copyright holder", "the J. Doe Fund"])
+def test_bsd_texts_may_name_their_owner(owner):
+    wording = dict(licenses.SENTENCES)
+    clauses = [wording[name] for name in ("bsd-source", "bsd-binary", "bsd-endorse")]
+    numbered = [f"{i}. {c.replace('the copyright holder', owner)}" for i, c in enumerate(clauses, 1)]
+    assert licenses.match_rules(licenses.sentence_ids("\n".join([wording["bsd-grant"], *numbered]))) == ["BSD-3-Clause"]
+
+
 def test_main_text_of_pages(spark):
     html = ('<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav>'
             '<div class="ad">Buy &amp; save, today.</div><article><h1>A  title</h1><p><b>First &eacute;,\n line.<br><p>Second one.</p></article>'
