@@ -275,7 +275,7 @@ def log_quality_job(spark, root, store, start="2023-12-01", end="2024-02-29") ->
     audit = log_quality.log_quality(_t(spark, root, "page_hits"), _t(spark, root, "session_lines"), first, last)
     # The days are few and small, so one task writes their folders with one file each.
     path = f"{store}/log_quality"
-    write_run(audit.coalesce(1), path, ["report_date"], [{"report_date": d} for d in days])
+    write_run(audit.repartition(1), path, ["report_date"], [{"report_date": d} for d in days])
     live = read_live(spark, path, audit.schema, ["report_date"])
     return live.filter(F.col("report_date").between(F.lit(first), F.lit(last))).select(*audit.columns)
 
