@@ -7,14 +7,17 @@ bytes are unique needs no sorting. The rest are sorted where they lie, cut into
 as front-coded runs: each suffix carries only the bytes by which it differs from the one before. A
 loser tree merges the runs of a range and starts every comparison after the prefix already known to be
 shared. Suffixes that begin alike then stand together, and their windows are compared. Where very many
-begin alike, their windows are counted by hash over the whole cluster instead.
+begin alike, one of each set of equal surroundings stays, and if that leaves too many, each suffix is cut into
+several that stand for fewer windows and have a longer beginning in common.
 """
 
 from __future__ import annotations
 
-import hashlib
+from bisect import bisect_right
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -30,25 +33,37 @@ HEAD = 100
 LAST = np.uint64(0xFFFFFFFF)
 # Up to so many suffixes that begin alike are compared in one task, at about 10 KB each.
 MOST_ALIKE = 2000
+# The windows that one suffix stands for, at most, each time a larger group is cut by longer beginnings.
+STEPS = (128, 32, 8, 1)
 
 Suffix = tuple[bytes, bytes, int, int]  # text from the anchor on, text before it, text key, first window
 
 
-def rolling_hashes(raw: np.ndarray, length: int) -> np.ndarray:
-    """The hash of every stretch of ``length`` bytes."""
-    count = len(raw) - length + 1
-    up, down = POWERS.upto(len(raw) + 1)
+def byte_sums(raw: np.ndarray) -> np.ndarray:
+    """Running polynomial sums, from which the hash of any stretch follows."""
     sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
-    return mix((sums[length:] - sums[:count]) * down[:count])
+    np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * POWERS.upto(len(raw) + 1)[0][:-1], out=sums[1:])
+    return sums
+
+
+def stretch_hashes(sums: np.ndarray, starts, ends) -> np.ndarray:
+    """The hash of each stretch of bytes between ``starts`` and ``ends`` (indexes or slices)."""
+    return mix((sums[ends] - sums[starts]) * POWERS.upto(len(sums))[1][starts])
 
 
-def anchors(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The suffixes that represent the windows of a text: head hash, start, first and last window.
+def rolling_hashes(sums: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every stretch of ``length`` bytes."""
+    return stretch_hashes(sums, slice(0, len(sums) - length), slice(length, None))
+
+
+def anchors(raw: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The suffixes that represent the windows of a text: hash of the head, hash of all bytes of the
+    windows, start, first and last window.
 
     Among equal smallest hashes the last one counts, which depends on the window's content alone.
     """
-    heads = rolling_hashes(raw, HEAD)
+    sums = byte_sums(raw)
+    heads = rolling_hashes(sums, HEAD)
     low = (heads & ~LAST) | (LAST - np.arange(len(heads), dtype=np.uint64))
     width, span = WINDOW - HEAD + 1, 1
     while 2 * span <= width:
@@ -57,7 +72,8 @@ def anchors(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     low = np.minimum(low[: len(low) - (width - span)], low[width - span :])
     starts = (LAST - (low & LAST)).astype(np.int64)
     first = np.flatnonzero(np.diff(starts, prepend=-1))
-    return heads[starts[first]].view(np.int64), starts[first], first, np.append(first[1:], len(starts)) - 1
+    last = np.append(first[1:], len(starts)) - 1
+    return heads[starts[first]].view(np.int64), stretch_hashes(sums, first, last + WINDOW).view(np.int64), starts[first], first, last
 
 
 def as_bytes(text: str | None) -> bytes:
@@ -149,7 +165,7 @@ def repeated_windows(group: list[Suffix]) -> Iterator[tuple[int, int, int]]:
     """Text key, start and end of the stretches covered by windows that occur twice in the group."""
     if len(group) < 2:
         return
-    hashes = [rolling_hashes(np.frombuffer(s[1] + s[0], np.uint8), WINDOW) for s in group]
+    hashes = [rolling_hashes(byte_sums(np.frombuffer(s[1] + s[0], np.uint8)), WINDOW) for s in group]
     _, which, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
     again, at = counts[which] > 1, 0
     for (_, _, key, first), own in zip(group, hashes):
@@ -159,44 +175,50 @@ def repeated_windows(group: list[Suffix]) -> Iterator[tuple[int, int, int]]:
             yield key, first + start, first + end - 1 + WINDOW
 
 
-RUN = "part int, shared array<int>, tails array<binary>, before array<binary>, keys array<bigint>, firsts array<bigint>, ends array<bigint>"
+RUN = "need int, part int, shared array<int>, tails array<binary>, before array<binary>, keys array<bigint>, firsts array<bigint>, ends array<bigint>"
 
 
-def sorted_runs(texts: DataFrame, splitters: list[bytes]) -> DataFrame:
+def sorted_runs(texts: DataFrame, splitters: list[bytes], parts: int) -> DataFrame:
     """Front-coded runs of the marked suffixes of ``texts`` (``key``, ``text``, ``marks``), by key range.
 
-    Suffixes with the same surroundings in one run are repeats of each other: the run reports their
-    stretches at once, as part -1, and sends one of them on. However often a passage occurs, a range
-    therefore receives it once from each run.
+    Suffixes that need a longer common beginning than ``HEAD`` are dealt by its hash, as many of them share the
+    range of their first bytes. Suffixes with the same surroundings in one run are repeats of each other: the run
+    reports their stretches at once, as part -1, and sends one of them on. However often a passage occurs, a
+    range therefore receives it once from each run.
     """
+    def part_of(after: bytes, need: int) -> int:
+        return bisect_right(splitters, after[:HEAD]) if need == HEAD else crc32(after[:need]) % parts
+
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found: list[Suffix] = []
+            found: list[tuple[tuple[int, int], Suffix]] = []
             for key, text, marks in zip(batch["key"], batch["text"], batch["marks"]):
                 raw = as_bytes(text)
-                found += [(raw[m["start"] : m["last"] + WINDOW], raw[m["first"] : m["start"]], key, m["first"]) for m in marks]
+                for m in marks:
+                    after = raw[m["start"] : m["last"] + WINDOW]
+                    found.append(((m["need"], part_of(after, m["need"])), (after, raw[m["first"] : m["start"]], key, m["first"])))
             found.sort()
             sent, repeats = [], []
-            for (after, before), same in groupby(found, key=lambda s: s[:2]):
+            for (_, (after, before)), same in groupby(found, key=lambda s: (s[0], s[1][:2])):
                 same = list(same)
                 sent.append(same[0])
                 if len(same) > 1:
-                    repeats += [(s[2], s[3], s[3] + len(before) + len(after)) for s in same]
-            parts = np.searchsorted(np.array(splitters, object), np.array([s[0][:HEAD] for s in sent], object), side="right") if sent else []
-            rows = [{"part": int(p), **front_code([s for _, s in run]), "ends": []} for p, run in groupby(zip(parts, sent), key=lambda x: x[0])]
+                    repeats += [(s[2], s[3], s[3] + len(before) + len(after)) for _, s in same]
+            rows = [{"need": need, "part": part, **front_code([s for _, s in run]), "ends": []}
+                    for (need, part), run in groupby(sent, key=lambda x: x[0])]
             if repeats:
                 keys, firsts, ends = map(list, zip(*repeats))
-                rows.append({"part": -1, "shared": [], "tails": [], "before": [], "keys": keys, "firsts": firsts, "ends": ends})
-            yield pd.DataFrame(rows, columns=["part", "shared", "tails", "before", "keys", "firsts", "ends"])
+                rows.append({"need": HEAD, "part": -1, "shared": [], "tails": [], "before": [], "keys": keys, "firsts": firsts, "ends": ends})
+            yield pd.DataFrame(rows, columns=["need", "part", "shared", "tails", "before", "keys", "firsts", "ends"])
 
     return texts.mapInPandas(build, RUN)
 
 
 def merge_runs(runs: pd.DataFrame) -> pd.DataFrame:
     """The repeated stretches among the suffixes of one key range."""
-    found, group = [], []
+    found, group, need = [], [], int(runs["need"].iloc[0])
     for shared, suffix in LoserTree([decode(r) for r in runs.itertuples()]):
-        if shared < HEAD and group:
+        if shared < need and group:
             found += repeated_windows(group)
             group = []
         group.append(suffix)
@@ -204,58 +226,96 @@ def merge_runs(runs: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["key", "start", "end"])
 
 
-def common_repeats(texts: DataFrame) -> DataFrame:
-    """The repeated windows of the ``common`` marks of ``texts``, as ``key``, ``start`` and ``end``.
+MARK = "key bigint, head bigint, whole bigint, anchor bigint, start bigint, first bigint, last bigint, need int"
+MARK_COLUMNS = [c.split()[0] for c in MARK.split(", ")]
+
+
+def by_crowd(marks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored ``marks`` whose head occurs again: those few enough to compare in one task, and the others."""
+    counts = cut_lineage(marks.groupBy("head").agg(F.count("*").alias("n")).filter("n > 1"))
+    few, many = counts.filter(F.col("n") <= MOST_ALIKE).select("head"), counts.filter(F.col("n") > MOST_ALIKE).select("head")
+    ready = with_maybe(marks, few, "head").filter("maybe").join(few, "head")
+    return ready.select(MARK_COLUMNS), marks.join(small_side(many), "head").select(MARK_COLUMNS)
 
-    Equal windows are counted before the shuffle, so no task holds all suffixes that begin alike.
+
+def with_longer_heads(keyed: DataFrame, marks: DataFrame, step: int) -> DataFrame:
+    """``marks`` cut into suffixes that stand for up to ``step`` windows.
+
+    Windows are cut by their distance from the anchor, which equal windows share, so they stay together.
+    The fewer windows a suffix stands for, the longer is the stretch that lies in all of them: its new head.
     """
-    def hash_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for key, text, marks in zip(batch["key"], batch["text"], batch["common"]):
-                raw = np.frombuffer(as_bytes(text), np.uint8)
-                rows += [(key, m["first"], rolling_hashes(raw[m["first"] : m["last"] + WINDOW], WINDOW).view(np.int64)) for m in marks]
-            yield pd.DataFrame(rows, columns=["key", "first", "windows"])
+    need = WINDOW + 1 - step
 
-    stored = cut_lineage(texts.filter(F.size("common") > 0).select("key", "text", "common").mapInPandas(hash_windows, "key bigint, first bigint, windows array<bigint>"))
-    windows = stored.select("key", "first", F.posexplode("windows").alias("at", "window"))
-    again = cut_lineage(windows.groupBy("window").agg(F.count("*").alias("n")).filter("n > 1").select("window"))
-    found = with_maybe(windows, again, "window").filter("maybe").join(small_side(again), "window")
-    start = F.col("first") + F.col("at")
-    return found.select("key", start.alias("start"), (start + WINDOW).alias("end"))
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, text, marks in zip(batch["key"], batch["text"], batch["marks"]):
+                rows = []
+                for m in marks:
+                    nearest, farthest = m["anchor"] - m["last"], m["anchor"] - m["first"]
+                    for distance in range(nearest // step * step, farthest + 1, step):
+                        start = m["anchor"] - distance
+                        rows.append((m["anchor"], start, max(m["first"], start - step + 1), min(m["last"], start)))
+                anchor, start, first, last = np.array(rows, np.int64).T
+                sums = byte_sums(np.frombuffer(as_bytes(text), np.uint8))
+                yield pd.DataFrame({
+                    "key": key, "head": stretch_hashes(sums, start, start + need).view(np.int64),
+                    "whole": stretch_hashes(sums, first, last + WINDOW).view(np.int64),
+                    "anchor": anchor, "start": start, "first": first, "last": last, "need": need})
+
+    wanted = cut_lineage(marks.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("marks")))
+    # Copies of a text were found to be repeats before, so one of them is enough.
+    texts = with_maybe(keyed, wanted, "key").filter("maybe").select("key", "text").dropDuplicates(["key"])
+    return texts.join(wanted, "key").mapInPandas(cut, MARK)
+
+
+def comparable_marks(keyed: DataFrame, marks: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The marks to compare, in groups of bounded size, and the stretches found to be repeated on the way.
+
+    Of suffixes with equal surroundings in a crowded group, all windows are repeated: one goes on, to be
+    compared with the others. A suffix for a single window has no other surroundings than its head, so the
+    last cut leaves no crowded group.
+    """
+    ready, crowded = by_crowd(marks)
+    chosen, repeats, steps = [ready], [], iter(STEPS)
+    crowded = cut_lineage(crowded)
+    while not crowded.isEmpty():
+        again = cut_lineage(crowded.groupBy("whole").agg(F.count("*").alias("n"), F.min(F.struct(MARK_COLUMNS)).alias("one")).filter("n > 1"))
+        placed = crowded.join(small_side(again.select("whole", "n")), "whole", "left")
+        repeats.append(placed.filter("n is not null").select("key", F.col("first").alias("start"), (F.col("last") + WINDOW).alias("end")))
+        ready, crowded = by_crowd(cut_lineage(placed.filter("n is null").select(MARK_COLUMNS).union(again.select("one.*"))))
+        chosen.append(ready)
+        crowded = cut_lineage(crowded)
+        if not crowded.isEmpty():
+            crowded = cut_lineage(with_longer_heads(keyed, crowded, next(steps)))
+    return reduce(DataFrame.union, chosen), repeats
 
 
 def find_repeats(docs: DataFrame, parts: int | None = None) -> DataFrame:
     """The stretches of every text that are covered by repeated windows: ``key`` (the text's hash) and
     ``spans``, an array of ``start`` and ``end`` bytes that may overlap."""
     keyed = docs.filter(F.octet_length("text") >= WINDOW).select(text_key(F.col("text")).alias("key"), "text")
+    names = ["head", "whole", "start", "first", "last"]
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [anchors(np.frombuffer(as_bytes(t), np.uint8)) for t in batch["text"]]
-            out = pd.DataFrame(rows, columns=["heads", "starts", "firsts", "lasts"])
-            yield out.assign(key=batch["key"].to_numpy())
-
-    chosen = keyed.mapInPandas(choose, "key bigint, heads array<bigint>, starts array<bigint>, firsts array<bigint>, lasts array<bigint>")
-    mark = F.explode(F.arrays_zip(F.col("heads").alias("head"), F.col("starts").alias("start"), F.col("firsts").alias("first"), F.col("lasts").alias("last")))
-    marks = cut_lineage(chosen.select("key", mark.alias("m")).select("key", "m.*"))
-    twice = marks.groupBy("head").agg(F.count("*").alias("n")).filter("n > 1")
-    mark, alike = F.struct("start", "first", "last"), F.col("n") <= MOST_ALIKE
-    marked = cut_lineage(marks.join(twice, "head").groupBy("key").agg(
-        F.collect_set(F.when(alike, mark)).alias("marks"), F.collect_set(F.when(~alike, mark)).alias("common")))
+            yield pd.DataFrame(rows, columns=names).assign(key=batch["key"].to_numpy())
+
+    chosen = keyed.mapInPandas(choose, ", ".join(f"{c} array<bigint>" for c in names) + ", key bigint")
+    marks = chosen.select("key", F.explode(F.arrays_zip(*names)).alias("m")).select("key", "m.*")
+    marks = cut_lineage(marks.withColumn("anchor", F.col("start")).withColumn("need", F.lit(HEAD)).select(MARK_COLUMNS))
+    compared, repeats = comparable_marks(keyed, marks)
+    marked = cut_lineage(compared.groupBy("key").agg(F.collect_set(F.struct("start", "first", "last", "need")).alias("marks")))
     parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = keyed.join(marked, "key")
     # Key ranges from a sample of suffix heads; they only balance the load.
-    sample = marked.filter(F.size("marks") > 0).orderBy(F.xxhash64("key")).limit(20 * parts).select("key", F.get("marks", F.lit(0))["start"].alias("start"))
+    sample = marked.orderBy(F.xxhash64("key")).limit(20 * parts).select("key", F.get("marks", F.lit(0))["start"].alias("start"))
     head = F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, F.lit(HEAD)).alias("head")
     heads = sorted(bytes(r["head"]) for r in keyed.join(F.broadcast(sample), "key").select(head).distinct().collect())
     splitters = heads[:: max(1, len(heads) // parts)][1:]
-    runs = cut_lineage(sorted_runs(texts.select("key", "text", "marks"), splitters))
-    merged = runs.filter("part >= 0").groupBy("part").applyInPandas(merge_runs, "key bigint, start bigint, end bigint")
+    runs = cut_lineage(sorted_runs(keyed.join(marked, "key"), splitters, parts))
+    merged = runs.filter("part >= 0").groupBy("need", "part").applyInPandas(merge_runs, "key bigint, start bigint, end bigint")
     local = runs.filter("part < 0").select(F.explode(F.arrays_zip("keys", "firsts", "ends")).alias("s")).select("s.*").toDF("key", "start", "end")
-    found = merged.union(local)
-    if not marked.filter(F.size("common") > 0).isEmpty():
-        found = found.union(common_repeats(texts))
+    found = reduce(DataFrame.union, [merged, local, *repeats])
     return found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
