@@ -12,7 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apptrail.llm.common import once, split_words
+from apptrail.functions.lineage import cut_lineage
+from apptrail.llm.common import once, small_side, split_words, with_maybe
 from apptrail.sources.tables import read_table
 
 BUCKETS = 10_000
@@ -111,12 +112,11 @@ def judge(docs: DataFrame, ratios: list[float], min_ratio: float = MIN_RATIO) ->
     return counted.withColumn("quality", verdict).select(*docs.columns, "quality")
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, max_trusted: int = 50_000) -> DataFrame:
-    """The documents labelled as good, at most ``max_trusted`` of them (those with the lowest hashed
-    ids), which bounds the broadcast id list."""
-    good = labels.filter((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
-    return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
+def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All documents labelled as good. A long list of ids is joined by a shuffle, to which only documents go
+    whose id may be on it."""
+    good = cut_lineage(labels.filter((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id").distinct())
+    return with_maybe(docs, good, "doc_id").filter("maybe").drop("maybe").join(small_side(good), "doc_id", "left_semi")
 
 
 def filter_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
