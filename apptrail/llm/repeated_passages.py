@@ -263,9 +263,7 @@ def with_longer_heads(keyed: DataFrame, marks: DataFrame, step: int) -> DataFram
                     "anchor": anchor, "start": start, "first": first, "last": last, "need": need})
 
     wanted = cut_lineage(marks.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("marks")))
-    # Copies of a text were found to be repeats before, so one of them is enough.
-    texts = with_maybe(keyed, wanted, "key").filter("maybe").select("key", "text").dropDuplicates(["key"])
-    return texts.join(wanted, "key").mapInPandas(cut, MARK)
+    return with_maybe(keyed, wanted, "key").filter("maybe").join(wanted, "key").select("key", "text", "marks").mapInPandas(cut, MARK)
 
 
 def comparable_marks(keyed: DataFrame, marks: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -290,10 +288,23 @@ def comparable_marks(keyed: DataFrame, marks: DataFrame) -> tuple[DataFrame, lis
     return reduce(DataFrame.union, chosen), repeats
 
 
+def without_copies(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every distinct text long enough for a window once, as ``key`` and ``text``, and the repeats that
+    this settles: a text with copies is repeated from end to end.
+
+    Only texts that may have copies are moved; equal ones are combined before that.
+    """
+    keyed = docs.filter(F.octet_length("text") >= WINDOW).select(text_key(F.col("text")).alias("key"), "text")
+    copied = cut_lineage(keyed.groupBy("key").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("size")).filter("n > 1"))
+    placed = with_maybe(keyed, copied, "key")
+    distinct = placed.filter("not maybe").select("key", "text").union(placed.filter("maybe").select("key", "text").dropDuplicates(["key"]))
+    return distinct, copied.select("key", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end"))
+
+
 def find_repeats(docs: DataFrame, parts: int | None = None) -> DataFrame:
     """The stretches of every text that are covered by repeated windows: ``key`` (the text's hash) and
     ``spans``, an array of ``start`` and ``end`` bytes that may overlap."""
-    keyed = docs.filter(F.octet_length("text") >= WINDOW).select(text_key(F.col("text")).alias("key"), "text")
+    keyed, copies = without_copies(docs)
     names = ["head", "whole", "start", "first", "last"]
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -315,7 +326,7 @@ def find_repeats(docs: DataFrame, parts: int | None = None) -> DataFrame:
     runs = cut_lineage(sorted_runs(keyed.join(marked, "key"), splitters, parts))
     merged = runs.filter("part >= 0").groupBy("need", "part").applyInPandas(merge_runs, "key bigint, start bigint, end bigint")
     local = runs.filter("part < 0").select(F.explode(F.arrays_zip("keys", "firsts", "ends")).alias("s")).select("s.*").toDF("key", "start", "end")
-    found = reduce(DataFrame.union, [merged, local, *repeats])
+    found = reduce(DataFrame.union, [merged, local, copies, *repeats])
     return found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
