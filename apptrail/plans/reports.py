@@ -284,7 +284,7 @@ def recommendation_candidates(spark, root, as_of=DEFAULT_AS_OF, kind="article"):
 
 def publish_recommendations(spark, root, as_of=DEFAULT_AS_OF, kind="article"):
     return recommend.publish_recommendations(recommendation_candidates(spark, root, as_of, kind),
-                                             _t(spark, root, "published_log"), as_of, kind)
+                                             _t(spark, root, "published_log"), as_of, kind, unique=True)
 
 
 def _ratings(spark, root):
