@@ -8,17 +8,24 @@ most ``block`` items and the self-join runs per (user, left block, right block):
 then handles at most ``block^2`` pairs, and each pair still meets exactly once. Sums and counts are
 aggregated with partial aggregation and divided last.
 
-A prediction joins each rating with the pairs of its article. Nearly everybody may have read the same article, so
-the ratings of such articles are split over many tasks, and only theirs.
+There are nearly as many predictions as readers times articles, once most readers share an article. So the guesses that a
+prediction is the mean of are never shuffled: readers are dealt to blocks, the model is copied to each of them in parts of
+bounded size, and what a part says about a reader's unrated articles is summed up where they meet (``functions.picks``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apptrail.functions.lineage import cut_lineage
 from apptrail.functions.matching import split_join
+from apptrail.functions.picks import contains, in_blocks, items_then_users, listed, lists, portions, ranges
 from apptrail.functions.timecols import ntz
 
 MAX_RATING = 5
@@ -59,45 +66,69 @@ def slope_one_deviations(ratings: DataFrame, block: int = 1000) -> DataFrame:
 
 
 def _candidates(ratings: DataFrame, deviations: DataFrame, most: int = 100_000) -> DataFrame:
-    """``(user_id, item_id, dev + rating, freq)`` for every item paired with one the user rated."""
+    """``(user_id, item_id, dev + rating, freq)`` for every item paired with one the user rated: the guesses behind a prediction."""
     rated = ratings.select("user_id", F.col("item_id").alias("item_j"), F.col("rating").alias("r_j"))
     return split_join(rated, deviations, "item_j", "user_id", most).select(
         "user_id", F.col("item_i").alias("item_id"), (F.col("dev") + F.col("r_j")).alias("_guess"), "freq"
     )
 
 
-def _unrated(predicted: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Drop predictions for items the user rated; done after aggregation, on one row per pair."""
-    return predicted.join(ratings.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
-
-
 def _known(ratings: DataFrame) -> DataFrame:
     return ratings.select("user_id", "item_id", F.col("rating").alias("prediction"), F.lit(True).alias("known"))
 
 
-def slope_one_weighted(ratings: DataFrame, deviations: DataFrame) -> DataFrame:
+def _predict(batches: Iterator[pa.RecordBatch], weighted: bool) -> Iterator[pa.RecordBatch]:
+    """Predictions of the unrated articles of one part for the users of one block."""
+    tables = items_then_users(batches)
+    pairs = next(tables, None)
+    if pairs is None:
+        return
+    pairs = pairs.select(["item_i", "item_j", "freq", "dev"]).sort_by([("item_j", "ascending"), ("item_i", "ascending")])
+    item_i, item_j, freq, dev = (c.to_numpy() for c in pairs.columns)
+    ids, number = np.unique(item_i, return_inverse=True)
+    weight = freq.astype(np.float64) if weighted else np.ones(len(freq))
+    for users in tables:
+        rated, owner = lists(users, "rated")
+        items, ratings = rated.field("item_id").to_numpy(), rated.field("rating").to_numpy()
+        start = np.searchsorted(item_j, items, "left")
+        counts = np.searchsorted(item_j, items, "right") - start
+        place = np.minimum(np.searchsorted(ids, items), len(ids) - 1)
+        known = np.sort((owner * len(ids) + place)[ids[place] == items])
+        for a, b in portions(np.bincount(owner, counts, len(users)).astype(np.int64)):
+            low, high = np.searchsorted(owner, [a, b])
+            if not counts[low:high].any():
+                continue
+            at, times = ranges(start[low:high], counts[low:high]), counts[low:high]
+            key = np.repeat(owner[low:high], times) * len(ids) + number[at]
+            # A user's articles come as a few sorted runs, which a stable sort only has to merge.
+            order = np.argsort(key, kind="stable")
+            key, share = key[order], weight[at][order]
+            guess = (dev[at] + np.repeat(ratings[low:high], times))[order]
+            first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+            value, key = np.add.reduceat(guess * share, first) / np.add.reduceat(share, first), key[first]
+            new = ~contains(known, key)
+            value, key = value[new], key[new]
+            yield listed(users, a, b, key, len(ids), pa.StructArray.from_arrays([pa.array(ids[key % len(ids)]), pa.array(value)], ["item_id", "prediction"]))
+
+
+def _predictions(ratings: DataFrame, deviations: DataFrame, weighted: bool, most: int) -> DataFrame:
+    """Known ratings, and a prediction for every other item paired with one that the user rated."""
+    deviations = cut_lineage(deviations)
+    users = ratings.groupBy("user_id").agg(F.collect_list(F.struct("item_id", "rating")).alias("rated"))
+    predicted = in_blocks(users, deviations, "user_id", "item_i", most).mapInArrow(
+        partial(_predict, weighted=weighted), "user_id string, found array<struct<item_id: bigint, prediction: double>>")
+    return _known(ratings).unionByName(predicted.select("user_id", F.inline("found")).withColumn("known", F.lit(False)))
+
+
+def slope_one_weighted(ratings: DataFrame, deviations: DataFrame, most: int = 1_000_000) -> DataFrame:
     """Known ratings as they are; other items predicted as the ``freq``-weighted mean of
     ``dev_ij + r_uj`` over the user's rated items ``j``."""
-    predicted = (
-        _candidates(ratings, deviations)
-        .groupBy("user_id", "item_id")
-        .agg((F.sum(F.col("_guess") * F.col("freq")) / F.sum("freq")).alias("prediction"))
-        .withColumn("known", F.lit(False))
-    )
-    predicted = _unrated(predicted, ratings)
-    return _known(ratings).unionByName(predicted)
+    return _predictions(ratings, deviations, True, most)
 
 
-def slope_one_unweighted(ratings: DataFrame, deviations: DataFrame) -> DataFrame:
+def slope_one_unweighted(ratings: DataFrame, deviations: DataFrame, most: int = 1_000_000) -> DataFrame:
     """Known ratings as they are; other items predicted as the plain mean of ``dev_ij + r_uj``."""
-    predicted = (
-        _candidates(ratings, deviations)
-        .groupBy("user_id", "item_id")
-        .agg(F.avg("_guess").alias("prediction"))
-        .withColumn("known", F.lit(False))
-    )
-    predicted = _unrated(predicted, ratings)
-    return _known(ratings).unionByName(predicted)
+    return _predictions(ratings, deviations, False, most)
 
 
 def slope_one_backtest(item_reads: DataFrame, cutoff) -> DataFrame:
