@@ -55,7 +55,7 @@ def test_article_candidates_are_not_shuffled(spark):
     assert not shuffles_last(found)
 
 
-@pytest.mark.parametrize("predict, dog", [(slope_one.slope_one_unweighted, 2.75)])
+@pytest.mark.parametrize("predict, dog", [(slope_one.slope_one_weighted, (2 * 4.5 + 1.0) / 3), (slope_one.slope_one_unweighted, 2.75)])
 def test_predictions_are_not_shuffled(spark, predict, dog):
     pairs = spark.createDataFrame([(1, 2, 2, 1.5), (1, 3, 1, -1.0), (2, 1, 2, -1.5), (3, 1, 1, 1.0)], "item_i bigint, item_j bigint, freq bigint, dev double")
     ratings = spark.createDataFrame([("a", 2, 3.0), ("a", 3, 2.0), ("b", 4, 5.0)], "user_id string, item_id bigint, rating double")
