@@ -95,6 +95,18 @@ def test_heatmap_stream_equals_batch_and_survives_restart(spark, store):
     assert rows(spark.read.schema(batch.schema).parquet(sink)) == rows(batch)
 
 
+def test_records_are_staged_once_in_full_files(spark, store):
+    # Made up for the test: half of the records were delivered twice, and some came with the second capture only.
+    record = lambda n: ("access", n % 2, n, dt.datetime(2024, 2, 29), "x")
+    for last in (100, 130):
+        feeds.stage_replay(spark.createDataFrame([record(n) for n in [*range(last), *range(50)]], feeds.FEED_SCHEMA), f"{store}/replay", 40)
+    stream = feeds.read_feed_stream(spark, "replay", f"{store}/replay", max_per_trigger=1)
+    query = stream.writeStream.format("parquet").option("checkpointLocation", f"{store}/cp").trigger(availableNow=True).start(f"{store}/out")
+    query.awaitTermination()
+    assert sorted(r.kafka_offset for r in spark.read.schema(feeds.FEED_SCHEMA).parquet(f"{store}/out").collect()) == list(range(130))
+    assert len(query.recentProgress) == 4 and not any(p["stateOperators"] for p in query.recentProgress)
+
+
 def test_view_stream_feeds_both_tables_once(spark, store):
     root = data_dir("sf0.001")
     table = read_table(spark, root, "message_feed")
