@@ -121,6 +121,18 @@ def test_view_stream_feeds_both_tables_once(spark, store):
     assert rows(got_questions) == rows(feed.question_view_log(table))
 
 
+def test_view_log_of_a_replay_has_every_view_once(spark, store):
+    from apptrail.plans import runs
+
+    # Made up for the test: the same feed twice over, as if all of it had been delivered again.
+    table = read_table(spark, data_dir("sf0.001"), "message_feed")
+    table.unionAll(table).write.parquet(f"{store}/message_feed.parquet")
+    for _ in range(2):
+        got = runs.view_log_stream(spark, store)
+        assert rows(got) == rows(feed.topic_view_log(table).withColumnRenamed("topic_id", "item_id").select(F.lit("topic").alias("kind"), "*").unionByName(
+            feed.question_view_log(table).withColumnRenamed("question_id", "item_id").select(F.lit("question").alias("kind"), "*")))
+
+
 def _click(offset, user, item, time):
     parts = ["ip", "-", "-", "GET", "/v1/getAdv?pos=1", "HTTP/1.1", time, user] + ["x"] * 7 + [f"{item}\""]
     return ("access", 0, offset, dt.datetime.fromisoformat(time), '"' + '","'.join(parts))

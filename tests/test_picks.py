@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from apptrail.functions.picks import pick_items
 from apptrail.operators import recommend, slope_one
@@ -64,3 +65,24 @@ def test_predictions_are_not_shuffled(spark, predict, dog):
         assert rows(found) == rows(spark.createDataFrame([("a", 1, dog, False), ("a", 2, 3.0, True), ("a", 3, 2.0, True), ("b", 4, 5.0, True)],
                                                          "user_id string, item_id bigint, prediction double, known boolean"))
     assert not shuffles_last(found)
+
+
+def test_items_travel_in_few_rows_and_meet_every_user_once(spark):
+    from apptrail.functions.picks import in_blocks, items_then_users
+
+    items = spark.range(5000).select(F.col("id").alias("item"))
+    users = spark.range(40).select(F.col("id").cast("string").alias("name"), F.array("id").alias("wants"))
+    dealt = in_blocks(users, items, "name", "item", 2000)
+    copies = 2 * spark.sparkContext.defaultParallelism
+    assert dealt.filter("not _asks").count() <= 6 * copies
+
+    def meetings(batches):
+        import pyarrow as pa
+
+        tables = items_then_users(batches)
+        count = len(next(tables, ()))
+        for table in tables:
+            yield pa.RecordBatch.from_arrays([table["name"].chunk(0), pa.array([count] * len(table))], ["name", "met"])
+
+    met = dealt.mapInArrow(meetings, "name string, met bigint").groupBy("name").agg(F.sum("met").alias("met")).collect()
+    assert len(met) == 40 and {r.met for r in met} == {5000}
