@@ -383,3 +383,22 @@ def test_segments_by_hand(spark):
     want = {"daily": ["continuous"], "gap": [], "weekly": ["loyal"], "back": ["returning"], "gone": ["lost"]}
     for found in (lifecycle.user_segments(logins, d), login_bits.segments(login_bits.login_bits(logins, d))):
         assert {r.user_id: [s for s in lifecycle.SEGMENTS if r[s]] for r in found.collect()} == want
+
+
+def test_published_rows_are_found_once(spark, store):
+    from apptrail.plans import jobs
+
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    when = dt.datetime(2024, 2, 28, 8)
+    found = spark.createDataFrame([("a", 1, when), ("b", 1, when), ("b", 2, when)], "user_id string, item_id bigint, item_time timestamp_ntz")
+    log = spark.createDataFrame([("article", 2, 0, when)], "kind string, item_id bigint, opt_type int, created_at timestamp_ntz")
+    events = spark.createDataFrame([("a", "art", 1, when)], "user_id string, tag string, level int, updated_at timestamp_ntz")
+    got = jobs._recommend_batch(spark, store, "article", events, found.mapInArrow(counted, found.schema), log, "2024-02-29")
+    assert sorted((r.item_id, r.audience_id, r.opt_type) for r in got.collect()) == [(1, "1", 0), (1, "a", 1), (1, "b", 1), (2, "b", 1)]
+    assert made.value == 3
