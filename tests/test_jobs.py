@@ -402,3 +402,12 @@ def test_published_rows_are_found_once(spark, store):
     got = jobs._recommend_batch(spark, store, "article", events, found.mapInArrow(counted, found.schema), log, "2024-02-29")
     assert sorted((r.item_id, r.audience_id, r.opt_type) for r in got.collect()) == [(1, "1", 0), (1, "a", 1), (1, "b", 1), (2, "b", 1)]
     assert made.value == 3
+
+
+def test_replayed_streams_get_their_topic_alone(spark, store):
+    from apptrail.plans import runs
+
+    feed = [(topic, 0, n, dt.datetime(2024, 2, 29), "") for n in range(5) for topic in ("access", "login")]
+    spark.createDataFrame(feed, feeds.FEED_SCHEMA).write.parquet(f"{store}/in/message_feed.parquet")
+    runs._replay_source(spark, f"{store}/in", f"{store}/replay", "access")
+    assert [tuple(r) for r in spark.read.parquet(f"{store}/replay").groupBy("topic").count().collect()] == [("access", 5)]
