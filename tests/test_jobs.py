@@ -411,3 +411,27 @@ def test_replayed_streams_get_their_topic_alone(spark, store):
     spark.createDataFrame(feed, feeds.FEED_SCHEMA).write.parquet(f"{store}/in/message_feed.parquet")
     runs._replay_source(spark, f"{store}/in", f"{store}/replay", "access")
     assert [tuple(r) for r in spark.read.parquet(f"{store}/replay").groupBy("topic").count().collect()] == [("access", 5)]
+
+
+def test_recommender_batch_finds_candidates_once(spark, store, monkeypatch):
+    from apptrail.streaming import recommender
+
+    made = "2024-02-20 08:00:00"
+    posts = [_posts(spark, [(n, "article", None, "chess", made, made) for n in (1, 2)])]
+    clicks = spark.createDataFrame([("article", user, 1, ts("2024-02-29 10:00:00"), 0, n) for n, user in enumerate("uv")], CLICKS)
+    found, find = spark.sparkContext.accumulator(0), recommender.candidates
+
+    def counted(batches):
+        for batch in batches:
+            found.add(batch.num_rows)
+            yield batch
+
+    def candidates(*args):
+        rows = find(*args)
+        return rows.mapInArrow(counted, rows.schema)
+
+    monkeypatch.setattr(recommender, "candidates", candidates)
+    recommender.recommend_batch(clicks, 0, _batch_tables(spark, posts), store, "2024-03-01")
+    got = recommender.published_rows(spark, store).select("item_id", "audience_id")
+    assert sorted(map(tuple, got.collect())) == [(1, "1"), (1, "u"), (1, "v"), (2, "2"), (2, "u"), (2, "v")]
+    assert found.value == 4
