@@ -388,7 +388,9 @@ def page_session_paths(page_hits: DataFrame, start, end, gap: int = 1800) -> Dat
     running count and the open session across minutes, so a user's whole history never meets in one task.
     """
     key, enter = ["user_id", "minute"], F.col("enter_ts")
-    views = trail_views(page_hits, start, end).select("user_id", "page_name", "enter_ts", "exit_time", entry_minute().alias("minute"))
+    # Every view has a minute. Where Spark knows that, the join below adds no filter to one side, and both share a scan and a shuffle.
+    minute = F.coalesce(entry_minute(), ntz(start))
+    views = trail_views(page_hits, start, end).select("user_id", "page_name", "enter_ts", "exit_time", minute.alias("minute"))
     ordered = Window.partitionBy(*key).orderBy("enter_ts", F.col("exit_time").asc_nulls_first(), "page_name")
     pause = seconds_between(F.lag("enter_ts").over(ordered), "enter_ts") > gap
     placed = views.select("*", F.row_number().over(ordered).alias("place"), pause.alias("begins"))

@@ -107,3 +107,18 @@ def test_frequent_paths_match_plain_counts(spark):
     sessions = reports.page_session_paths(spark, data_dir("sf0.01")).select("user_id", "session_start", "step_no", "page_name")
     got = {tuple(r.path): (r.users, r.times) for r in reports.frequent_page_paths(spark, data_dir("sf0.01")).collect()}
     assert got and got == plain_paths([tuple(r) for r in sessions.collect()], 5)
+
+
+@pytest.mark.parametrize("stretch", [1, 2, 3, 100])
+def test_next_places_across_stretches(spark, stretch):
+    start, numbers = ts("2024-02-01 10:00:00"), {"u": {1: 5, 2: 6, 3: 7, 4: 5, 6: 9, 7: 8}, "v": {2: 1, 4: 2}}
+    places = [(user, start, step, number) for user, steps in numbers.items() for step, number in steps.items()]
+    table = spark.createDataFrame(places, "user_id string, session_start timestamp_ntz, step_no long, number long")
+    got = [(r.user_id, r.step_no, r.first, r.then) for r in page_paths.next_places(table, stretch).collect()]
+    assert sorted(got) == [("u", 1, 5, 6), ("u", 2, 6, 7), ("u", 3, 7, 5), ("u", 6, 9, 8)]
+
+
+def test_sessions_shuffle_the_page_log_once(spark):
+    sessions = reports.page_session_paths(spark, data_dir("sf0.001"))
+    assert sessions.collect()
+    assert "ReusedExchange" in sessions._jdf.queryExecution().executedPlan().toString()
