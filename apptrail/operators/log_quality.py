log_quality_job: shuffle only what tells rows and users apart

Symptom: the audit of 0.06 GB of raw logs wrote and read 265 MB of shuffle data and took 1,170 JVM CPU seconds a GB.
Evidence: every row was shuffled with its user, its digest and four counts, then the users of each day once more with their sums; late rows were found in a pass that parsed each session line several times.
Fix: plain counts and late rows are summed up in one pass where the rows are read; distinct users and rows are counted apart, in one shuffle without counts.
Effect: at 1 GB of input CPU 1062 -> 553 s, shuffle 3.07 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.10 GB, longest task 40 -> 17 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 5961 -> 2293 s, shuffle 18.86 -> 9.01 GB, spill 6.55 -> 0.00 GB, read 5.83 -> 6.58 GB, longest task 126 -> 26 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 996 -> 626 s, shuffle 2.87 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.09 GB, longest task 41 -> 22 s, peak JVM execution memory of a task 604 -> 436 MB.

@@ -14,31 +14,27 @@ COUNTS = ("row_count", "rejected", "users", "repeated", "bad_time", "negative",
 def _audit(rows: DataFrame, source: str, first, last) -> DataFrame:
     """Counts per file day of ``rows``: ``log_date``, ``user_id``, ``enter_ts``, ``exit_ts``, ``reject_reason`` and ``digest``.
 
-    Equal rows are counted first, so one busy account is spread over all tasks. Late rows belong to the day they
-    began on, whose reports ran without them, however late their file is.
+    Plain counts are summed up where the rows are read. Only what tells users and rows apart is shuffled, each on its own, so
+    a busy account is spread over all tasks. Late rows belong to the day they began on, whose reports ran without them,
+    however late their file is.
     """
-    kept = F.col("reject_reason").isNull()
-    day = F.when(kept, F.to_date("enter_ts"))
-    equal = rows.filter(F.col("log_date") <= F.lit(last)).groupBy(
-        "log_date", F.when(kept, F.col("user_id")).alias("user_id"), F.when(kept, F.col("digest")).alias("digest"),
-    ).agg(
-        F.count("*").alias("n"),
+    kept, day = F.col("reject_reason").isNull(), F.to_date("enter_ts")
+    late = kept & day.between(F.lit(first), F.lit(last)) & (F.col("log_date") > day)
+    counts = rows.groupBy("log_date", F.when(late, day).alias("late_for")).agg(
+        F.count("*").alias("row_count"),
         F.count_if(~kept).alias("rejected"),
         F.count_if(kept & (F.col("enter_ts").isNull() | F.col("exit_ts").isNull())).alias("bad_time"),
         F.count_if(kept & (F.col("exit_ts") < F.col("enter_ts"))).alias("negative"),
     )
-    per_file = equal.groupBy(F.col("log_date").alias("report_date")).agg(
-        F.sum("n").alias("row_count"),
-        F.sum("rejected").alias("rejected"),
-        F.count_distinct("user_id").alias("users"),
-        (F.sum("n") - F.sum("rejected") - F.count("digest")).alias("repeated"),
-        F.sum("bad_time").alias("bad_time"),
-        F.sum("negative").alias("negative"),
-    )
-    late = rows.filter(day.between(F.lit(first), F.lit(last)) & (F.col("log_date") > day))
-    missed = late.groupBy(day.alias("report_date")).agg(F.count("*").alias("missed"))
+    plain, none = ["row_count", "rejected", "bad_time", "negative"], F.lit(0).cast("long")
+    of_file = F.struct(F.col("log_date").alias("report_date"), *plain, none.alias("missed"))
+    of_late_day = F.struct(F.col("late_for").alias("report_date"), *[none.alias(c) for c in plain], F.col("row_count").alias("missed"))
+    per_day = counts.select(F.inline(F.array(of_file, of_late_day))).groupBy("report_date").agg(*[F.sum(c).alias(c) for c in [*plain, "missed"]])
+    different = rows.filter(F.col("log_date") <= F.lit(last)).groupBy(F.col("log_date").alias("report_date")).agg(
+        F.count_distinct(F.when(kept, F.col("user_id"))).alias("users"), F.count_distinct(F.when(kept, F.col("digest"))).alias("different"))
     days = rows.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("report_date"))
-    counted = days.join(per_file, "report_date", "left").join(missed, "report_date", "left")
+    counted = days.join(per_day, "report_date", "left").join(different, "report_date", "left")
+    counted = counted.withColumn("repeated", F.col("row_count") - F.col("rejected") - F.col("different"))
     return counted.select(F.lit(source).alias("source"), "report_date", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in COUNTS])
 
 
@@ -52,7 +48,8 @@ def log_quality(page_hits: DataFrame, session_lines: DataFrame, start, end) -> D
     first, last = as_date(start), as_date(end)
     # Only later files can hold rows of these days or of earlier ones that are missed.
     hits = page_hits.filter(F.col("log_date") >= F.lit(first))
-    digest = F.unhex(F.md5(F.to_json(F.struct(*page_hits.columns))))
+    # JSON text replaces broken characters; user ids that differ in these alone still make different rows.
+    digest = F.unhex(F.md5(F.concat(F.to_json(F.struct(*page_hits.columns)), "user_id")))
     views = typed_page_views(hits.withColumn("digest", digest)).withColumn("reject_reason", page_log_reject_reason())
     sessions = parse_session_lines(session_lines.filter(F.col("log_date") >= F.lit(first))).withColumn("digest", F.unhex(F.md5("line")))
     return _audit(views, "page_hits", first, last).union(_audit(sessions, "session_lines", first, last))

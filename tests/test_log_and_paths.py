@@ -2,11 +2,14 @@
 
 import collections
 import datetime as dt
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from apptrail.operators import log_quality, member_areas, page_paths, slope_one
 from apptrail.plans import jobs, reports
+from apptrail.sources.tables import read_table
 
 from conftest import data_dir
 from helpers import LOGINS, MEMBERS, PAGE_HITS, ts
@@ -28,6 +31,29 @@ def test_log_quality_counts_by_hand(spark):
         ("session_lines", first): (1, 1, 0, 0, 0, 0, 0), ("session_lines", second): (1, 0, 1, 0, 0, 0, 0)}
 
 
+def test_log_quality_of_odd_rows(spark):
+    first, second = dt.date(2024, 2, 1), dt.date(2024, 2, 2)
+    view = ("A", None, "2024-02-01 10:00:00", None, None)
+    # The ids with broken characters are made up for this test.
+    users = spark.createDataFrame([(bytearray(u), *view, d) for u, d in (
+        (b"u\xff", first), (b"u\xfe", first), (b"u\xfe", first), (b"u", None), (b"u", second), (b"u", second))],
+        PAGE_HITS.replace("user_id string", "user_id binary"))
+    hits = users.withColumn("user_id", F.col("user_id").cast("string"))
+    lines = spark.createDataFrame([(first, None), (first, None), (first, ""), (None, "")], "log_date date, line string")
+    got = {(r.source, r.report_date): tuple(r)[2:] for r in log_quality.log_quality(hits, lines, first, second).collect()}
+    assert got == {
+        ("page_hits", first): (3, 0, 2, 1, 3, 0, 2), ("page_hits", second): (2, 0, 1, 1, 2, 0, 0),
+        ("session_lines", first): (3, 1, 0, 2, 2, 0, 0), ("session_lines", second): (0,) * 7}
+
+
+def test_log_quality_counts_before_the_shuffle(spark):
+    hits, lines = (read_table(spark, data_dir("sf0.001"), name) for name in ("page_hits", "session_lines"))
+    plan = log_quality.log_quality(hits, lines, "2024-02-01", "2024-02-05")._jdf.queryExecution().executedPlan().toString()
+    steps = re.findall(r"Aggregate\(keys?=\[(.*?)\], functions=\[(.*?)\], output", plan)
+    # Rows and users that are told apart by their values, one by one, carry no counts.
+    assert {counts for keys, counts in steps if keys.count("#") > 2} == {""}
+
+
 def test_log_quality_rerun_replaces_its_days(spark, store):
     def run(*days):
         return sorted(map(tuple, jobs.log_quality_job(spark, data_dir("sf0.001"), store, *days).collect()))
