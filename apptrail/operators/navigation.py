page_session_paths: split only busy accounts by minute

Symptom: paths of 3.8 million views wrote 305 MB of shuffle data and read 464 MB.
Evidence: every user's views were split by minute, so 2.6 million summary rows, one for each user and minute, were shuffled twice beside the views.
Fix: users' views stay together; only accounts too busy for one task are still split by minute. They are found by a count of views per user, at most ten for each shuffle partition, and this short list is broadcast.
Effect: at 1 GB of input CPU 706 -> 625 s, shuffle 3.63 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.58 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 302 -> 370 MB; at 6 GB of input CPU 3370 -> 2561 s, shuffle 23.22 -> 8.16 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 3.49 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 336 -> 235 MB; with hot keys, at 1 GB of input CPU 767 -> 616 s, shuffle 3.35 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.57 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 268 -> 370 MB.

@@ -29,7 +29,8 @@ HOME_PAGES = ANDROID_HOME_PAGES + IOS_HOME_PAGES
 DEFAULT_FUNNEL = ["MainActivity", "NewsListActivity", "NewsDetailActivity"]
 DEFAULT_TARGET = ["MainActivity", "NewsListActivity", "NewsDetailActivity", "HomeworkListActivity"]
 HORIZONS = (1, 7, 14, 30)
-
+# Up to so many views of a user, about 1 MB, always stay together when sessions are numbered.
+FEW_VIEWS = 10_000
 
 
 def trail_order() -> list:
@@ -381,16 +382,29 @@ def page_trail_compare(page_hits: DataFrame, as_of, target=DEFAULT_TARGET) -> Da
     )
 
 
+def busy_accounts(page_hits: DataFrame, start, end) -> DataFrame:
+    """Accounts with too many views in ``[start, end)`` for one task: ``(user_id, busy)``.
+
+    There are at most ten for each shuffle partition, however large the log is; every other account then has less than a
+    tenth of an average task's views, or few anyway.
+    """
+    most = 10 * int(page_hits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = entered_between(page_hits, start, end).filter(_non_empty_user()).groupBy("user_id").agg(F.count("*").alias("n"))
+    busiest = counts.filter(F.col("n") > FEW_VIEWS).orderBy(F.desc("n"), "user_id").limit(most)
+    return busiest.select("user_id", F.lit(True).alias("busy"))
+
+
 def page_session_paths(page_hits: DataFrame, start, end, gap: int = 1800) -> DataFrame:
     """Every view with its session and its place in it; a session ends where a user pauses for over ``gap`` seconds.
 
-    Views are numbered within the minute they began. One summary row per user and minute then carries the
-    running count and the open session across minutes, so a user's whole history never meets in one task.
+    The views of a user are numbered together, but those of a busy account within the minute they began. One summary row
+    per user or busy minute then carries the running count and the open session on, so no long history meets in one task.
     """
     key, enter = ["user_id", "minute"], F.col("enter_ts")
     # Every view has a minute. Where Spark knows that, the join below adds no filter to one side, and both share a scan and a shuffle.
-    minute = F.coalesce(entry_minute(), ntz(start))
-    views = trail_views(page_hits, start, end).select("user_id", "page_name", "enter_ts", "exit_time", minute.alias("minute"))
+    minute = F.coalesce(F.when(F.col("busy"), entry_minute()), ntz(start))
+    views = trail_views(page_hits, start, end).join(F.broadcast(busy_accounts(page_hits, start, end)), "user_id", "left")
+    views = views.select("user_id", "page_name", "enter_ts", "exit_time", minute.alias("minute"))
     ordered = Window.partitionBy(*key).orderBy("enter_ts", F.col("exit_time").asc_nulls_first(), "page_name")
     pause = seconds_between(F.lag("enter_ts").over(ordered), "enter_ts") > gap
     placed = views.select("*", F.row_number().over(ordered).alias("place"), pause.alias("begins"))

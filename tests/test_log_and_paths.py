@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from apptrail.operators import log_quality, member_areas, page_paths, slope_one
+from apptrail.operators import log_quality, member_areas, navigation, page_paths, slope_one
 from apptrail.plans import jobs, reports
 from apptrail.sources.tables import read_table
 
@@ -148,3 +148,42 @@ def test_sessions_shuffle_the_page_log_once(spark):
     sessions = reports.page_session_paths(spark, data_dir("sf0.001"))
     assert sessions.collect()
     assert "ReusedExchange" in sessions._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_busy_accounts_are_split_by_minute(spark, monkeypatch):
+    start, times = dt.date(2024, 2, 1), {"busy": range(0, 400, 7), "calm": [0, 45, 90, 90, 200], "": [5], None: [6]}
+    # The log is made up for this test; each view comes twice, and one has no readable time.
+    at = lambda second: f"2024-02-01 10:{second // 60:02}:{second % 60:02}"
+    views = [(u, f"P{s % 3}", None, at(s), None, "ios", start) for u, seconds in times.items() for s in seconds] * 2
+    hits = spark.createDataFrame([*views, ("calm", "P", None, "2024-02-01 ten", None, "ios", start)], PAGE_HITS)
+
+    def paths(few, gap):
+        monkeypatch.setattr(navigation, "FEW_VIEWS", few)
+        split = [r.user_id for r in navigation.busy_accounts(hits, start, dt.date(2024, 2, 2)).collect()]
+        return split, sorted(map(tuple, navigation.page_session_paths(hits, start, dt.date(2024, 2, 2), gap).collect()))
+
+    for gap in (5, 50, 1800):
+        (none, whole), (one, mixed), (both, minutes) = (paths(few, gap) for few in (10_000, 20, 1))
+        assert (none, one, both) == ([], ["busy"], ["busy", "calm"])
+        assert whole == mixed == minutes and len(whole) == 2 * (len(times["busy"]) + len(times["calm"]))
+    assert [r[2] for r in whole if r[0] == "calm"] == list(range(1, 11))
+
+
+def test_sessions_summarise_ordinary_users_once(spark):
+    sessions = reports.page_session_paths(spark, data_dir("sf0.01"))
+    users = sessions.select("user_id").distinct().count()
+    sessions.collect()
+    plan = sessions._jdf.queryExecution().executedPlan()
+    summaries = []
+
+    def visit(node):
+        if node.nodeName() in ("SortAggregate", "HashAggregate") and "minute" in node.simpleString(1000):
+            summaries.append(node.metrics().apply("numOutputRows").value())
+        for below in (node.finalPhysicalPlan() if node.nodeName() == "AdaptiveSparkPlan" else None, node.plan() if "QueryStage" in node.nodeName() else None):
+            if below is not None:
+                visit(below)
+        for i in range(node.children().size()):
+            visit(node.children().apply(i))
+
+    visit(plan)
+    assert summaries and max(summaries) == users
