@@ -7,7 +7,9 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -125,6 +127,19 @@ def test_every_two_members_of_a_bucket_meet_over_several_rounds(spark):
     assert sorted(met) == list(itertools.combinations(range(40), 2))
 
 
+def test_key_ranges_are_merged_in_tasks_of_their_own(spark, monkeypatch):
+    def where(runs):
+        return pd.DataFrame({"key": [TaskContext.get().partitionId()], "start": [runs["part"].iloc[0]], "end": [-1]})
+
+    monkeypatch.setattr(repeated_passages, "merge_runs", where)
+    letters = random.Random(1)
+    # The passages are random letters made up for this test; each stands in two texts.
+    passages = ["".join(letters.choices("abcdefgh", k=600)) for _ in range(100)]
+    texts = spark.createDataFrame([(f"{n} {p}",) for p in passages for n in (1, 2)], "text string")
+    placed = repeated_passages.find_repeats(texts, parts=16).select("key", F.explode("spans").alias("s")).filter("s.end = -1").select("key", "s.start").collect()
+    assert len({r.start for r in placed}) == len({r.key for r in placed}) == 16
+
+
 @pytest.mark.parametrize("most_alike", [2000, 2, 0])
 def test_repeated_passages_match_brute_force(spark, docs, monkeypatch, most_alike):
     monkeypatch.setattr(repeated_passages, "MOST_ALIKE", most_alike)
